@@ -84,38 +84,46 @@ def prefix_cutoff(df: DataFrame, n: int, time_col: str = "click_time", bucket_se
     return (int(reached["_b"]) + 1) * width
 
 
+def apply_cutoff(df: DataFrame, cut, time_col: str = "click_time") -> DataFrame:
+    """Keep the rows up to a cut found by ``prefix_cutoff`` (nulls are always kept)."""
+    if cut is None:
+        return df
+    if cut == "nulls":
+        return df.where(F.col(time_col).isNull())
+    return df.where(F.col(time_col).isNull() | (F.unix_micros(F.col(time_col)) < F.lit(cut)))
+
+
 def earliest_rows(df: DataFrame, n: int, time_col: str = "click_time", bucket_seconds: int = 1) -> DataFrame:
     """A superset of the earliest ``n`` rows: whole time buckets up to the cut.
 
     Every row left out sorts after every row kept, so ranks computed on the
     result equal global ranks for its first ``n`` positions.
     """
-    cut = prefix_cutoff(df, n, time_col, bucket_seconds)
-    if cut is None:
-        return df
-    if cut == "nulls":
-        return df.where(F.col(time_col).isNull())
-    return df.where(F.col(time_col).isNull() | (F.unix_micros(F.col(time_col)) < F.lit(cut)))
+    return apply_cutoff(df, prefix_cutoff(df, n, time_col, bucket_seconds), time_col)
 
 
 def time_prefix(df: DataFrame, n: int, order: list[str] | None = None, time_col: str = "click_time",
-                rank_col: str = "rank", num_partitions: int | None = None) -> DataFrame:
-    """Rows ranked 1..n in time order (all rows when there are fewer), with their rank."""
-    candidates = earliest_rows(df, n, time_col)
+                rank_col: str = "rank", num_partitions: int | None = None, prefilter: bool = True) -> DataFrame:
+    """Rows ranked 1..n in time order (all rows when there are fewer), with their rank.
+
+    ``prefilter=False`` skips the cutoff pass, for input already cut with
+    ``apply_cutoff`` on a cheaper relation.
+    """
+    candidates = earliest_rows(df, n, time_col) if prefilter else df
     ranked = time_rank(candidates, order, time_col, rank_col, num_partitions)
     return ranked.where(F.col(rank_col) <= F.lit(n))
 
 
 def time_split(df: DataFrame, train: int, gap: int, test: int, order: list[str] | None = None,
                time_col: str = "click_time", rank_col: str = "rank", split_col: str = "split",
-               num_partitions: int | None = None) -> DataFrame:
+               num_partitions: int | None = None, prefilter: bool = True) -> DataFrame:
     """Train is ranks 1..train; the next ``gap`` are skipped; test is the next ``test``.
 
     Later ranks are not returned.  ``split_col`` is ``'train'`` or ``'test'``.
     """
     if min(train, gap, test) < 0:
         raise ValueError("split sizes must not be negative")
-    kept = time_prefix(df, train + gap + test, order, time_col, rank_col, num_partitions)
+    kept = time_prefix(df, train + gap + test, order, time_col, rank_col, num_partitions, prefilter)
     r = F.col(rank_col)
     label = (F.when(r <= F.lit(train), F.lit("train"))
               .when(r > F.lit(train + gap), F.lit("test")))
