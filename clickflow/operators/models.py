@@ -180,19 +180,20 @@ class ForestClickModel:
 
 
 def fit_random_forest(train: DataFrame, features: list[str] = FEATURES, label: str = LABEL,
-                      num_trees: int = 100, max_depth: int = 20, max_bins: int = 64,
-                      seed: int = 29) -> ForestClickModel:
+                      num_trees: int = 100, max_depth: int = 16, max_bins: int = 64,
+                      seed: int = 29, max_memory_mb: int = 256) -> ForestClickModel:
     """Random forest: Gini impurity, sqrt(features) per split, deep trees, fixed seed.
 
     MLlib bins continuous features (``max_bins``) and caps depth at 30, so
-    trees are deep but not unlimited.
+    trees are deep but not unlimited.  Node statistics are aggregated in
+    rounds bounded by ``max_memory_mb``, so deeper trees cost time, not heap.
     """
     rows = drop_null_rows(train, features, label)
     _require_two_classes(rows, label)
     assembler = VectorAssembler(inputCols=list(features), outputCol="_rf_features")
     forest = RandomForestClassifier(featuresCol="_rf_features", labelCol="_rf_label", numTrees=num_trees,
                                     impurity="gini", featureSubsetStrategy="sqrt", maxDepth=max_depth,
-                                    maxBins=max_bins, seed=seed, maxMemoryInMB=1024,
+                                    maxBins=max_bins, seed=seed, maxMemoryInMB=max_memory_mb,
                                     probabilityCol="_rf_probability", rawPredictionCol="_rf_raw",
                                     predictionCol="_rf_prediction")
     data = rows.select(*features, F.col(label).cast("double").alias("_rf_label"))

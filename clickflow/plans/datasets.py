@@ -108,6 +108,8 @@ def build_split_scoped_datasets(clicks: DataFrame, train: int = TRAIN_ROWS, gap:
     """Train and test rows whose counts are taken within their own split only.
 
     Nothing from the gap or from later clicks reaches a training count.
+    Ranks follow the time order of all of the clicks' columns; only the rows
+    of the three ranges are featurized.
     """
     order = staged_order(clicks)
     ranked = time_split(clicks, train, gap, test, order=order)

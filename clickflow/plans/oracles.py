@@ -1,0 +1,7 @@
+"""Reference SQL (DuckDB dialect) stating what the table queries return.
+
+Each statement reads the named tables as views and is compared with the
+Spark query of the same name in the tests.
+"""
+
+ORACLE_SQL: dict[str, str] = {}
