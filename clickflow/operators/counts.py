@@ -20,6 +20,9 @@ Plans (``strategy``):
 * ``"window"``: one hash exchange by ``ip`` and six count windows.  One
   exchange only, but every row of an IP lands in a single task, so use it
   only when no IP is hot.
+* ``"auto"`` (default): one pass over the ``ip`` column alone measures the
+  busiest IP; when its rows fit comfortably in one task
+  (``window_max_rows``) the window plan is used, otherwise the cells plan.
 """
 
 from __future__ import annotations
@@ -50,6 +53,14 @@ COUNT_SPECS: tuple[CountSpec, ...] = (
 
 SPEC_BY_NAME = {s.name: s for s in COUNT_SPECS}
 
+WINDOW_MAX_ROWS = 2_000_000
+
+
+def busiest_key_rows(df: DataFrame, keys: list[str] | tuple[str, ...]) -> int:
+    """Rows of the most frequent key (partial aggregation, one small result)."""
+    top = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
+    return int(top or 0)
+
 
 def _cell_columns(specs, scope) -> list[str]:
     cols = list(scope)
@@ -77,12 +88,14 @@ def group_count(df: DataFrame, spec: CountSpec, scope: tuple[str, ...] = ()) ->
 
 
 def join_counts(df: DataFrame, counts: DataFrame, keys: list[str] | tuple[str, ...],
-                scope: tuple[str, ...] = ()) -> DataFrame:
+                scope: tuple[str, ...] = (), null_safe: bool = False) -> DataFrame:
     """Many-to-one left join of a count table onto clicks.
 
     Key parts are matched with plain equality, so a click with a null key part
     never matches the count table's null group and gets a null count; scope
     columns (a batch or split label) match null-safely.  Every click is kept.
+    ``null_safe`` matches null key parts too, for callers that null such
+    counts themselves.
     """
     measure = [c for c in counts.columns if c not in set(keys) | set(scope)]
     right = counts.select(*[F.col(k).alias(f"_r_{k}") for k in (*scope, *keys)], *measure)
@@ -91,7 +104,7 @@ def join_counts(df: DataFrame, counts: DataFrame, keys: list[str] | tuple[str, .
         c = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
         cond = c if cond is None else cond & c
     for k in keys:
-        c = F.col(k) == F.col(f"_r_{k}")
+        c = F.col(k).eqNullSafe(F.col(f"_r_{k}")) if null_safe else F.col(k) == F.col(f"_r_{k}")
         cond = c if cond is None else cond & c
     joined = df.join(right, cond, "left")
     return joined.drop(*[f"_r_{k}" for k in (*scope, *keys)])
@@ -104,7 +117,10 @@ def _cells_plan(df, specs, scope):
     for s in specs:
         weight = F.when(F.col(s.non_null).isNotNull(), F.col("_n")).otherwise(F.lit(0)) if s.non_null else F.col("_n")
         table = cells.groupBy(*scope, *s.keys).agg(F.sum(weight).cast("bigint").alias(s.name))
-        out = join_counts(out, table, s.keys, scope)
+        # Null-safe matching keeps every branch over ``cells`` identical, so the
+        # cell aggregate is computed once and its shuffle reused; counts of null
+        # keys are nulled by the caller.
+        out = join_counts(out, table, s.keys, scope, null_safe=True)
     out = out.drop("_n")
     right = out.select(*[F.col(c).alias(f"_c_{c}") for c in cell_cols], *[s.name for s in specs])
     cond = None
@@ -130,9 +146,9 @@ def _window_plan(df, specs, scope):
     return out
 
 
-def count_features(df: DataFrame, scope: tuple[str, ...] | list[str] = (), strategy: str = "cells",
+def count_features(df: DataFrame, scope: tuple[str, ...] | list[str] = (), strategy: str = "auto",
                    specs: tuple[CountSpec, ...] = COUNT_SPECS, time_col: str = "click_time",
-                   weekday: str = SUNDAY_FIRST) -> DataFrame:
+                   weekday: str = SUNDAY_FIRST, window_max_rows: int = WINDOW_MAX_ROWS) -> DataFrame:
     """Attach ``day_of_week``, ``hour`` and the count features to every click.
 
     Counts are taken over all rows of ``df`` that share the ``scope`` values
@@ -144,6 +160,9 @@ def count_features(df: DataFrame, scope: tuple[str, ...] | list[str] = (), strat
     if "day_of_week" not in df.columns or "hour" not in df.columns:
         df = add_calendar(df, time_col, weekday)
     plans = {"cells": _cells_plan, "join": _join_plan, "window": _window_plan}
+    if strategy == "auto":
+        hottest = busiest_key_rows(df.select(*scope, "ip"), (*scope, "ip"))
+        strategy = "window" if hottest <= window_max_rows else "cells"
     if strategy not in plans:
         raise ValueError(f"unknown strategy {strategy!r}; use one of {sorted(plans)}")
     out = plans[strategy](df, specs, scope)

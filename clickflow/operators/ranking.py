@@ -1,11 +1,23 @@
 """Time order of the click log: global ranks, prefixes and time-ordered splits.
 
 A global ``row_number`` over an unpartitioned window would move the whole log
-into one task.  ``time_rank`` instead range-partitions the rows on the full
-sort key (Spark samples the key, so ties on time are spread by the other
-columns), numbers rows inside each sorted partition, and adds each
-partition's offset from a table of per-partition counts.  That table has one
-row per partition, so broadcasting it is safe at any data size.
+into one task.  ``time_rank`` spreads the work and stays exact and
+deterministic:
+
+1. Exact copies are collapsed to one row with a multiplicity (partial
+   aggregation absorbs even a group of copies holding a large share of rows).
+2. Every row gets a bucket from a monotone numeric key of its leading sort
+   columns (epoch seconds, refined by the IP code), cut at approximate
+   quantiles (a sample of at most ``num_buckets`` values taken to the driver),
+   so bucket i holds only keys below those of bucket i + 1.
+3. Bucket sizes are counted on the raw rows (one small table, at most
+   ``num_buckets`` rows) and turned into offsets.
+4. Inside each bucket a running sum of multiplicities in full key order gives
+   each distinct row its first rank; copies then take consecutive ranks,
+   expanded in chunks spread over tasks when a bucket is very large.
+
+Because buckets are a pure function of row values, every pass agrees on them
+whatever the input order or partitioning.
 
 Fixed-size slices (the training prefix, the train/gap/test split) only need
 the earliest rows.  ``time_prefix`` first counts clicks per time bucket (a
@@ -17,13 +29,17 @@ Parquet scan.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clickflow.schemas import TIME_ORDER
 from clickflow.session import shuffle_partitions
 
-_POSITION_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
+CHUNK_ROWS = 1_000_000      # copies expanded per task when a bucket is very large
+_SECONDS_SHIFT = 1 << 30     # epoch seconds + 2**30 stays in [0, 2**32) for 1936..2106
+_REFINE_BITS = 20
 
 
 def order_columns(df: DataFrame, order: list[str] | None = None, time_col: str = "click_time") -> list[str]:
@@ -39,27 +55,83 @@ def _sort_exprs(cols) -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in cols]
 
 
+_INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+
+
+def order_value(df: DataFrame, cols: list[str]) -> Column:
+    """A double that never decreases along the sort key (exact below 2**53).
+
+    A leading timestamp maps to its epoch second, refined by a coarse value
+    of an integer second column, so that one busy second still spreads over
+    many buckets; nulls come first.  A leading number maps to itself.
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
+    first = F.col(cols[0])
+    kind = types[cols[0]]
+    if isinstance(kind, T.TimestampType):
+        refine = F.lit(0).cast("bigint")
+        if len(cols) > 1 and isinstance(types[cols[1]], _INTEGRAL):
+            second = F.col(cols[1]).cast("bigint")
+            refine = F.when(second.isNull(), F.lit(0)).otherwise(
+                F.shiftright(F.least(F.greatest(second + F.lit(1 << 31), F.lit(0)), F.lit((1 << 32) - 1)), 13) + 1)
+        seconds = F.least(F.greatest(F.unix_seconds(first) + F.lit(_SECONDS_SHIFT), F.lit(0)), F.lit((1 << 32) - 1))
+        value = F.when(first.isNull(), refine - F.lit(1 << _REFINE_BITS)).otherwise(
+            seconds * F.lit(1 << _REFINE_BITS) + refine)
+        return value.cast("double")
+    if isinstance(kind, _INTEGRAL + (T.FloatType, T.DoubleType, T.DecimalType)):
+        return F.when(first.isNull(), F.lit(-1.7976931348623157e308)).otherwise(first.cast("double"))
+    return F.lit(0.0)
+
+
+def _bucket(df: DataFrame, value: Column, splits: list[float]) -> DataFrame:
+    staged = df.withColumn("_v", value)
+    if len(splits) < 3:
+        return staged.withColumn("_b", F.lit(0)).drop("_v")
+    bucketed = Bucketizer(splits=splits, inputCol="_v", outputCol="_bd", handleInvalid="keep").transform(staged)
+    return bucketed.withColumn("_b", F.col("_bd").cast("int")).drop("_v", "_bd")
+
+
 def time_rank(df: DataFrame, order: list[str] | None = None, time_col: str = "click_time",
-              rank_col: str = "rank", num_partitions: int | None = None) -> DataFrame:
+              rank_col: str = "rank", num_buckets: int | None = None) -> DataFrame:
     """Number rows 1..n in ascending order of the sort key, nulls first.
 
-    Rows equal in the whole key are interchangeable.  The result does not
-    depend on the input partitioning.  ``rank_col`` is a BIGINT placed first.
+    Rows equal in every column are interchangeable.  The result does not
+    depend on the input partitioning or order.  ``rank_col`` is a BIGINT
+    placed first.
     """
     spark = df.sparkSession
     cols = order_columns(df, order, time_col)
-    n = num_partitions or shuffle_partitions(spark)
-    ranged = (df.repartitionByRange(n, *_sort_exprs(cols))
-                .sortWithinPartitions(*_sort_exprs(cols))
-                .withColumn("_mid", F.monotonically_increasing_id()))
-    part = F.shiftright(F.col("_mid"), _POSITION_BITS)
-    counts = ranged.select(part.alias("_part")).groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_offset"))
-    position = F.col("_mid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
-    ranked = (ranged.withColumn("_part", part)
-                    .join(F.broadcast(offsets), "_part")
-                    .withColumn(rank_col, (F.col("_offset") + position + F.lit(1)).cast("bigint")))
+    key = cols + [c for c in df.columns if c not in cols]
+    buckets = num_buckets or 4 * shuffle_partitions(spark)
+    value = order_value(df, cols)
+
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = df.select(value.alias("_v")).approxQuantile("_v", probs, 1.0 / (4 * buckets)) if probs else []
+    splits = [float("-inf")] + sorted(set(cuts)) + [float("inf")]
+
+    sizes = _bucket(df.select(*cols[:2]), value, splits).groupBy("_b").agg(F.count(F.lit(1)).alias("_n")).collect()
+    offsets, total, largest = [], 0, 0
+    for row in sorted(sizes, key=lambda r: r["_b"]):
+        offsets.append((row["_b"], total))
+        total += row["_n"]
+        largest = max(largest, row["_n"])
+    offset_table = spark.createDataFrame(offsets, "_b int, _off bigint")
+
+    distinct = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_m"))
+    bucketed = _bucket(distinct, order_value(distinct, cols), splits)
+    before = Window.partitionBy("_b").orderBy(*_sort_exprs(key)).rowsBetween(Window.unboundedPreceding, -1)
+    starts = (bucketed.withColumn("_before", F.coalesce(F.sum("_m").over(before), F.lit(0)))
+                      .join(F.broadcast(offset_table), "_b")
+                      .withColumn("_start", F.col("_off") + F.col("_before") + F.lit(1)))
+    if largest > CHUNK_ROWS:
+        chunk = F.lit(CHUNK_ROWS)
+        chunks = (starts.withColumn("_c", F.explode(F.sequence(F.lit(0), F.floor((F.col("_m") - 1) / chunk))))
+                        .repartition("_b", "_c"))
+        rows = chunks.withColumn("_i", F.explode(F.sequence(
+            F.col("_c") * chunk, F.least(F.col("_m"), (F.col("_c") + 1) * chunk) - 1)))
+    else:
+        rows = starts.withColumn("_i", F.explode(F.sequence(F.lit(0), F.col("_m") - 1)))
+    ranked = rows.withColumn(rank_col, (F.col("_start") + F.col("_i")).cast("bigint"))
     return ranked.select(rank_col, *df.columns)
 
 
@@ -103,27 +175,27 @@ def earliest_rows(df: DataFrame, n: int, time_col: str = "click_time", bucket_se
 
 
 def time_prefix(df: DataFrame, n: int, order: list[str] | None = None, time_col: str = "click_time",
-                rank_col: str = "rank", num_partitions: int | None = None, prefilter: bool = True) -> DataFrame:
+                rank_col: str = "rank", num_buckets: int | None = None, prefilter: bool = True) -> DataFrame:
     """Rows ranked 1..n in time order (all rows when there are fewer), with their rank.
 
     ``prefilter=False`` skips the cutoff pass, for input already cut with
     ``apply_cutoff`` on a cheaper relation.
     """
     candidates = earliest_rows(df, n, time_col) if prefilter else df
-    ranked = time_rank(candidates, order, time_col, rank_col, num_partitions)
+    ranked = time_rank(candidates, order, time_col, rank_col, num_buckets)
     return ranked.where(F.col(rank_col) <= F.lit(n))
 
 
 def time_split(df: DataFrame, train: int, gap: int, test: int, order: list[str] | None = None,
                time_col: str = "click_time", rank_col: str = "rank", split_col: str = "split",
-               num_partitions: int | None = None, prefilter: bool = True) -> DataFrame:
+               num_buckets: int | None = None, prefilter: bool = True) -> DataFrame:
     """Train is ranks 1..train; the next ``gap`` are skipped; test is the next ``test``.
 
     Later ranks are not returned.  ``split_col`` is ``'train'`` or ``'test'``.
     """
     if min(train, gap, test) < 0:
         raise ValueError("split sizes must not be negative")
-    kept = time_prefix(df, train + gap + test, order, time_col, rank_col, num_partitions, prefilter)
+    kept = time_prefix(df, train + gap + test, order, time_col, rank_col, num_buckets, prefilter)
     r = F.col(rank_col)
     label = (F.when(r <= F.lit(train), F.lit("train"))
               .when(r > F.lit(train + gap), F.lit("test")))

@@ -37,7 +37,7 @@ def stage_clicks(clicks: DataFrame, path: str, num_partitions: int | None = DEFA
 
 
 def featurized_split(clicks: DataFrame, train: int = TRAIN_ROWS, gap: int = GAP_ROWS, test: int = TEST_ROWS,
-                     strategy: str = "cells") -> DataFrame:
+                     strategy: str = "auto") -> DataFrame:
     """Ranked train and test rows with features counted over all of ``clicks``.
 
     The cut time is found on the clicks' time column alone; it then filters
@@ -57,7 +57,7 @@ def dataset_columns(df: DataFrame, extra: list[str] = ()) -> DataFrame:
 
 def build_initial_datasets(clicks: DataFrame, out_dir: str, train: int = TRAIN_ROWS, gap: int = GAP_ROWS,
                            test: int = TEST_ROWS, num_partitions: int | None = DEFAULT_PARTITIONS,
-                           strategy: str = "cells") -> DataFrame:
+                           strategy: str = "auto") -> DataFrame:
     """Stage, featurize over the whole log, split; overwrite ``train`` and ``test``.
 
     Layout below ``out_dir``: ``staged/``, ``train/``, ``test/``.  The split
@@ -87,7 +87,7 @@ def read_splits(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def refresh_training_set(clicks: DataFrame, out_dir: str, rows: int = REFRESH_ROWS,
                          train: int = TRAIN_ROWS, gap: int = GAP_ROWS,
-                         num_partitions: int | None = DEFAULT_PARTITIONS, strategy: str = "cells") -> DataFrame:
+                         num_partitions: int | None = DEFAULT_PARTITIONS, strategy: str = "auto") -> DataFrame:
     """Stage, take the earliest ``rows`` clicks, featurize within them, overwrite ``train``.
 
     Refuses (before writing anything) a prefix longer than ``train + gap``,
@@ -104,7 +104,7 @@ def refresh_training_set(clicks: DataFrame, out_dir: str, rows: int = REFRESH_RO
 
 
 def build_split_scoped_datasets(clicks: DataFrame, train: int = TRAIN_ROWS, gap: int = GAP_ROWS,
-                                test: int = TEST_ROWS, strategy: str = "cells") -> DataFrame:
+                                test: int = TEST_ROWS, strategy: str = "auto") -> DataFrame:
     """Train and test rows whose counts are taken within their own split only.
 
     Nothing from the gap or from later clicks reaches a training count.

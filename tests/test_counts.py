@@ -9,7 +9,7 @@ from tests.fixtures import NULL_CLICK_FEATURES, null_clicks
 COLUMNS = ["day_of_week", "hour"] + COUNT_FEATURES
 
 
-@pytest.mark.parametrize("strategy", ["cells", "join", "window"])
+@pytest.mark.parametrize("strategy", ["cells", "join", "window", "auto"])
 def test_null_fixture(spark, strategy):
     out = count_features(null_clicks(spark), strategy=strategy)
     got = {r["click_id"]: tuple(r[c] for c in COLUMNS) for r in out.collect()}

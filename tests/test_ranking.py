@@ -10,7 +10,7 @@ ORDER = ["click_time", "click_id"]
 
 
 def test_rank_order_nulls_first(spark):
-    ranked = time_rank(null_clicks(spark), order=ORDER, num_partitions=3)
+    ranked = time_rank(null_clicks(spark), order=ORDER, num_buckets=3)
     got = [r["click_id"] for r in ranked.orderBy("rank").collect()]
     assert got == [7, 8, 1, 6, 2, 4, 3, 5]
     assert [r["rank"] for r in ranked.orderBy("rank").collect()] == list(range(1, 9))
@@ -39,7 +39,7 @@ def test_rank_independent_of_partitioning(spark):
     ranks = []
     for parts in (1, 4, 9):
         df = base.repartition(parts)
-        r = time_rank(df, order=["t", "k", "id"], num_partitions=parts + 2)
+        r = time_rank(df, order=["t", "k", "id"], num_buckets=parts + 2)
         ranks.append({row["id"]: row["rank"] for row in r.collect()})
     assert ranks[0] == ranks[1] == ranks[2]
     assert sorted(ranks[0].values()) == list(range(1, 501))
@@ -68,3 +68,32 @@ def test_approx_split_fractions(spark):
     latest_train = out.where("split = 'train'").agg(F.max("click_time")).first()[0]
     earliest_test = out.where("split = 'test'").agg(F.min("click_time")).first()[0]
     assert latest_train < earliest_test
+
+
+def test_rank_exact_on_persisted_shuffled_input(spark):
+    base = spark.range(0, 20000).select(
+        (F.col("id") % 301).alias("k"),
+        F.when(F.col("id") % 53 == 0, None).otherwise((F.col("id") * 7) % 997).alias("t"))
+    # The input arrives through a shuffle and is cached, so no two passes see one row order.
+    shuffled = base.repartition(7, "k").join(base.groupBy("k").count(), "k").persist()
+    ranked = time_rank(shuffled, order=["t", "k", "count"], num_buckets=13)
+    stats = ranked.agg(F.count("*"), F.countDistinct("rank"), F.min("rank"), F.max("rank")).first()
+    assert tuple(stats) == (20000, 20000, 1, 20000)
+    first = ranked.orderBy("rank").limit(400).collect()
+    keys = [((r["t"] is not None), r["t"] or 0, r["k"]) for r in first]
+    assert keys == sorted(keys)
+    shuffled.unpersist()
+
+
+def test_large_groups_of_copies_are_split(spark, monkeypatch):
+    from clickflow.operators import ranking
+    monkeypatch.setattr(ranking, "CHUNK_ROWS", 50)
+    copies = spark.range(0, 1000).select(F.lit(5).alias("t"), F.lit(1).alias("k"))
+    others = spark.range(0, 30).select((F.col("id") % 3 + 4).alias("t"), F.col("id").alias("k"))
+    df = copies.unionByName(others)
+    ranked = time_rank(df, order=["t", "k"], num_buckets=4)
+    rows = ranked.collect()
+    assert sorted(r["rank"] for r in rows) == list(range(1, 1031))
+    by_rank = sorted(rows, key=lambda r: r["rank"])
+    keys = [(r["t"], r["k"]) for r in by_rank]
+    assert keys == sorted(keys)
