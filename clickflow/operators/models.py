@@ -122,7 +122,7 @@ def _require_two_classes(rows: DataFrame, label: str) -> int:
 
 
 def fit_logistic(train: DataFrame, features: list[str] = FEATURES, label: str = LABEL, c: float = 1.0,
-                 max_iter: int = 500, tol: float = 1e-10) -> LinearClickModel:
+                 max_iter: int = 500, tol: float = 1e-8) -> LinearClickModel:
     """L2-penalized logistic regression on raw features, intercept unpenalized.
 
     Minimizes ``sum(log loss) + ||w||^2 / (2c)``.  MLlib minimizes the mean
@@ -180,7 +180,7 @@ class ForestClickModel:
 
 
 def fit_random_forest(train: DataFrame, features: list[str] = FEATURES, label: str = LABEL,
-                      num_trees: int = 100, max_depth: int = 16, max_bins: int = 64,
+                      num_trees: int = 100, max_depth: int = 12, max_bins: int = 64,
                       seed: int = 29, max_memory_mb: int = 256) -> ForestClickModel:
     """Random forest: Gini impurity, sqrt(features) per split, deep trees, fixed seed.
 
