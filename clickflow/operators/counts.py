@@ -8,9 +8,9 @@ every day.  A click with a null part in a count's key gets a null count.
 
 Plans (``strategy``):
 
-* ``"cells"`` (default): aggregate the clicks once to distinct cells of all
-  key columns, derive every count from the cells, and join the cells back to
-  the clicks with one null-safe join.  Map-side partial aggregation absorbs
+* ``"cells"``: aggregate the clicks once to distinct cells of all key
+  columns (checkpointed, so the aggregate runs once), derive every count from
+  the cells, and join the cells back to the clicks with one null-safe join.  Map-side partial aggregation absorbs
   hot keys (a single carrier gateway can hold a large share of all clicks),
   the six derived joins run over the much smaller cell table (and become
   broadcasts when adaptive execution measures it small), and the click rows
@@ -33,6 +33,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickflow.functions.calendar import SUNDAY_FIRST, add_calendar
+from clickflow.session import work_root
 
 
 @dataclass(frozen=True)
@@ -112,14 +113,15 @@ def join_counts(df: DataFrame, counts: DataFrame, keys: list[str] | tuple[str, .
 
 def _cells_plan(df, specs, scope):
     cell_cols = _cell_columns(specs, scope)
-    cells = df.groupBy(*cell_cols).agg(F.count(F.lit(1)).alias("_n"))
+    # The cells feed seven branches; checkpointing them to the shared
+    # checkpoint folder computes the aggregate once and cuts the lineage.
+    work_root(df.sparkSession)
+    cells = df.groupBy(*cell_cols).agg(F.count(F.lit(1)).alias("_n")).checkpoint(eager=True)
     out = cells
     for s in specs:
         weight = F.when(F.col(s.non_null).isNotNull(), F.col("_n")).otherwise(F.lit(0)) if s.non_null else F.col("_n")
         table = cells.groupBy(*scope, *s.keys).agg(F.sum(weight).cast("bigint").alias(s.name))
-        # Null-safe matching keeps every branch over ``cells`` identical, so the
-        # cell aggregate is computed once and its shuffle reused; counts of null
-        # keys are nulled by the caller.
+        # Counts of null keys are nulled by the caller.
         out = join_counts(out, table, s.keys, scope, null_safe=True)
     out = out.drop("_n")
     right = out.select(*[F.col(c).alias(f"_c_{c}") for c in cell_cols], *[s.name for s in specs])

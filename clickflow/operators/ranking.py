@@ -162,7 +162,9 @@ def apply_cutoff(df: DataFrame, cut, time_col: str = "click_time") -> DataFrame:
         return df
     if cut == "nulls":
         return df.where(F.col(time_col).isNull())
-    return df.where(F.col(time_col).isNull() | (F.unix_micros(F.col(time_col)) < F.lit(cut)))
+    # A comparison of the bare column with a folded literal is pushed into the Parquet scan.
+    bound = F.timestamp_micros(F.lit(cut))
+    return df.where(F.col(time_col).isNull() | (F.col(time_col) < bound))
 
 
 def earliest_rows(df: DataFrame, n: int, time_col: str = "click_time", bucket_seconds: int = 1) -> DataFrame:
