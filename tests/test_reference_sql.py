@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from clickflow.plans import features, ingest, runs, scoring, splits, streams
+from clickflow.plans import features, ingest, monitoring, runs, scoring, splits, streams
 from clickflow.plans.reference import reference_sql
 from tests.compare import assert_same, duck
 
@@ -51,6 +51,8 @@ PAIRS = [
     (runs.best_runs, "best_runs"),
     (runs.best_run_series, "best_run_series"),
     (runs.history_audit, "history_audit"),
+    (monitoring.stream_delivery_report, "delivery_report"),
+    (monitoring.conversion_by_app_hour, "conversion_by_app_hour"),
 ]
 
 FOLDERS = ["sf0.001", "odd"]
