@@ -38,10 +38,9 @@ def stage_log_lines(spark: SparkSession, data_dir: str, num_partitions: int = DE
 
 
 def parquet_round_trip(spark: SparkSession, data_dir: str, num_partitions: int = DEFAULT_PARTITIONS) -> DataFrame:
-    """Write the click log twice to one folder in 12 files and read back what remains."""
+    """Overwrite a dataset folder with the click log in 12 files and read it back."""
     path = scratch_path(spark, "clicks")
     log = read_table(spark, data_dir, "click_log").select(*CLICK_LOG_COLUMNS)
-    write_dataset(log.limit(0), path, num_partitions)
     write_dataset(log, path, num_partitions)
     return read_dataset(spark, path)
 

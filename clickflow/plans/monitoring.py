@@ -60,7 +60,6 @@ def population_stability(reference: DataFrame, current: DataFrame, features: lis
     Bin edges are approximate deciles of the reference (one distributed pass,
     at most ``bins`` edges per feature); nulls form a bin of their own.
     """
-    spark = reference.sparkSession
     probs = [i / bins for i in range(1, bins)]
     ref = reference.select(*[F.col(f).cast("double").alias(f) for f in features])
     cur = current.select(*[F.col(f).cast("double").alias(f) for f in features])
@@ -83,9 +82,8 @@ def population_stability(reference: DataFrame, current: DataFrame, features: lis
     p_cur = F.greatest(F.coalesce(F.col("p_cur"), F.lit(0.0)), F.lit(floor))
     psi = both.groupBy("feature").agg(F.sum((p_cur - p_ref) * F.log(p_cur / p_ref)).alias("psi"),
                                       F.count(F.lit(1)).alias("bins"))
-    order = spark.createDataFrame([(f, i) for i, f in enumerate(features)], "feature string, position int")
-    return order.join(psi, "feature").select("feature", "psi", F.col("bins").cast("bigint").alias("bins"),
-                                              (F.col("psi") > F.lit(0.25)).alias("drifted"))
+    return psi.select("feature", "psi", F.col("bins").cast("bigint").alias("bins"),
+                      (F.col("psi") > F.lit(0.25)).alias("drifted"))
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
