@@ -92,7 +92,7 @@ def published_models_evaluation(spark: SparkSession, data_dir: str) -> DataFrame
 def holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability and label of every holdout click, counts over the whole holdout file."""
     model = published_model(spark, data_dir)
-    feats = count_features(read_table(spark, data_dir, "holdout_clicks"))
+    feats = count_features(read_table(spark, data_dir, "holdout_clicks"), weekday=model.weekday)
     scored = model.transform(feats)
     return scored.select("click_id", "probability", predicted_label(F.col("probability")).alias("prediction"))
 

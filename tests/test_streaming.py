@@ -102,3 +102,16 @@ def test_features_count_within_batch(spark, n):
     feats = featurize_batch(decode_batch(numbered).where("reason is null"))
     got = sorted((r["batch_seq"], r["ip_count"]) for r in feats.collect())
     assert got == [(0, 2), (0, 2), (1, 1)]
+
+
+def test_scorer_uses_the_models_weekday_convention(spark):
+    from clickflow.functions.calendar import MONDAY_ZERO
+    from clickflow.streaming.scorer import score_batch
+    coefs = {f: 0.0 for f in FEATURES}
+    coefs["day_of_week"] = 1.0
+    monday_zero = LinearClickModel(intercept=0.0, coefficients=coefs, weekday=MONDAY_ZERO)
+    # 2026-03-09 was a Monday: weekday 0 under this convention, so the margin is 0.
+    records = _records(spark, [b"1,10,3,1,13,100,2026-03-09 05:00:00"])
+    decoded = decode_clicks(records.withColumn("batch_seq", F.lit(0).cast("bigint")),
+                            keep=["batch_seq", *RECORD_SCHEMA.names])
+    assert score_batch(decoded, monday_zero).first()["probability"] == pytest.approx(0.5)
