@@ -111,12 +111,13 @@ def join_counts(df: DataFrame, counts: DataFrame, keys: list[str] | tuple[str, .
     return joined.drop(*[f"_r_{k}" for k in (*scope, *keys)])
 
 
-def _cells_plan(df, specs, scope):
+def _cells_plan(df, specs, scope, over=None):
     cell_cols = _cell_columns(specs, scope)
+    population = df if over is None else over
     # The cells feed seven branches; checkpointing them to the shared
     # checkpoint folder computes the aggregate once and cuts the lineage.
     work_root(df.sparkSession)
-    cells = df.groupBy(*cell_cols).agg(F.count(F.lit(1)).alias("_n")).checkpoint(eager=True)
+    cells = population.groupBy(*cell_cols).agg(F.count(F.lit(1)).alias("_n")).checkpoint(eager=True)
     out = cells
     for s in specs:
         weight = F.when(F.col(s.non_null).isNotNull(), F.col("_n")).otherwise(F.lit(0)) if s.non_null else F.col("_n")
@@ -132,14 +133,17 @@ def _cells_plan(df, specs, scope):
     return df.join(right, cond, "left").drop(*[f"_c_{c}" for c in cell_cols])
 
 
-def _join_plan(df, specs, scope):
+def _join_plan(df, specs, scope, over=None):
+    population = df if over is None else over
     out = df
     for s in specs:
-        out = join_counts(out, group_count(df, s, scope), s.keys, scope)
+        out = join_counts(out, group_count(population, s, scope), s.keys, scope)
     return out
 
 
-def _window_plan(df, specs, scope):
+def _window_plan(df, specs, scope, over=None):
+    if over is not None:
+        raise ValueError("the window plan counts within its own rows; use 'cells' or 'join' with over=")
     out = df.repartition(*[F.col(c) for c in (*scope, "ip")])
     for s in specs:
         w = Window.partitionBy(*scope, *s.keys)
@@ -150,24 +154,33 @@ def _window_plan(df, specs, scope):
 
 def count_features(df: DataFrame, scope: tuple[str, ...] | list[str] = (), strategy: str = "auto",
                    specs: tuple[CountSpec, ...] = COUNT_SPECS, time_col: str = "click_time",
-                   weekday: str = SUNDAY_FIRST, window_max_rows: int = WINDOW_MAX_ROWS) -> DataFrame:
+                   weekday: str = SUNDAY_FIRST, window_max_rows: int = WINDOW_MAX_ROWS,
+                   over: DataFrame | None = None) -> DataFrame:
     """Attach ``day_of_week``, ``hour`` and the count features to every click.
 
-    Counts are taken over all rows of ``df`` that share the ``scope`` values
-    (none: the whole input; ``("batch_seq",)``: each micro-batch; ``("split",)``:
-    each split).  Repeated rows stay separate and each one counts.  The row
-    count is unchanged and every input column passes through.
+    Counts are taken over all rows of ``df`` (or of ``over``, when given)
+    that share the ``scope`` values (none: the whole input;
+    ``("batch_seq",)``: each micro-batch; ``("split",)``: each split).
+    Repeated rows stay separate and each one counts.  The row count of ``df``
+    is unchanged and every input column passes through.  ``over`` lets a few
+    rows (say, a test range) get counts over a whole log without featurizing
+    the whole log.
     """
     scope = tuple(scope)
     if "day_of_week" not in df.columns or "hour" not in df.columns:
         df = add_calendar(df, time_col, weekday)
+    if over is not None and ("day_of_week" not in over.columns or "hour" not in over.columns):
+        over = add_calendar(over, time_col, weekday)
     plans = {"cells": _cells_plan, "join": _join_plan, "window": _window_plan}
     if strategy == "auto":
-        hottest = busiest_key_rows(df.select(*scope, "ip"), (*scope, "ip"))
-        strategy = "window" if hottest <= window_max_rows else "cells"
+        if over is not None:
+            strategy = "cells"
+        else:
+            hottest = busiest_key_rows(df.select(*scope, "ip"), (*scope, "ip"))
+            strategy = "window" if hottest <= window_max_rows else "cells"
     if strategy not in plans:
         raise ValueError(f"unknown strategy {strategy!r}; use one of {sorted(plans)}")
-    out = plans[strategy](df, specs, scope)
+    out = plans[strategy](df, specs, scope, over)
     for s in specs:
         out = out.withColumn(s.name, F.when(_keys_present(s.keys), F.col(s.name)).cast("bigint"))
     return out

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.operators.counts import count_features
+from clickflow.operators.counts import WINDOW_MAX_ROWS, busiest_key_rows, count_features
 from clickflow.operators.ranking import apply_cutoff, prefix_cutoff, time_prefix, time_split
 from clickflow.schemas import DATASET_COLUMNS, STAGED_COLUMNS, TIME_ORDER
 from clickflow.sources.parquet import DEFAULT_PARTITIONS, read_dataset, write_dataset
@@ -40,15 +40,23 @@ def featurized_split(clicks: DataFrame, train: int = TRAIN_ROWS, gap: int = GAP_
                      strategy: str = "auto") -> DataFrame:
     """Ranked train and test rows with features counted over all of ``clicks``.
 
-    The cut time is found on the clicks' time column alone; it then filters
-    the featurized rows, so only the rows near the front of the log are
-    joined to their counts and ranked.  Ranks follow the time order of the
-    clicks' own columns.
+    Only the front of the log is ranked: a cut time found on the time column
+    alone filters the rows at the scan.  Counts still cover the whole log.
+    With the window plan (no IP too busy for one task) the windows run over
+    the whole log and the cut follows; otherwise the kept rows are ranked
+    first and get their whole-log counts from the aggregated cells.  Ranks
+    follow the time order of the clicks' own columns.
     """
     order = staged_order(clicks)
-    cut = prefix_cutoff(clicks, train + gap + test)
-    featurized = count_features(clicks, strategy=strategy)
-    return time_split(apply_cutoff(featurized, cut), train, gap, test, order=order, prefilter=False)
+    if strategy == "auto":
+        busiest = busiest_key_rows(clicks.select("ip"), ("ip",))
+        strategy = "window" if busiest <= WINDOW_MAX_ROWS else "cells"
+    if strategy == "window":
+        cut = prefix_cutoff(clicks, train + gap + test)
+        featurized = count_features(clicks, strategy="window")
+        return time_split(apply_cutoff(featurized, cut), train, gap, test, order=order, prefilter=False)
+    ranked = time_split(clicks, train, gap, test, order=order)
+    return count_features(ranked, strategy=strategy, over=clicks)
 
 
 def dataset_columns(df: DataFrame, extra: list[str] = ()) -> DataFrame:

@@ -56,3 +56,21 @@ def test_cells_plan_shuffles_clicks_once(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+@pytest.mark.parametrize("strategy", ["cells", "join"])
+def test_counts_over_a_larger_population(spark, strategy):
+    df = null_clicks(spark)
+    few = df.where("click_id in (1, 5, 7)")
+    out = count_features(few, strategy=strategy, over=df)
+    got = {r["click_id"]: tuple(r[c] for c in COLUMNS) for r in out.collect()}
+    assert got == {k: v for k, v in NULL_CLICK_FEATURES.items() if k in (1, 5, 7)}
+
+
+def test_split_plans_agree(spark):
+    from clickflow.plans.datasets import featurized_split
+    df = null_clicks(spark)
+    a = featurized_split(df, 3, 2, 2, strategy="window")
+    b = featurized_split(df, 3, 2, 2, strategy="cells")
+    cols = ["rank", "split", "click_id"] + COLUMNS
+    assert sorted(map(tuple, a.select(*cols).collect())) == sorted(map(tuple, b.select(*cols).collect()))
