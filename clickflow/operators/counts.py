@@ -154,7 +154,7 @@ def _window_plan(df, specs, scope, over=None):
 
 def count_features(df: DataFrame, scope: tuple[str, ...] | list[str] = (), strategy: str = "auto",
                    specs: tuple[CountSpec, ...] = COUNT_SPECS, time_col: str = "click_time",
-                   weekday: str = SUNDAY_FIRST, window_max_rows: int = WINDOW_MAX_ROWS,
+                   weekday: str = SUNDAY_FIRST, window_max_rows: int | None = None,
                    over: DataFrame | None = None) -> DataFrame:
     """Attach ``day_of_week``, ``hour`` and the count features to every click.
 
@@ -176,8 +176,9 @@ def count_features(df: DataFrame, scope: tuple[str, ...] | list[str] = (), strat
         if over is not None:
             strategy = "cells"
         else:
+            limit = WINDOW_MAX_ROWS if window_max_rows is None else window_max_rows
             hottest = busiest_key_rows(df.select(*scope, "ip"), (*scope, "ip"))
-            strategy = "window" if hottest <= window_max_rows else "cells"
+            strategy = "window" if hottest <= limit else "cells"
     if strategy not in plans:
         raise ValueError(f"unknown strategy {strategy!r}; use one of {sorted(plans)}")
     out = plans[strategy](df, specs, scope, over)

@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.operators.counts import WINDOW_MAX_ROWS, busiest_key_rows, count_features
+from clickflow.operators import counts as count_plans
+from clickflow.operators.counts import busiest_key_rows, count_features
 from clickflow.operators.ranking import apply_cutoff, prefix_cutoff, time_prefix, time_split
 from clickflow.schemas import DATASET_COLUMNS, STAGED_COLUMNS, TIME_ORDER
 from clickflow.sources.parquet import DEFAULT_PARTITIONS, read_dataset, write_dataset
@@ -50,7 +51,7 @@ def featurized_split(clicks: DataFrame, train: int = TRAIN_ROWS, gap: int = GAP_
     order = staged_order(clicks)
     if strategy == "auto":
         busiest = busiest_key_rows(clicks.select("ip"), ("ip",))
-        strategy = "window" if busiest <= WINDOW_MAX_ROWS else "cells"
+        strategy = "window" if busiest <= count_plans.WINDOW_MAX_ROWS else "cells"
     if strategy == "window":
         cut = prefix_cutoff(clicks, train + gap + test)
         featurized = count_features(clicks, strategy="window")
