@@ -122,7 +122,7 @@ def _require_two_classes(rows: DataFrame, label: str) -> int:
 
 
 def fit_logistic(train: DataFrame, features: list[str] = FEATURES, label: str = LABEL, c: float = 1.0,
-                 max_iter: int = 500, tol: float = 1e-8) -> LinearClickModel:
+                 max_iter: int = 500, tol: float = 1e-6) -> LinearClickModel:
     """L2-penalized logistic regression on raw features, intercept unpenalized.
 
     Minimizes ``sum(log loss) + ||w||^2 / (2c)``.  MLlib minimizes the mean
