@@ -16,7 +16,6 @@ from clickflow.operators.evaluation import (auc_summary, binned_roc_auc, bootstr
                                             roc_auc)
 from clickflow.operators.models import (LinearClickModel, coefficient_sets, drop_null_rows, fit_logistic,
                                         fit_random_forest, latest_published_model, predicted_label)
-from clickflow.operators.ranking import time_split
 from clickflow.plans import datasets
 from clickflow.schemas import CLICK_LOG_COLUMNS, FEATURES, INTERCEPT, LABEL
 from clickflow.session import scratch_path

@@ -97,17 +97,15 @@ def quarantined_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return back.select("record_offset", "record_time", "reason", "value")
 
 
+ACCEPTED_SCHEMA = ("batch_seq bigint, record_offset bigint, record_partition int, record_time timestamp, "
+                   "click_id bigint, ip int, app int, device int, os int, channel int, click_time timestamp")
+
+
 def clean_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded records of the batches that held no malformed record."""
     root = _score_stream(spark, data_dir, on_error="drop_batch", keep_accepted=True)
-    try:
-        back = spark.read.parquet(f"{root}/out/accepted")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-            raise
-        back = spark.createDataFrame([], "record_offset bigint, batch_seq bigint, click_id bigint, ip int, app int, "
-                                         "device int, os int, channel int, click_time timestamp")
-    return back.select("record_offset", F.col(BATCH).cast("bigint").alias(BATCH), *MESSAGE_FIELDS)
+    back = spark.read.schema(ACCEPTED_SCHEMA).parquet(f"{root}/out/accepted")
+    return back.select("record_offset", BATCH, *MESSAGE_FIELDS)
 
 
 def decoded_records(spark: SparkSession, data_dir: str) -> DataFrame:
