@@ -107,15 +107,25 @@ def bootstrap_weights(df: DataFrame, row_id: str = "rank", replicates: int = REP
 
 def bootstrap_auc(scored: DataFrame, row_id: str = "rank", score: str = "probability",
                   label: str = "is_attributed", by: tuple[str, ...] | list[str] = (),
-                  replicates: int = REPLICATES, seed: int = SEED, groups: DataFrame | None = None) -> DataFrame:
+                  replicates: int = REPLICATES, seed: int = SEED, groups: DataFrame | None = None,
+                  method: str = "poisson") -> DataFrame:
     """Weighted exact AUC of every bootstrap replicate (per ``by`` group).
 
     Every replicate 0..replicates-1 appears, with a null AUC when a class has
     no weight.  ``groups`` lists the ``by`` values that must appear.
+    ``method="poisson"`` weighs each row by a Poisson(1) draw (no join);
+    ``"exact"`` resamples exactly n rows per replicate, drawn over all scored
+    rows (``row_id`` consecutive), as a plain resample with replacement does.
     """
     by = tuple(by)
     rows = _usable(scored, score, label)
-    weighted = bootstrap_weights(rows, row_id, replicates, seed, keep=[*by, row_id, score, label])
+    if method == "exact":
+        draws = exact_bootstrap_weights(scored.select(row_id).distinct(), row_id, replicates, seed)
+        weighted = rows.select(*by, row_id, score, label).join(draws, row_id)
+    elif method == "poisson":
+        weighted = bootstrap_weights(rows, row_id, replicates, seed, keep=[*by, row_id, score, label])
+    else:
+        raise ValueError(f"unknown bootstrap method {method!r}")
     aucs = roc_auc(weighted, score, label, weight="weight", by=(*by, "replicate"))
     spark = scored.sparkSession
     frame = spark.range(replicates).select(F.col("id").cast("int").alias("replicate"))
@@ -135,3 +145,25 @@ def auc_summary(aucs: DataFrame, by: tuple[str, ...] | list[str] = (), value: st
     by = tuple(by)
     return aucs.groupBy(*by).agg(F.avg(value).alias("auc_mean"), F.stddev_samp(value).alias("auc_sd"),
                                  F.count(F.col(value)).alias("n_replicates"))
+
+
+def exact_bootstrap_weights(df: DataFrame, row_id: str = "rank", replicates: int = REPLICATES,
+                            seed: int = SEED, replicate: str = "replicate") -> DataFrame:
+    """Resamples of exactly n rows drawn with replacement, as weights per (row, replicate).
+
+    ``row_id`` must number the rows consecutively (as ranks of a split do).
+    Draw j of replicate b picks position ``xxhash64(seed, b, j) mod n``; the
+    n x replicates draws are generated and counted in parallel, so no
+    resampled copy is materialized and each replicate's weights sum to n.
+    """
+    spark = df.sparkSession
+    first, n = df.agg(F.min(row_id), F.count(F.lit(1))).first()
+    if not n:
+        return spark.createDataFrame([], f"{row_id} bigint, {replicate} int, weight int")
+    draws = spark.range(n * replicates).select(
+        (F.col("id") / F.lit(n)).cast("int").alias(replicate), (F.col("id") % F.lit(n)).alias("_j"))
+    picks = draws.select(replicate, (F.pmod(F.xxhash64(F.lit(seed), F.col(replicate), F.col("_j")), F.lit(n))
+                                     + F.lit(first)).alias(row_id))
+    counted = picks.groupBy(row_id, replicate).agg(F.count(F.lit(1)).cast("int").alias("weight"))
+    return counted.join(df.select(row_id), row_id, "left_semi").select(
+        F.col(row_id).cast("bigint").alias(row_id), replicate, "weight")

@@ -110,3 +110,26 @@ def test_t_test_reference_size(spark):
     df = spark.createDataFrame([(2.0, 198.0)], "t double, d double")
     from clickflow.functions.stats import student_t_two_sided
     assert df.select(student_t_two_sided(F.col("t"), F.col("d"))).first()[0] == pytest.approx(0.046867, abs=1e-6)
+
+
+def test_exact_bootstrap_draws_n_rows_per_replicate(spark):
+    from clickflow.operators.evaluation import exact_bootstrap_weights
+    rows = spark.range(101, 351).withColumnRenamed("id", "rank")
+    w = exact_bootstrap_weights(rows, replicates=20)
+    sums = {r["replicate"]: r["s"] for r in w.groupBy("replicate").agg(F.sum("weight").alias("s")).collect()}
+    assert sums == {b: 250 for b in range(20)}
+    assert w.agg(F.min("rank"), F.max("rank")).first() >= (101, 0)
+    again = sorted(map(tuple, exact_bootstrap_weights(rows.repartition(5), replicates=20).collect()))
+    assert again == sorted(map(tuple, w.collect()))
+    # about 1 - 1/e of the rows appear in a replicate
+    share = w.where("replicate = 0").count() / 250
+    assert 0.55 < share < 0.72
+
+
+def test_exact_bootstrap_auc_near_full_sample(spark):
+    rng = np.random.default_rng(11)
+    rows = [(i, int(rng.integers(0, 2)), float(rng.random())) for i in range(1, 301)]
+    df = spark.createDataFrame(rows, "rank long, is_attributed int, probability double")
+    summary = auc_summary(bootstrap_auc(df, method="exact", replicates=30)).first()
+    assert summary["n_replicates"] == 30
+    assert abs(summary["auc_mean"] - roc_auc(df).first()["auc"]) < 0.03
