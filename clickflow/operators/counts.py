@@ -9,12 +9,13 @@ every day.  A click with a null part in a count's key gets a null count.
 Plans (``strategy``):
 
 * ``"cells"``: aggregate the clicks once to distinct cells of all key
-  columns (checkpointed, so the aggregate runs once), derive every count from
-  the cells, and join the cells back to the clicks with one null-safe join.  Map-side partial aggregation absorbs
-  hot keys (a single carrier gateway can hold a large share of all clicks),
-  the six derived joins run over the much smaller cell table (and become
-  broadcasts when adaptive execution measures it small), and the click rows
-  are shuffled only once, where skew-join splitting can break up a hot cell.
+  columns (checkpointed, so the aggregate runs once), derive every count
+  from the cells, and join the cells back to the clicks with one null-safe
+  join.  Map-side partial aggregation absorbs hot keys (a single carrier
+  gateway can hold a large share of all clicks), the six derived joins run
+  over the much smaller cell table (and become broadcasts when adaptive
+  execution measures it small), and the click rows are shuffled only once,
+  where skew-join splitting can break up a hot cell.
 * ``"join"``: one aggregate and one left join per count, directly on the
   clicks; simple, but shuffles the click rows once per count.
 * ``"window"``: one hash exchange by ``ip`` and six count windows.  One
