@@ -115,3 +115,20 @@ def test_scorer_uses_the_models_weekday_convention(spark):
     decoded = decode_clicks(records.withColumn("batch_seq", F.lit(0).cast("bigint")),
                             keep=["batch_seq", *RECORD_SCHEMA.names])
     assert score_batch(decoded, monday_zero).first()["probability"] == pytest.approx(0.5)
+
+
+def test_long_running_scorer_picks_up_new_segments(spark, scratch):
+    from clickflow.streaming.scorer import start_scoring
+    records = _records(spark, _clicks(30))
+    numbered = batch_numbers(records, 10)
+    topic, out = f"{scratch}/topic", f"{scratch}/out"
+    write_topic(numbered.where("segment = 0"), topic)
+    query = start_scoring(read_topic_stream(spark, topic), StreamScorer(_model(), out), f"{scratch}/ck")
+    try:
+        query.processAllAvailable()
+        assert spark.read.parquet(f"{out}/predictions").count() == 10
+        write_topic(numbered.where("segment > 0"), topic)
+        query.processAllAvailable()
+        assert spark.read.parquet(f"{out}/predictions").count() == 30
+    finally:
+        query.stop()
