@@ -53,11 +53,10 @@ def mixture(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), cap: int = 3,
     """``docs`` with size, source_size, target, copies and taken (copies times size)."""
     quality = text_quality(F.col(text_col)) if quality is None else quality
     u = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col)), 11) + 0.5) / F.lit(float(2**53))
-    measured = docs.select(
-        F.col(id_col).alias("id"), F.col(source_col).alias("source"),
-        F.regexp_count(F.coalesce(text_col, F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("size"),
-        (-F.log(u) / quality).alias("key"))
-    sizes = stored(measured.withColumn("bucket", F.floor((1 - F.exp(-F.col("key"))) * BUCKETS)), "mix-sizes")
+    measured = docs.withColumns({"size": F.size(words(F.col(text_col))).cast("long"), "draw_key": -F.log(u) / quality}).withColumn(
+        "draw_range", F.floor((1 - F.exp(-F.col("draw_key"))) * BUCKETS))
+    sizes = stored(measured.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), "size",
+                                   F.col("draw_key").alias("key"), F.col("draw_range").alias("bucket")), "mix-sizes")
 
     ranges = sizes.groupBy("source", "bucket").agg(F.sum("size").alias("size"))
     totals = ranges.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -65,7 +64,6 @@ def mixture(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), cap: int = 3,
                .withColumn("epochs", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(F.lit(0)))
                .withColumn("rest", F.col("target") - F.col("epochs") * F.col("source_size")))
     upto = F.sum("size").over(Window.partitionBy("source").orderBy("bucket"))
-    same_source = lambda left, right: left["source"].eqNullSafe(right["source"])
     summed = ranges.withColumn("before", upto - F.col("size"))
     edge = (summed.join(targets.select(F.col("source").alias("of"), "rest"), F.col("source").eqNullSafe(F.col("of")))
             .where((F.col("before") <= F.col("rest")) & (F.col("rest") < F.col("before") + F.col("size")))
@@ -79,9 +77,10 @@ def mixture(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), cap: int = 3,
     plan = stored(targets.join(edges, F.col("source").eqNullSafe(F.col("of")), "left")
                   .select(F.col("source").alias("of"), "source_size", "target", "epochs", "edge", "last_key", "last_id"), "mix-plan")
 
-    drawn = F.coalesce((F.col("bucket") < F.col("edge")) | ((F.col("bucket") == F.col("edge")) & (
-        (F.col("key") < F.col("last_key")) | ((F.col("key") == F.col("last_key")) & (F.col("id") <= F.col("last_id"))))), F.lit(False))
-    taken = (sizes.join(plan, F.col("source").eqNullSafe(F.col("of")))
-             .select("id", "size", "source_size", "target", (F.col("epochs") + drawn.cast("int")).alias("copies")).distinct()
-             .withColumn("taken", F.col("copies") * F.col("size")))
-    return docs.join(taken.withColumnRenamed("id", id_col), id_col)
+    # The plan has a row for each source; every document finds out by itself whether it was drawn.
+    drawn = (F.col("draw_range") < F.col("edge")) | ((F.col("draw_range") == F.col("edge")) & (
+        (F.col("draw_key") < F.col("last_key")) | ((F.col("draw_key") == F.col("last_key")) & (F.col(id_col) <= F.col("last_id")))))
+    return (measured.join(plan, F.col(source_col).eqNullSafe(F.col("of")))
+            .withColumn("copies", F.when(F.col("size") > 0, F.col("epochs") + F.coalesce(drawn, F.lit(False)).cast("int")).otherwise(F.lit(0)))
+            .withColumn("taken", F.col("copies") * F.col("size"))
+            .select(*(docs[c] for c in docs.columns), "size", "source_size", "target", "copies", "taken"))

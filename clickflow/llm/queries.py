@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.llm import contamination, minhash, mixing, quality, repeats, secrets, toxicity
+from clickflow.llm import contamination, language_model, minhash, mixing, quality, repeats, secrets, toxicity
 from clickflow.sources.tables import read_table
 
 
@@ -61,3 +61,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_text_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with what is left of it once all strings of 400 bytes that occur twice are removed."""
     return repeats.without_repeats(read_table(spark, data_dir, "documents"), 400).drop("kept_bytes")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its log-probability under a word pair model; a tenth is never learned from."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    scores = language_model.language_scores(read_table(spark, data_dir, "documents"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -10,12 +10,13 @@ construction of a suffix array, but spread over the cluster:
 * Initial buckets.  Of every ``length`` bytes at least one position, the one with the least
   identifier, becomes an anchor, and equal strings have the same anchor.  Anchors are put
   in buckets by the identifier of their next q bytes.  Only buckets with several anchors matter.
-* Refinement.  A bucket whose anchors all have the same surroundings is settled: every
-  string around them repeats.  Any other is split by the identifiers at other offsets,
-  first for groups of neighbouring strings, then for single strings.
+* Refinement.  Anchors with the same surroundings form a class.  In a class of several,
+  every string around them repeats, and one of them goes on for all.  A bucket with more
+  classes than one is split by the identifiers at other offsets, first for groups of
+  neighbouring strings, then for single strings.
 
-A bucket is only ever counted, with its least and greatest surroundings, so a passage that
-a third of all texts share is as cheap as any other.
+Buckets and classes are only ever counted, so a passage that a third of all texts share is
+as cheap as any other, and a copy costs no more than its first anchors.
 
 Defined results: null and empty texts have no bytes and lose none.  Texts shorter than
 ``length`` are kept whole.  Rows repeated exactly repeat each other's strings.  Ids must
@@ -198,11 +199,13 @@ def _finer_nodes(scheme: Scheme, level: int):
     return run
 
 
-def _settled(nodes: DataFrame) -> DataFrame:
-    """The nodes whose core occurs again; ``alike`` tells whether their surroundings do everywhere."""
-    groups = (nodes.groupBy("key").agg(F.count("*").alias("n"), F.min("around").alias("low"), F.max("around").alias("high"))
-              .where("n > 1").select("key", (F.col("low") == F.col("high")).alias("alike")))
-    return nodes.join(groups, "key").select("id", "at", "node", "alike")
+def _refined(nodes: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+    """The nodes whose surroundings occur again, and one node of each class in a bucket that has several."""
+    nodes = stored(nodes, name)
+    classes = stored(nodes.groupBy("key", "around").agg(F.count("*").alias("n"), F.min(F.struct("id", "at", "node")).alias("one")), f"{name}-classes")
+    mixed = classes.groupBy("key").agg(F.count("*").alias("classes")).where("classes > 1").select("key")
+    again = nodes.join(classes.where("n > 1").select("key", "around"), ["key", "around"]).select("id", "at", "node")
+    return again, classes.join(mixed, "key").select("one.*")
 
 
 def repeated_spans(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -212,19 +215,19 @@ def repeated_spans(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
     schema = _NODES.format(id=kind)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
 
-    first = stored(_settled(stored(texts.mapInArrow(_first_nodes(scheme), schema), "anchors")), "anchor-groups")
-    open_places = first.where(~F.col("alike")).groupBy("id").agg(F.collect_set("at").alias("places"))
-    around = stored(texts.join(open_places, "id").mapInArrow(_surroundings(scheme), f"id {kind}, at int, before int, bytes binary").distinct(), "surroundings")
-    second = stored(_settled(stored(around.withColumn("parent", F.lit(0)).mapInArrow(_finer_nodes(scheme, 1), schema), "string-groups")), "string-groups")
-    unsettled = around.join(second.where(~F.col("alike")).select("id", "at", F.col("node").alias("parent")), ["id", "at"])
-    third = _settled(stored(unsettled.select("id", "at", "before", "bytes", "parent").mapInArrow(_finer_nodes(scheme, 2), schema), "strings"))
+    first, open_anchors = _refined(texts.mapInArrow(_first_nodes(scheme), schema), "anchors")
+    places = open_anchors.groupBy("id").agg(F.collect_set("at").alias("places"))
+    around = stored(texts.join(places, "id").mapInArrow(_surroundings(scheme), f"id {kind}, at int, before int, bytes binary").distinct(), "surroundings")
+    second, open_groups = _refined(around.withColumn("parent", F.lit(0)).mapInArrow(_finer_nodes(scheme, 1), schema), "string-groups")
+    unsettled = around.join(open_groups.withColumnRenamed("node", "parent"), ["id", "at"])
+    third, _ = _refined(unsettled.select("id", "at", "before", "bytes", "parent").mapInArrow(_finer_nodes(scheme, 2), schema), "strings")
 
     def starts(nodes: DataFrame, low, high) -> DataFrame:
         return nodes.select("id", F.struct((F.col("at") - high).alias("first"), (F.col("at") - low).alias("last")).alias("span"))
 
     group = F.col("node") * scheme.width
-    found = (starts(first.where("alike"), F.lit(0), F.lit(scheme.reach))
-             .union(starts(second.where("alike"), group, F.least(group + scheme.width - 1, F.lit(scheme.reach))))
+    found = (starts(first, F.lit(0), F.lit(scheme.reach))
+             .union(starts(second, group, F.least(group + scheme.width - 1, F.lit(scheme.reach))))
              .union(starts(third, F.col("node"), F.col("node"))))
     return found.groupBy("id").agg(F.collect_set("span").alias("spans")).withColumnRenamed("id", id_col)
 
