@@ -13,7 +13,9 @@ on their full shingles:
 2. In every band bucket each class is compared with the smallest class of the bucket.
 3. Classes that such links haven't joined yet, but that share a bucket, are compared
    directly.  Pairs already joined by other links need no comparison, so a large group
-   of near copies costs a comparison per copy, not per pair.
+   of near copies costs a comparison per copy, not per pair.  Shingles that no other class
+   of these buckets has bound the similarity to any of them; pairs that can't be similar
+   enough by this bound are never formed.
 
 With 128 coordinates in 32 bands of 4, a pair at similarity 0.8 shares no band with a
 probability below 1e-7.
@@ -158,10 +160,20 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     main = (named.groupBy("band", "component").count()
             .groupBy("band").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("parts"))
             .where("parts > 1").select("band", "main"))
-    apart = named.join(main, "band").where("component <> main").drop("main")
-    others = named.select("band", F.col("class").alias("other"), F.col("n_shingles").alias("other_size"),
-                          F.col("component").alias("other_component"))
-    rest = (apart.join(others, "band").where("component <> other_component").where(close)
+    unsettled = stored(named.join(main, "band"), "unsettled")
+    involved = unsettled.select(F.col("class").alias("id")).distinct()
+    alone = (sets.join(involved, "id", "left_semi").select("id", F.explode("items").alias("item"))
+             .groupBy("item").agg(F.count("*").alias("n"), F.min("id").alias("class")).where("n = 1")
+             .groupBy("class").agg(F.count("*").alias("alone")))
+    # A class can share at most ``common`` shingles, and the union is no smaller than its own set.
+    able = (unsettled.join(alone, "class", "left").withColumn("common", F.col("n_shingles") - F.coalesce("alone", F.lit(0)))
+            .where(100 * F.col("common") >= percent * F.col("n_shingles")))
+    apart = able.where("component <> main")
+    others = able.select("band", F.col("class").alias("other"), F.col("n_shingles").alias("other_size"),
+                         F.col("component").alias("other_component"), F.col("common").alias("other_common"))
+    most = F.least("common", "other_common")
+    possible = 100 * most >= percent * (F.col("n_shingles") + F.col("other_size") - most)
+    rest = (apart.join(others, "band").where(F.col("component") != F.col("other_component")).where(possible)
             .select(F.least("class", "other").alias("a"), F.greatest("class", "other").alias("b")).distinct()
             .join(stars, ["a", "b"], "left_anti"))
     more = stored(_confirmed(rest, sets, percent), "links")

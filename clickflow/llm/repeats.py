@@ -36,10 +36,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickflow.llm.storage import stored
+from clickflow.llm.storage import dropped, stored
 from clickflow.llm.words import as_bytes, mix, slices
 
-_NODES = "id {id}, at int, node int, key long, around long"
+_NODES = "id {id}, at int, node int, first int, last int, key long, around long"
 
 
 def _doubled(ids: np.ndarray, step: int) -> np.ndarray:
@@ -107,8 +107,11 @@ class Scheme:
         return node, node
 
 
-def anchors(buckets: Buckets, starts: np.ndarray, sizes: np.ndarray, scheme: Scheme) -> np.ndarray:
-    """Positions with the least identifier, leftmost first, of some string that lies in one text."""
+def anchors(buckets: Buckets, starts: np.ndarray, sizes: np.ndarray, scheme: Scheme) -> tuple[np.ndarray, ...]:
+    """Positions with the least identifier, leftmost first, of some string that lies in one text.
+
+    Returns each anchor and the first and last start of the strings that it stands for.
+    """
     ids = buckets.by_size[scheme.q]
     span, place_bits = scheme.reach + 1, np.uint64(28)
     ranked = (mix(ids) >> place_bits << place_bits) | np.arange(len(ids), dtype=np.uint64)
@@ -121,16 +124,19 @@ def anchors(buckets: Buckets, starts: np.ndarray, sizes: np.ndarray, scheme: Sch
     whole = np.maximum(sizes - scheme.length + 1, 0)
     valid = np.repeat(starts - np.cumsum(whole) + whole, whole) + np.arange(whole.sum())
     least = least[valid]
-    least = least[np.flatnonzero(np.diff(least, prepend=np.uint64(0)) != 0)] if len(least) else least
-    return np.unique(least & np.uint64((1 << 28) - 1)).astype(np.int64)
+    if not len(least):
+        return (np.empty(0, np.int64),) * 3
+    begins = np.flatnonzero((np.diff(least, prepend=~least[:1]) != 0) | (np.diff(valid, prepend=valid[:1] - 1) != 1))
+    ends = np.append(begins[1:], len(least)) - 1
+    return (least[begins] & np.uint64((1 << 28) - 1)).astype(np.int64), valid[begins], valid[ends]
 
 
 def node_keys(buckets: Buckets, at: np.ndarray, left: np.ndarray, right: np.ndarray, node: np.ndarray, level: int,
-              scheme: Scheme) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Which nodes hold a string at all, and the identifiers of their cores and surroundings.
+              scheme: Scheme) -> tuple[np.ndarray, ...]:
+    """Which nodes hold a string at all; for those, where their strings start first and last, seen from the anchor,
+    and the identifiers of their cores and surroundings.
 
-    ``left`` and ``right`` are the bytes of the text before and from each anchor.  Surroundings
-    end where the text does.
+    ``left`` and ``right`` are the bytes before and from each anchor that its own strings cover.
     """
     low, high = scheme.offsets(level, node)
     exists = (left >= low) & (scheme.length - high <= right)
@@ -138,11 +144,11 @@ def node_keys(buckets: Buckets, at: np.ndarray, left: np.ndarray, right: np.ndar
     core = buckets.of(at - low, scheme.length - high + low)
     before, after = np.minimum(left, high), np.minimum(right, scheme.length - low)
     around = mix(buckets.of(at - before, before + after) + before.astype(np.uint64))
-    return exists, mix(core + node.astype(np.uint64)), around
+    return exists, -before, after - scheme.length, mix(core + node.astype(np.uint64)), around
 
 
 def _batch(id_values, *columns) -> pa.RecordBatch:
-    names = ["id", "at", "node", "key", "around"]
+    names = ["id", "at", "node", "first", "last", "key", "around"]
     return pa.RecordBatch.from_arrays([id_values, *(pa.array(c.view(np.int64) if c.dtype == np.uint64 else c.astype(np.int32)) for c in columns)], names)
 
 
@@ -154,12 +160,14 @@ def _first_nodes(scheme: Scheme):
                 sizes = np.fromiter(map(len, texts[first:end]), np.int64, end - first)
                 starts = np.cumsum(sizes) - sizes
                 buckets = Buckets(b"".join(texts[first:end]), scheme.q, scheme.length + scheme.reach)
-                at = anchors(buckets, starts, sizes, scheme)
+                at, low, high = anchors(buckets, starts, sizes, scheme)
+                # An empty text begins where the next one does, and has no anchors.
                 text = np.searchsorted(starts, at, "right") - 1
-                left, right = at - starts[text], starts[text] + sizes[text] - at
+                left, right = at - low, high + scheme.length - at
                 node = np.zeros(len(at), np.int64)
-                exists, key, around = node_keys(buckets, at, left, right, node, 0, scheme)
-                yield _batch(batch.column(0).take(pa.array(first + text[exists])), left[exists], node[exists], key, around)
+                _, low, high, key, around = node_keys(buckets, at, left, right, node, 0, scheme)
+                at -= starts[text]
+                yield _batch(batch.column(0).take(pa.array(first + text)), at, node, at + low, at + high, key, around)
     return run
 
 
@@ -169,10 +177,9 @@ def _surroundings(scheme: Scheme):
         for batch in batches:
             ids, at_of, parts, lefts = [], [], [], []
             for i, (text, places) in enumerate(zip(as_bytes(batch.column(1)), batch.column(2).to_pylist())):
-                for at in sorted(set(places or ())):
-                    left = min(at, scheme.reach)
-                    ids.append(i), at_of.append(at), lefts.append(left)
-                    parts.append(text[at - left:at + scheme.length])
+                for place in places:
+                    ids.append(i), at_of.append(place["at"]), lefts.append(place["at"] - place["first"])
+                    parts.append(text[place["first"]:place["last"] + scheme.length])
             yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(ids, pa.int64())), pa.array(at_of, pa.int32()),
                                               pa.array(lefts, pa.int32()), pa.array(parts, pa.binary())], ["id", "at", "before", "bytes"])
     return run
@@ -193,53 +200,64 @@ def _finer_nodes(scheme: Scheme, level: int):
                 node = child if level == 1 else parent[row] * count + child
                 row, node = row[node <= scheme.reach], node[node <= scheme.reach]
                 buckets = Buckets(b"".join(parts[first:end]), scheme.length - scheme.width, scheme.length + scheme.width)
-                exists, key, around = node_keys(buckets, starts[row] + before[row], before[row], (sizes - before)[row], node, level, scheme)
+                exists, low, high, key, around = node_keys(buckets, starts[row] + before[row], before[row], (sizes - before)[row], node, level, scheme)
                 row = row[exists]
-                yield _batch(batch.column(0).take(pa.array(first + row)), batch.column(1).to_numpy()[first:end][row], node[exists], key, around)
+                at = batch.column(1).to_numpy()[first:end][row]
+                yield _batch(batch.column(0).take(pa.array(first + row)), at, node[exists], at + low, at + high, key, around)
     return run
 
 
-def _refined(nodes: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
-    """The nodes whose surroundings occur again, and one node of each class in a bucket that has several."""
+def _refined(nodes: DataFrame, name: str, tables: list[DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """The strings (id, first, last) of nodes whose surroundings occur again, and one node of each class in a bucket that has several.
+
+    Tables written on the way are added to ``tables``.
+    """
     nodes = stored(nodes, name)
-    classes = stored(nodes.groupBy("key", "around").agg(F.count("*").alias("n"), F.min(F.struct("id", "at", "node")).alias("one")), f"{name}-classes")
-    mixed = classes.groupBy("key").agg(F.count("*").alias("classes")).where("classes > 1").select("key")
-    again = nodes.join(classes.where("n > 1").select("key", "around"), ["key", "around"]).select("id", "at", "node")
-    return again, classes.join(mixed, "key").select("one.*")
+    buckets = nodes.groupBy("key").agg(F.count("*").alias("n"), F.min("around").alias("low"), F.max("around").alias("high")).where("n > 1")
+    # Most buckets have one node and end here.
+    shared = stored(nodes.join(buckets.select("key", (F.col("low") < F.col("high")).alias("mixed")), "key"), f"{name}-shared")
+    dropped(nodes)
+    tables.append(shared)
+    mixed = shared.where("mixed")
+    classes = stored(mixed.groupBy("key", "around").agg(F.count("*").alias("n"), F.min(F.struct("id", "at", "node", "first", "last")).alias("one")), f"{name}-classes")
+    tables.append(classes)
+    again = mixed.join(classes.where("n > 1").select("key", "around"), ["key", "around"]).select("id", "first", "last")
+    return shared.where("not mixed").select("id", "first", "last").union(again), classes.select("one.*")
 
 
 def repeated_spans(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, spans): for each text with repeated strings the first and last byte where such strings start."""
+    """(id, spans): for each text with repeated strings the first and last byte where such strings start.
+
+    ``length`` is from 32 to 2000.
+    """
     scheme = Scheme(length)
     kind = docs.schema[id_col].dataType.simpleString()
     schema = _NODES.format(id=kind)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
 
-    first, open_anchors = _refined(texts.mapInArrow(_first_nodes(scheme), schema), "anchors")
-    places = open_anchors.groupBy("id").agg(F.collect_set("at").alias("places"))
+    tables: list[DataFrame] = []
+    first, open_anchors = _refined(texts.mapInArrow(_first_nodes(scheme), schema), "anchors", tables)
+    places = open_anchors.groupBy("id").agg(F.collect_set(F.struct("at", "first", "last")).alias("places"))
     around = stored(texts.join(places, "id").mapInArrow(_surroundings(scheme), f"id {kind}, at int, before int, bytes binary").distinct(), "surroundings")
-    second, open_groups = _refined(around.withColumn("parent", F.lit(0)).mapInArrow(_finer_nodes(scheme, 1), schema), "string-groups")
-    unsettled = around.join(open_groups.withColumnRenamed("node", "parent"), ["id", "at"])
-    third, _ = _refined(unsettled.select("id", "at", "before", "bytes", "parent").mapInArrow(_finer_nodes(scheme, 2), schema), "strings")
-
-    def starts(nodes: DataFrame, low, high) -> DataFrame:
-        return nodes.select("id", F.struct((F.col("at") - high).alias("first"), (F.col("at") - low).alias("last")).alias("span"))
+    second, open_groups = _refined(around.withColumn("parent", F.lit(0)).mapInArrow(_finer_nodes(scheme, 1), schema), "string-groups", tables)
+    tables.append(around)
+    unsettled = around.join(open_groups.select("id", "at", F.col("node").alias("parent")), ["id", "at"])
+    third, _ = _refined(unsettled.select("id", "at", "before", "bytes", "parent").mapInArrow(_finer_nodes(scheme, 2), schema), "strings", tables)
 
-    group = F.col("node") * scheme.width
-    found = (starts(first, F.lit(0), F.lit(scheme.reach))
-             .union(starts(second, group, F.least(group + scheme.width - 1, F.lit(scheme.reach))))
-             .union(starts(third, F.col("node"), F.col("node"))))
-    return found.groupBy("id").agg(F.collect_set("span").alias("spans")).withColumnRenamed("id", id_col)
+    found = first.union(second).union(third).select("id", F.struct("first", "last").alias("span"))
+    spans = stored(found.groupBy("id").agg(F.collect_set("span").alias("spans")).withColumnRenamed("id", id_col), "repeated-spans")
+    dropped(*tables)
+    return spans
 
 
 def cut(text: bytes, spans: list[dict] | None, length: int) -> tuple[bytes, int, int]:
     """The bytes left, the number removed, and the number of runs they were removed in."""
     kept, at, runs = [], 0, 0
-    for first, last in sorted((max(s["first"], 0), s["last"]) for s in spans or ()):
+    for first, last in sorted((s["first"], s["last"]) for s in spans or ()):
         if first > at or not runs:
             kept.append(text[at:first])
             runs += 1
-        at = max(at, min(last + length, len(text)))
+        at = max(at, last + length)
     left = b"".join(kept) + text[at:]
     return left, len(text) - len(left), runs
 
