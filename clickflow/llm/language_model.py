@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 from clickflow.llm.elias_fano import EliasFano
 from clickflow.llm.words import as_bytes, pair, slices, word_ids
 
-BLOCK_BYTES, RANGE_BYTES = 16_000_000, 32_000_000
+BLOCK_BYTES, RANGE_BYTES = 6_000_000, 12_000_000
 STRENGTH = 500.0
 #: Identifiers of the begin and end of a text, below those of all words.
 BEGIN, END = np.uint64(1), np.uint64(2)
@@ -194,9 +194,10 @@ def _score(ranges: int, total: int, different: int, strength: float):
         left, right, both = left[order], right[order], both[order]
         smoothed = (both + strength * 10 ** logs[right]) / (context_counts[left] + strength)
         trie = Trie(np.append(logs, -20), np.log10(strength / (context_counts + strength)), left, right, np.log10(smoothed))
+        found = np.concatenate([trie.logs(context[i:i + 200_000], word[i:i + 200_000]) for i in range(0, len(word), 200_000)])
         per_text = lambda x: np.add.reduceat(x, starts[:-1])
         return pa.table({"id": texts["id"], "n_tokens": np.diff(starts), "n_known": per_text((counts[word] > 0).astype(np.int64)),
-                         "base_score": per_text(logs[word]), "score": per_text(trie.logs(context, word))})
+                         "base_score": per_text(logs[word]), "score": per_text(found)})
     return run
 
 
