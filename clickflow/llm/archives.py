@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.llm.storage import stored
-from clickflow.session import scratch_path
+from clickflow.session import scratch_path, shuffle_partitions
 
 #: Fields of a header line by archive version, for archives that don't list them.
 FIELDS = {"1": "URL IP-address Archive-date Content-type Archive-length",
@@ -213,7 +213,7 @@ def read_archives(files: DataFrame) -> DataFrame:
 
     A revisit has no payload of its own, so its size is null.
     """
-    spread = files.select("file").repartition(F.col("file"))
+    spread = files.select("file").repartition(shuffle_partitions(files.sparkSession), "file")
     return spread.mapInArrow(_read_files, "record_id string, record_type string, uri string, date string, http_header string, "
                                           "payload_bytes long, payload_digest string, refers_to string")
 

@@ -11,11 +11,10 @@ on their full shingles:
 
 1. Texts with equal sets collapse into one class.
 2. In every band bucket each class is compared with the smallest class of the bucket.
-3. Classes that such links haven't joined yet, but that share a bucket, are compared
-   directly.  Pairs already joined by other links need no comparison, so a large group
-   of near copies costs a comparison per copy, not per pair.  Shingles that no other class
-   of these buckets has bound the similarity to any of them; pairs that can't be similar
-   enough by this bound are never formed.
+3. Buckets whose classes aren't all joined by then are settled exactly.  Two sets that are
+   similar enough must share one of their few rarest shingles, so only classes that do, and
+   aren't joined yet, are compared.  A large group of near copies thus costs a comparison
+   per copy, not per pair.
 
 With 128 coordinates in 32 bands of 4, a pair at similarity 0.8 shares no band with a
 probability below 1e-7.
@@ -31,7 +30,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickflow.llm.graph import components
@@ -160,21 +159,18 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     main = (named.groupBy("band", "component").count()
             .groupBy("band").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("parts"))
             .where("parts > 1").select("band", "main"))
-    unsettled = stored(named.join(main, "band"), "unsettled")
-    involved = unsettled.select(F.col("class").alias("id")).distinct()
-    alone = (sets.join(involved, "id", "left_semi").select("id", F.explode("items").alias("item"))
-             .groupBy("item").agg(F.count("*").alias("n"), F.min("id").alias("class")).where("n = 1")
-             .groupBy("class").agg(F.count("*").alias("alone")))
-    # A class can share at most ``common`` shingles, and the union is no smaller than its own set.
-    able = (unsettled.join(alone, "class", "left").withColumn("common", F.col("n_shingles") - F.coalesce("alone", F.lit(0)))
-            .where(100 * F.col("common") >= percent * F.col("n_shingles")))
-    apart = able.where("component <> main")
-    others = able.select("band", F.col("class").alias("other"), F.col("n_shingles").alias("other_size"),
-                         F.col("component").alias("other_component"), F.col("common").alias("other_common"))
-    most = F.least("common", "other_common")
-    possible = 100 * most >= percent * (F.col("n_shingles") + F.col("other_size") - most)
-    rest = (apart.join(others, "band").where(F.col("component") != F.col("other_component")).where(possible)
-            .select(F.least("class", "other").alias("a"), F.greatest("class", "other").alias("b")).distinct()
+    involved = named.join(main, "band").select(F.col("class").alias("id"), "component").distinct()
+    shingles = sets.join(involved, "id").select("id", "component", F.size("items").alias("n"), F.explode("items").alias("item"))
+    rarity = shingles.groupBy("item").agg(F.count("*").alias("sets"))
+    by_rarity = Window.partitionBy("id").orderBy("sets", "item")
+    rare = stored(shingles.join(rarity, "item").withColumn("place", F.row_number().over(by_rarity))
+                  .where((F.col("sets") > 1) & (F.col("place") <= F.col("n") - F.ceil(percent * F.col("n") / 100) + 1)).drop("sets"), "rare-shingles")
+    others = rare.select("item", *(F.col(c).alias(f"other_{c}") for c in ("id", "component", "n", "place")))
+    # Sets of n and m shingles that are similar enough have at least this many in common.
+    common = F.ceil(percent * (F.col("n") + F.col("other_n")) / (100 + percent))
+    rest = (rare.join(others, "item").where(F.col("id") < F.col("other_id")).where(F.col("component") != F.col("other_component"))
+            .where((F.col("place") <= F.col("n") - common + 1) & (F.col("other_place") <= F.col("other_n") - common + 1))
+            .select(F.col("id").alias("a"), F.col("other_id").alias("b")).distinct()
             .join(stars, ["a", "b"], "left_anti"))
     more = stored(_confirmed(rest, sets, percent), "links")
     if not more.isEmpty():
