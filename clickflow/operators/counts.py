@@ -21,9 +21,8 @@ Plans (``strategy``):
 * ``"window"``: one hash exchange by ``ip`` and six count windows.  One
   exchange only, but every row of an IP lands in a single task, so use it
   only when no IP is hot.
-* ``"auto"`` (default): one pass over the ``ip`` column alone measures the
-  busiest IP; when its rows fit comfortably in one task
-  (``window_max_rows``) the window plan is used, otherwise the cells plan.
+
+The cells plan is the default at every size.
 """
 
 from __future__ import annotations
@@ -55,15 +54,6 @@ COUNT_SPECS: tuple[CountSpec, ...] = (
 
 SPEC_BY_NAME = {s.name: s for s in COUNT_SPECS}
 
-WINDOW_MAX_ROWS = 2_000_000
-
-
-def busiest_key_rows(df: DataFrame, keys: list[str] | tuple[str, ...]) -> int:
-    """Rows of the most frequent key (partial aggregation, one small result)."""
-    top = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
-    return int(top or 0)
-
-
 def _cell_columns(specs, scope) -> list[str]:
     cols = list(scope)
     for s in specs:
@@ -153,9 +143,9 @@ def _window_plan(df, specs, scope, over=None):
     return out
 
 
-def count_features(df: DataFrame, scope: tuple[str, ...] | list[str] = (), strategy: str = "auto",
+def count_features(df: DataFrame, scope: tuple[str, ...] | list[str] = (), strategy: str = "cells",
                    specs: tuple[CountSpec, ...] = COUNT_SPECS, time_col: str = "click_time",
-                   weekday: str = SUNDAY_FIRST, window_max_rows: int | None = None,
+                   weekday: str = SUNDAY_FIRST,
                    over: DataFrame | None = None) -> DataFrame:
     """Attach ``day_of_week``, ``hour`` and the count features to every click.
 
@@ -173,13 +163,6 @@ def count_features(df: DataFrame, scope: tuple[str, ...] | list[str] = (), strat
     if over is not None and ("day_of_week" not in over.columns or "hour" not in over.columns):
         over = add_calendar(over, time_col, weekday)
     plans = {"cells": _cells_plan, "join": _join_plan, "window": _window_plan}
-    if strategy == "auto":
-        if over is not None:
-            strategy = "cells"
-        else:
-            limit = WINDOW_MAX_ROWS if window_max_rows is None else window_max_rows
-            hottest = busiest_key_rows(df.select(*scope, "ip"), (*scope, "ip"))
-            strategy = "window" if hottest <= limit else "cells"
     if strategy not in plans:
         raise ValueError(f"unknown strategy {strategy!r}; use one of {sorted(plans)}")
     out = plans[strategy](df, specs, scope, over)

@@ -37,8 +37,7 @@ from pyspark.sql import types as T
 from clickflow.schemas import TIME_ORDER
 from clickflow.session import shuffle_partitions
 
-CHUNK_ROWS = 1_000_000      # copies expanded per task when a bucket is very large
-_SECONDS_SHIFT = 1 << 30     # epoch seconds + 2**30 stays in [0, 2**32) for 1936..2106
+CHUNK_ROWS = 1_000_000      # copies of one row expanded per task
 _REFINE_BITS = 20
 
 
@@ -58,28 +57,51 @@ def _sort_exprs(cols) -> list[Column]:
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
 
-def order_value(df: DataFrame, cols: list[str]) -> Column:
+def _micros(column: Column, kind: T.DataType) -> Column:
+    """Microseconds of a timestamp; without a time zone, those of its own calendar."""
+    if isinstance(kind, T.TimestampType):
+        return F.unix_micros(column)
+    within = F.hour(column) * 3600 + F.minute(column) * 60
+    seconds = F.unix_date(column.cast("date")).cast("bigint") * 86400 + within
+    return seconds * 1_000_000 + (F.date_part(F.lit("SECOND"), column) * 1_000_000).cast("bigint")
+
+
+def time_span(df: DataFrame, cols: list[str]) -> tuple[int, int] | None:
+    """Least and greatest microsecond of a leading timestamp column; None for other keys or without values."""
+    kind = df.schema[cols[0]].dataType
+    if not isinstance(kind, (T.TimestampType, T.TimestampNTZType)):
+        return None
+    value = _micros(F.col(cols[0]), kind)
+    low, high = df.agg(F.min(value), F.max(value)).first()
+    return None if low is None else (low, high)
+
+
+def order_value(df: DataFrame, cols: list[str], span: tuple[int, int] | None = None) -> Column:
     """A double that never decreases along the sort key (exact below 2**53).
 
-    A leading timestamp maps to its epoch second, refined by a coarse value
-    of an integer second column, so that one busy second still spreads over
-    many buckets; nulls come first.  A leading number maps to itself.
+    A leading timestamp maps to its microseconds since the start of ``span``.  The
+    bits that these leave free hold a coarse value of an integer second column, so
+    equal times still spread over buckets; nulls come first.  A leading number maps
+    to itself and a leading text to its first six bytes.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
     first = F.col(cols[0])
     kind = types[cols[0]]
-    if isinstance(kind, T.TimestampType):
+    if isinstance(kind, (T.TimestampType, T.TimestampNTZType)):
+        low, high = span or (0, 0)
+        bits = max(0, min(_REFINE_BITS, 52 - (high - low + 1).bit_length()))
         refine = F.lit(0).cast("bigint")
         if len(cols) > 1 and isinstance(types[cols[1]], _INTEGRAL):
             second = F.col(cols[1]).cast("bigint")
             refine = F.when(second.isNull(), F.lit(0)).otherwise(
-                F.shiftright(F.least(F.greatest(second + F.lit(1 << 31), F.lit(0)), F.lit((1 << 32) - 1)), 13) + 1)
-        seconds = F.least(F.greatest(F.unix_seconds(first) + F.lit(_SECONDS_SHIFT), F.lit(0)), F.lit((1 << 32) - 1))
+                F.shiftright(F.least(F.greatest(second + F.lit(1 << 31), F.lit(0)), F.lit((1 << 32) - 1)), 33 - _REFINE_BITS))
         value = F.when(first.isNull(), refine - F.lit(1 << _REFINE_BITS)).otherwise(
-            seconds * F.lit(1 << _REFINE_BITS) + refine)
+            (_micros(first, kind) - F.lit(low)) * F.lit(1 << bits) + F.shiftright(refine, _REFINE_BITS - bits))
         return value.cast("double")
     if isinstance(kind, _INTEGRAL + (T.FloatType, T.DoubleType, T.DecimalType)):
         return F.when(first.isNull(), F.lit(-1.7976931348623157e308)).otherwise(first.cast("double"))
+    if isinstance(kind, T.StringType):
+        return F.coalesce(F.conv(F.substring(F.rpad(F.hex(first), 12, "0"), 1, 12), 16, 10).cast("double"), F.lit(-1.0))
     return F.lit(0.0)
 
 
@@ -103,34 +125,32 @@ def time_rank(df: DataFrame, order: list[str] | None = None, time_col: str = "cl
     cols = order_columns(df, order, time_col)
     key = cols + [c for c in df.columns if c not in cols]
     buckets = num_buckets or 4 * shuffle_partitions(spark)
-    value = order_value(df, cols)
+    span = time_span(df, cols)
+    value = order_value(df, cols, span)
 
     probs = [i / buckets for i in range(1, buckets)]
     cuts = df.select(value.alias("_v")).approxQuantile("_v", probs, 1.0 / (4 * buckets)) if probs else []
     splits = [float("-inf")] + sorted(set(cuts)) + [float("inf")]
 
     sizes = _bucket(df.select(*cols[:2]), value, splits).groupBy("_b").agg(F.count(F.lit(1)).alias("_n")).collect()
-    offsets, total, largest = [], 0, 0
+    offsets, total = [], 0
     for row in sorted(sizes, key=lambda r: r["_b"]):
         offsets.append((row["_b"], total))
         total += row["_n"]
-        largest = max(largest, row["_n"])
     offset_table = spark.createDataFrame(offsets, "_b int, _off bigint")
 
     distinct = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_m"))
-    bucketed = _bucket(distinct, order_value(distinct, cols), splits)
+    bucketed = _bucket(distinct, order_value(distinct, cols, span), splits)
     before = Window.partitionBy("_b").orderBy(*_sort_exprs(key)).rowsBetween(Window.unboundedPreceding, -1)
     starts = (bucketed.withColumn("_before", F.coalesce(F.sum("_m").over(before), F.lit(0)))
                       .join(F.broadcast(offset_table), "_b")
                       .withColumn("_start", F.col("_off") + F.col("_before") + F.lit(1)))
-    if largest > CHUNK_ROWS:
-        chunk = F.lit(CHUNK_ROWS)
-        chunks = (starts.withColumn("_c", F.explode(F.sequence(F.lit(0), F.floor((F.col("_m") - 1) / chunk))))
-                        .repartition("_b", "_c"))
-        rows = chunks.withColumn("_i", F.explode(F.sequence(
-            F.col("_c") * chunk, F.least(F.col("_m"), (F.col("_c") + 1) * chunk) - 1)))
-    else:
-        rows = starts.withColumn("_i", F.explode(F.sequence(F.lit(0), F.col("_m") - 1)))
+    # Copies are expanded in chunks, so that many copies of one row don't stay in one task.
+    chunk = F.lit(CHUNK_ROWS)
+    chunks = (starts.withColumn("_c", F.explode(F.sequence(F.lit(0), F.floor((F.col("_m") - 1) / chunk))))
+                    .repartition("_b", "_c"))
+    rows = chunks.withColumn("_i", F.explode(F.sequence(
+        F.col("_c") * chunk, F.least(F.col("_m"), (F.col("_c") + 1) * chunk) - 1)))
     ranked = rows.withColumn(rank_col, (F.col("_start") + F.col("_i")).cast("bigint"))
     return ranked.select(rank_col, *df.columns)
 

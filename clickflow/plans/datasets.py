@@ -14,8 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.operators import counts as count_plans
-from clickflow.operators.counts import busiest_key_rows, count_features
+from clickflow.operators.counts import count_features
 from clickflow.operators.ranking import apply_cutoff, prefix_cutoff, time_prefix, time_split
 from clickflow.schemas import DATASET_COLUMNS, STAGED_COLUMNS, TIME_ORDER
 from clickflow.sources.parquet import DEFAULT_PARTITIONS, read_dataset, write_dataset
@@ -38,20 +37,17 @@ def stage_clicks(clicks: DataFrame, path: str, num_partitions: int | None = DEFA
 
 
 def featurized_split(clicks: DataFrame, train: int = TRAIN_ROWS, gap: int = GAP_ROWS, test: int = TEST_ROWS,
-                     strategy: str = "auto") -> DataFrame:
+                     strategy: str = "cells") -> DataFrame:
     """Ranked train and test rows with features counted over all of ``clicks``.
 
     Only the front of the log is ranked: a cut time found on the time column
     alone filters the rows at the scan.  Counts still cover the whole log.
-    With the window plan (no IP too busy for one task) the windows run over
-    the whole log and the cut follows; otherwise the kept rows are ranked
-    first and get their whole-log counts from the aggregated cells.  Ranks
+    The kept rows are ranked first and get their whole-log counts from the
+    aggregated cells; with the window plan the windows run over the whole log
+    and the cut follows.  Ranks
     follow the time order of the clicks' own columns.
     """
     order = staged_order(clicks)
-    if strategy == "auto":
-        busiest = busiest_key_rows(clicks.select("ip"), ("ip",))
-        strategy = "window" if busiest <= count_plans.WINDOW_MAX_ROWS else "cells"
     if strategy == "window":
         cut = prefix_cutoff(clicks, train + gap + test)
         featurized = count_features(clicks, strategy="window")
@@ -66,7 +62,7 @@ def dataset_columns(df: DataFrame, extra: list[str] = ()) -> DataFrame:
 
 def build_initial_datasets(clicks: DataFrame, out_dir: str, train: int = TRAIN_ROWS, gap: int = GAP_ROWS,
                            test: int = TEST_ROWS, num_partitions: int | None = DEFAULT_PARTITIONS,
-                           strategy: str = "auto") -> DataFrame:
+                           strategy: str = "cells") -> DataFrame:
     """Stage, featurize over the whole log, split; overwrite ``train`` and ``test``.
 
     Layout below ``out_dir``: ``staged/``, ``train/``, ``test/``.  The split
@@ -96,7 +92,7 @@ def read_splits(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def refresh_training_set(clicks: DataFrame, out_dir: str, rows: int = REFRESH_ROWS,
                          train: int = TRAIN_ROWS, gap: int = GAP_ROWS,
-                         num_partitions: int | None = DEFAULT_PARTITIONS, strategy: str = "auto") -> DataFrame:
+                         num_partitions: int | None = DEFAULT_PARTITIONS, strategy: str = "cells") -> DataFrame:
     """Stage, take the earliest ``rows`` clicks, featurize within them, overwrite ``train``.
 
     Refuses (before writing anything) a prefix longer than ``train + gap``,
@@ -113,7 +109,7 @@ def refresh_training_set(clicks: DataFrame, out_dir: str, rows: int = REFRESH_RO
 
 
 def build_split_scoped_datasets(clicks: DataFrame, train: int = TRAIN_ROWS, gap: int = GAP_ROWS,
-                                test: int = TEST_ROWS, strategy: str = "auto") -> DataFrame:
+                                test: int = TEST_ROWS, strategy: str = "cells") -> DataFrame:
     """Train and test rows whose counts are taken within their own split only.
 
     Nothing from the gap or from later clicks reaches a training count.

@@ -71,8 +71,14 @@ def delivered_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return back.select(F.col(BATCH).cast("bigint").alias(BATCH), *RECORD_SCHEMA.names)
 
 
+# Declared, because a stream without valid or without malformed records writes no file to infer them from.
+PREDICTION_SCHEMA = ("batch_seq bigint, record_offset bigint, click_id bigint, probability double, prediction int, "
+                     "key string, value string")
+QUARANTINE_SCHEMA = "batch_seq bigint, record_offset bigint, record_time timestamp, reason string, value binary"
+
+
 def _predictions(spark, root):
-    return spark.read.parquet(f"{root}/out/predictions").withColumn(BATCH, F.col(BATCH).cast("bigint"))
+    return spark.read.schema(PREDICTION_SCHEMA).parquet(f"{root}/out/predictions")
 
 
 def streamed_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +99,7 @@ def packed_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantined_records(spark: SparkSession, data_dir: str) -> DataFrame:
     root = _score_stream(spark, data_dir)
-    back = spark.read.parquet(f"{root}/out/quarantine")
+    back = spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{root}/out/quarantine")
     return back.select("record_offset", "record_time", "reason", "value")
 
 

@@ -14,6 +14,8 @@ its checkpoint.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -60,9 +62,19 @@ def batch_numbers(records: DataFrame, records_per_batch: int = RECORDS_PER_BATCH
 
 
 def write_topic(records: DataFrame, path: str, mode: str = "append") -> None:
-    """Add segmented records (see ``batch_numbers``) to a file topic, one file per segment."""
+    """Add segmented records (see ``batch_numbers``) to a file topic, one file per segment.
+
+    Segments are published one after the other, as a producer does, because the
+    stream reads files in the order they appeared.
+    """
+    spark, staged = records.sparkSession, f"{path.rstrip('/')}-staged-{uuid.uuid4().hex}"
     (records.select(*RECORD_SCHEMA.names, SEGMENT).repartition(F.col(SEGMENT))
-            .write.mode(mode).partitionBy(SEGMENT).parquet(path))
+            .write.partitionBy(SEGMENT).parquet(staged))
+    written = spark.read.schema(SEGMENT_SCHEMA).parquet(staged)
+    for row in written.select(SEGMENT).distinct().orderBy(SEGMENT).collect():
+        (written.where(F.col(SEGMENT) == row[0]).coalesce(1)
+                .write.mode(mode).partitionBy(SEGMENT).parquet(path))
+        mode = "append"
 
 
 def read_topic_stream(spark: SparkSession, path: str) -> DataFrame:

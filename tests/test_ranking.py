@@ -1,5 +1,6 @@
 import datetime as dt
 
+import pytest
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
@@ -97,3 +98,12 @@ def test_large_groups_of_copies_are_split(spark, monkeypatch):
     by_rank = sorted(rows, key=lambda r: r["rank"])
     keys = [(r["t"], r["k"]) for r in by_rank]
     assert keys == sorted(keys)
+
+
+@pytest.mark.parametrize("kind", ["timestamp", "timestamp_ntz"])
+def test_ranks_follow_milliseconds(spark, kind):
+    """Clicks a millisecond apart, from scattered addresses."""
+    rows = spark.range(4000).select(F.timestamp_millis(F.col("id") + 1_772_000_000_000).cast(kind).alias("click_time"),
+                                    (F.xxhash64("id") % 100_000).cast("int").alias("ip"), F.col("id"))
+    ranked = time_rank(rows.repartition(5), order=["click_time", "ip"], num_buckets=32)
+    assert ranked.where("rank <> id + 1").count() == 0

@@ -77,17 +77,13 @@ CELL_PAIRS = [
 
 
 @pytest.mark.parametrize("query,sql_name", CELL_PAIRS, ids=[p[1] for p in CELL_PAIRS])
-def test_skew_safe_plan_matches_reference_sql(spark, data_root, monkeypatch, query, sql_name):
-    # Treat every IP as too busy for one task, so the cell-aggregate plan runs.
-    from clickflow.operators import counts
-    monkeypatch.setattr(counts, "WINDOW_MAX_ROWS", 0)
+def test_counts_match_reference_sql_on_odd_rows(spark, data_root, query, sql_name):
     data_dir = os.path.join(data_root, "odd")
     assert_same(query(spark, data_dir), duck(data_dir), reference_sql(sql_name))
 
 
-def test_threshold_switches_the_plan(spark, small_dir, monkeypatch):
+def test_default_plan_has_no_window_per_ip(spark, small_dir):
     from clickflow.operators import counts
     log = spark.read.parquet(f"{small_dir}/click_log.parquet")
-    monkeypatch.setattr(counts, "WINDOW_MAX_ROWS", 0)
     plan = counts.count_features(log)._jdf.queryExecution().executedPlan().toString()
     assert "Window" not in plan
