@@ -3,10 +3,9 @@
 Exact AUC, for each group: with ``p`` and ``n`` the positive and negative
 weight at one distinct score and ``below`` the negative weight at lower
 scores, ``AUC = sum(p * (2 * below + n)) / (2 * P * N)`` (tied scores get half
-credit).  Rows are first aggregated to distinct scores, so the running sum
-runs over one row per distinct score of a group; a group's size is bounded
-by its evaluation set (a fixed-size test split).  For unbounded sets use
-``binned_roc_auc``, which works on at most ``bins`` rows per group.
+credit).  Rows are first aggregated to distinct scores.  Running sums are taken
+within narrow ranges of scores, which spread over tasks, and then over one row
+per range, so a large evaluation set never meets in one task.
 
 Bootstrap weights are a deterministic function of (seed, replicate, row id):
 the first 32 bits of an MD5 digest, turned into a Poisson(1) count.  No
@@ -35,12 +34,25 @@ def _levels(rows: DataFrame, score: str, label: str, weight: Column, by) -> Data
                                         F.sum(neg).cast("double").alias("_n"))
 
 
+def score_range(score: Column) -> Column:
+    """A whole number that never decreases as the score grows; 512 ranges for each doubling of its size."""
+    size = F.floor(F.lit(512) * F.least(F.log2(F.abs(score)), F.lit(1100.0))) + F.lit(1_000_000)
+    return F.when(score == 0, F.lit(0)).when(score > 0, size).otherwise(-size).cast("bigint")
+
+
 def _auc_from_levels(levels: DataFrame, score: str, by, output: str) -> DataFrame:
-    lower = Window.partitionBy(*by).orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    with_below = levels.withColumn("_below", F.coalesce(F.sum("_n").over(lower), F.lit(0.0)))
-    agg = with_below.groupBy(*by).agg(
-        F.sum(F.col("_p") * (F.lit(2.0) * F.col("_below") + F.col("_n"))).alias("_num"),
-        F.sum("_p").alias("_P"), F.sum("_n").alias("_N"))
+    # Running sums stay within a range of scores; what lies in lower ranges is added per range.
+    ranged = levels.withColumn("_range", score_range(F.col(score)))
+    lower = Window.partitionBy(*by, "_range").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
+    ranges = (ranged.withColumn("_below", F.coalesce(F.sum("_n").over(lower), F.lit(0.0)))
+                    .groupBy(*by, "_range")
+                    .agg(F.sum(F.col("_p") * (F.lit(2.0) * F.col("_below") + F.col("_n"))).alias("_num"),
+                         F.sum("_p").alias("_P"), F.sum("_n").alias("_N")))
+    lower_ranges = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    agg = (ranges.withColumn("_under", F.coalesce(F.sum("_N").over(lower_ranges), F.lit(0.0)))
+                 .groupBy(*by)
+                 .agg(F.sum(F.col("_num") + F.lit(2.0) * F.col("_P") * F.col("_under")).alias("_num"),
+                      F.sum("_P").alias("_P"), F.sum("_N").alias("_N")))
     auc = F.when((F.col("_P") > 0) & (F.col("_N") > 0),
                  F.col("_num") / (F.lit(2.0) * F.col("_P") * F.col("_N")))
     return agg.select(*by, auc.alias(output))
@@ -167,3 +179,29 @@ def exact_bootstrap_weights(df: DataFrame, row_id: str = "rank", replicates: int
     counted = picks.groupBy(row_id, replicate).agg(F.count(F.lit(1)).cast("int").alias("weight"))
     return counted.join(df.select(row_id), row_id, "left_semi").select(
         F.col(row_id).cast("bigint").alias(row_id), replicate, "weight")
+
+
+def scorecard(scored: DataFrame, score: str = "score", label: str = "is_attributed",
+              by: tuple[str, ...] = ("run_id",), top_share: int = 10) -> DataFrame:
+    """Per group of ``by``: size, installs, AUC, calibration and installs among the highest scores.
+
+    ``score`` is a margin (log-odds).  The top are the rows that score at least as high as
+    the row at place ``ceil(rows / top_share)``, so ties at the edge all belong.
+    """
+    by, s, y = tuple(by), F.col(score), F.col(label)
+    whole = scored.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("test_rows"), F.count_if(y == 1).alias("installs"),
+        F.avg(1 / (1 + F.exp(-s))).alias("mean_probability"),
+        F.avg(F.greatest(s, F.lit(0.0)) + F.log1p(F.exp(-F.abs(s))) - s * y).alias("log_loss"))
+    levels = (scored.groupBy(*by, score).agg(F.count(F.lit(1)).alias("_rows"), F.count_if(y == 1).alias("_installs"))
+                    .withColumn("_range", score_range(s)))
+    higher = Window.partitionBy(*by).orderBy(F.desc("_range")).rowsBetween(Window.unboundedPreceding, -1)
+    ranges = (levels.groupBy(*by, "_range").agg(F.sum("_rows").alias("_in_range"))
+                    .withColumn("_over", F.coalesce(F.sum("_in_range").over(higher), F.lit(0))))
+    above = Window.partitionBy(*by, "_range").orderBy(F.desc(score)).rowsBetween(Window.unboundedPreceding, -1)
+    top = (levels.withColumn("_above", F.coalesce(F.sum("_rows").over(above), F.lit(0)))
+                 .join(ranges, [*by, "_range"]).join(whole.select(*by, "test_rows"), list(by))
+                 .where(F.col("_over") + F.col("_above") < F.ceil(F.col("test_rows") / top_share))
+                 .groupBy(*by).agg(F.sum("_rows").alias("top_rows"), F.sum("_installs").alias("top_installs")))
+    return whole.join(roc_auc(scored, score, label, by=by), list(by)).join(top, list(by)).select(
+        *by, "test_rows", "installs", "auc", "mean_probability", "log_loss", "top_rows", "top_installs")

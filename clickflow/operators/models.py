@@ -88,8 +88,12 @@ def latest_published_run(runs: DataFrame, coefficients: DataFrame) -> DataFrame:
                     .select("run_id", "experiment", "started_at"))
 
 
-def coefficient_sets(coefficients: DataFrame, run_ids: DataFrame | None = None) -> dict[str, LinearClickModel]:
-    """Published coefficient sets as models, one per run (copies of a row count once)."""
+def coefficient_sets(coefficients: DataFrame, run_ids: DataFrame | None = None,
+                     missing_is_zero: bool = False) -> dict[str, LinearClickModel]:
+    """Published coefficient sets as models, one per run (copies of a row count once).
+
+    A set that lacks a feature is an error, unless ``missing_is_zero``.
+    """
     rows = coefficients.select("run_id", "feature", "coefficient").distinct()
     if run_ids is not None:
         rows = rows.join(run_ids.select("run_id"), "run_id", "left_semi")
@@ -100,7 +104,9 @@ def coefficient_sets(coefficients: DataFrame, run_ids: DataFrame | None = None)
     for run_id, coefs in by_run.items():
         intercept = coefs.pop(INTERCEPT, 0.0)
         missing = [f for f in FEATURES if f not in coefs]
-        if missing:
+        if missing_is_zero:
+            coefs.update(dict.fromkeys(missing, 0.0))
+        elif missing:
             raise ValueError(f"run {run_id} lacks coefficients for {missing}")
         models[run_id] = LinearClickModel(intercept=intercept, coefficients=coefs, run_id=run_id)
     return models

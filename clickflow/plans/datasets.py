@@ -25,6 +25,12 @@ TEST_ROWS = 80_000
 REFRESH_ROWS = 700_000
 
 
+def scaled_sizes(rows: int) -> tuple[int, int, int]:
+    """Train, gap and test sizes at 50%, 20% and 8% of a log, so that a log of any size has test rows."""
+    train, test_start, test_end = (rows * percent // 100 for percent in (50, 70, 78))
+    return train, test_start - train, test_end - test_start
+
+
 def staged_order(df: DataFrame) -> list[str]:
     return [c for c in TIME_ORDER if c in df.columns]
 

@@ -5,6 +5,7 @@
 * ``feature_drift``: population stability of every model feature between
   the training set and the holdout file, so serving inputs that moved away
   from training are flagged before scores are trusted.
+* ``ip_fraud_screen``: addresses that click much but hardly install.
 * ``conversion_by_app_hour``: install rate of the click log per app and UTC
   hour, the base rate the counts and models are judged against.
 """
@@ -102,3 +103,22 @@ def conversion_by_app_hour(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(F.when(F.col("is_attributed") == 1, 1).otherwise(0)).cast("bigint").alias("installs"),
         F.try_divide(F.sum(F.when(F.col("is_attributed") == 1, 1.0).otherwise(0.0)),
                      F.count(F.col("is_attributed")).cast("double")).alias("install_rate"))
+
+
+def installs_against_expectation(clicks: DataFrame) -> DataFrame:
+    """Per IP: clicks, installs, and the installs its mix of apps brings over all clicks.
+
+    Clicks without an ip, an app or a label count nowhere.  Everything follows from one
+    row per (ip, app), so neither a busy address nor a popular app meets in one task.
+    """
+    cells = (clicks.where("ip is not null and app is not null and is_attributed is not null")
+                   .groupBy("ip", "app").agg(F.count(F.lit(1)).alias("clicks"), F.count_if(F.col("is_attributed") == 1).alias("installs")))
+    rates = cells.groupBy("app").agg((F.sum("installs") / F.sum("clicks")).alias("rate"))
+    per_ip = cells.join(rates, "app").groupBy("ip").agg(
+        F.sum("clicks").alias("clicks"), F.sum("installs").alias("installs"),
+        F.sum(F.col("clicks") * F.col("rate")).alias("expected_installs"))
+    return per_ip.withColumn("install_ratio", F.try_divide("installs", "expected_installs"))
+
+
+def ip_fraud_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+    return installs_against_expectation(read_table(spark, data_dir, "click_log"))

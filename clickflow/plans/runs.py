@@ -42,6 +42,10 @@ def replayed_decisions_promoted_only(spark: SparkSession, data_dir: str) -> Data
     return history.promotion_replay_promoted_only(*_history(spark, data_dir))
 
 
+def models_in_production(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.production_models(*_history(spark, data_dir))
+
+
 def predecessor_ttests(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.two_sample_ttest(*_history(spark, data_dir))
 

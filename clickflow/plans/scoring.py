@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from clickflow.operators.counts import count_features
 from clickflow.operators.evaluation import (auc_summary, binned_roc_auc, bootstrap_auc, bootstrap_weights,
-                                            roc_auc)
+                                            roc_auc, scorecard)
 from clickflow.operators.models import (LinearClickModel, coefficient_sets, drop_null_rows, fit_logistic,
                                         fit_random_forest, latest_published_model, predicted_label)
+from clickflow.operators.ranking import time_split
 from clickflow.plans import datasets
 from clickflow.schemas import CLICK_LOG_COLUMNS, FEATURES, INTERCEPT, LABEL
 from clickflow.session import scratch_path
@@ -71,23 +72,51 @@ def test_bootstrap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return auc_summary(bootstrap_auc(scored_test(spark, data_dir)))
 
 
-def published_models_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test ROC-AUC and bootstrap mean of every published linear model.
+def _saved(rows: DataFrame, name: str) -> DataFrame:
+    """The rows written to the shared work folder and read back, so that later passes don't compute them again."""
+    path = scratch_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def evaluate_models(rows: DataFrame, models: dict[str, LinearClickModel]) -> DataFrame:
+    """``run_id, auc, auc_mean`` of each model over the same ranked rows.
 
-    The models (one small coefficient set each) are applied as one array of
-    expressions per test row and exploded, so the test rows are read once.
+    All models are applied to a row at once, and a row's bootstrap weights are drawn
+    before the models are split into rows, so each weight is drawn once.
     """
-    models = coefficient_sets(read_table(spark, data_dir, "model_coefficients"))
-    ids = spark.createDataFrame([(r,) for r in sorted(models)], "run_id string")
-    rows = test_rows(spark, data_dir)
-    per_model = F.array(*[F.struct(F.lit(run_id).alias("run_id"), m.probability().alias("probability"))
-                          for run_id, m in sorted(models.items())])
-    scored = rows.select("rank", LABEL, F.inline(per_model))
-    aucs = roc_auc(scored, by=("run_id",))
-    means = auc_summary(bootstrap_auc(scored, by=("run_id",), groups=ids), by=("run_id",))
+    ids = rows.sparkSession.createDataFrame([(r,) for r in sorted(models)], "run_id string")
+    scores = F.array(*[F.struct(F.lit(run_id).alias("run_id"), m.probability().alias("probability"))
+                       for run_id, m in sorted(models.items())])
+    scored = _saved(rows.select("rank", LABEL, scores.alias("scores")), "scores")
+    aucs = roc_auc(scored.select(LABEL, F.inline("scores")), by=("run_id",))
+    drawn = bootstrap_weights(scored, keep=[LABEL, "scores", "rank"]).select(LABEL, "replicate", "weight", F.inline("scores"))
+    means = auc_summary(roc_auc(drawn, weight="weight", by=("run_id", "replicate")), by=("run_id",))
     return ids.join(aucs, "run_id", "left").join(means, "run_id", "left").select("run_id", "auc", "auc_mean")
 
 
+def published_models_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test ROC-AUC and bootstrap mean of every published linear model."""
+    return evaluate_models(test_rows(spark, data_dir), coefficient_sets(read_table(spark, data_dir, "model_coefficients")))
+
+
+def scaled_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test range at a share of the log, with features counted over the whole log."""
+    log = read_table(spark, data_dir, "click_log").select(*CLICK_LOG_COLUMNS)
+    test = time_split(log, *datasets.scaled_sizes(log.count())).where(F.col("split") == F.lit("test"))
+    return count_features(test, over=log)
+
+
+def published_model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranking quality, calibration and top-tenth installs of every published model on the scaled test range."""
+    models = coefficient_sets(read_table(spark, data_dir, "model_coefficients"), missing_is_zero=True)
+    margins = F.array(*[F.struct(F.lit(run_id).alias("run_id"), m.margin().alias("score")) for run_id, m in sorted(models.items())])
+    rows = _saved(drop_null_rows(scaled_test_rows(spark, data_dir), FEATURES, LABEL).select(LABEL, margins.alias("scores")), "scores")
+    ids = spark.createDataFrame([(r,) for r in sorted(models)], "run_id string")
+    found = ids.join(scorecard(rows.select(LABEL, F.inline("scores"))), "run_id", "left")
+    return found.na.fill(0, ["test_rows", "installs", "top_rows", "top_installs"])
+
+
 def holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability and label of every holdout click, counts over the whole holdout file."""
     model = published_model(spark, data_dir)
@@ -108,7 +137,7 @@ def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the logistic regression on the initial train split; one row per weight."""
     train = initial_split(spark, data_dir).where(F.col("split") == F.lit("train"))
-    model = fit_logistic(train)
+    model = fit_logistic(_saved(train.select(*FEATURES, LABEL), "train"))
     rows = [(f, float(model.coefficients[f])) for f in model.features] + [(INTERCEPT, float(model.intercept))]
     return spark.createDataFrame(rows, "feature string, coefficient double")
 
@@ -125,13 +154,6 @@ def forest_test_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([("random_forest", auc)], "model_type string, test_auc double")
 
 
-def fraction_split(log: DataFrame, train: float = 0.5, gap: float = 0.2, test: float = 0.08) -> DataFrame:
-    """The initial split with sizes as fractions of the log (500 : 200 : 80 of 1,000)."""
-    n = log.count()
-    sizes = [int(n * f) for f in (train, gap, test)]
-    return datasets.featurized_split(log, *sizes)
-
-
 def model_comparison(spark: SparkSession, data_dir: str, replicates: int = 100, seed: int = 29) -> DataFrame:
     """Logistic regression against random forest on one time split.
 
@@ -143,32 +165,29 @@ def model_comparison(spark: SparkSession, data_dir: str, replicates: int = 100,
     from clickflow.functions.stats import pooled_t_test
 
     log = read_table(spark, data_dir, "click_log").select(*CLICK_LOG_COLUMNS)
-    split = fraction_split(log).persist()
-    try:
-        train = split.where(F.col("split") == F.lit("train"))
-        test = drop_null_rows(split.where(F.col("split") == F.lit("test")), FEATURES, LABEL)
-        models = {"logistic_regression": fit_logistic(train), "random_forest": fit_random_forest(train)}
-        parts = []
-        for name, model in models.items():
-            scored = model.transform(test).select("rank", LABEL, "probability")
-            aucs = bootstrap_auc(scored, replicates=replicates, seed=seed).withColumn("model_type", F.lit(name))
-            full = roc_auc(scored).select(F.lit(name).alias("model_type"), F.col("auc").alias("test_auc"))
-            parts.append((aucs, full))
-        aucs = parts[0][0].unionByName(parts[1][0])
-        summary = (aucs.groupBy("model_type").agg(F.count("auc").alias("n"), F.avg("auc").alias("m"),
-                                                   F.var_samp("auc").alias("v"))).collect()
-        stats = {r["model_type"]: r for r in summary}
-        tests = parts[0][1].unionByName(parts[1][1]).collect()
-        rows = []
-        for r in tests:
-            own = stats[r["model_type"]]
-            other = stats[[k for k in stats if k != r["model_type"]][0]]
-            rows.append((r["model_type"], r["test_auc"], own["m"], own["v"] ** 0.5 if own["v"] is not None else None,
-                         own["n"], other["n"], other["m"], other["v"], own["v"]))
-        out = spark.createDataFrame(rows, "model_type string, test_auc double, auc_mean double, auc_sd double, "
-                                          "n_replicates bigint, n2 bigint, m2 double, v2 double, v1 double")
-        t, p = pooled_t_test(F.col("n_replicates"), F.col("auc_mean"), F.col("v1"), F.col("n2"), F.col("m2"), F.col("v2"))
-        return out.select("model_type", "test_auc", "auc_mean", "auc_sd", "n_replicates",
-                          t.alias("t_stat"), p.alias("p_value"))
-    finally:
-        split.unpersist()
+    split = _saved(datasets.featurized_split(log, *datasets.scaled_sizes(log.count())), "split")
+    train = split.where(F.col("split") == F.lit("train"))
+    test = drop_null_rows(split.where(F.col("split") == F.lit("test")), FEATURES, LABEL)
+    models = {"logistic_regression": fit_logistic(train), "random_forest": fit_random_forest(train)}
+    parts = []
+    for name, model in models.items():
+        scored = model.transform(test).select("rank", LABEL, "probability")
+        aucs = bootstrap_auc(scored, replicates=replicates, seed=seed).withColumn("model_type", F.lit(name))
+        full = roc_auc(scored).select(F.lit(name).alias("model_type"), F.col("auc").alias("test_auc"))
+        parts.append((aucs, full))
+    aucs = parts[0][0].unionByName(parts[1][0])
+    summary = (aucs.groupBy("model_type").agg(F.count("auc").alias("n"), F.avg("auc").alias("m"),
+                                               F.var_samp("auc").alias("v"))).collect()
+    stats = {r["model_type"]: r for r in summary}
+    tests = parts[0][1].unionByName(parts[1][1]).collect()
+    rows = []
+    for r in tests:
+        own = stats[r["model_type"]]
+        other = stats[[k for k in stats if k != r["model_type"]][0]]
+        rows.append((r["model_type"], r["test_auc"], own["m"], own["v"] ** 0.5 if own["v"] is not None else None,
+                     own["n"], other["n"], other["m"], other["v"], own["v"]))
+    out = spark.createDataFrame(rows, "model_type string, test_auc double, auc_mean double, auc_sd double, "
+                                      "n_replicates bigint, n2 bigint, m2 double, v2 double, v1 double")
+    t, p = pooled_t_test(F.col("n_replicates"), F.col("auc_mean"), F.col("v1"), F.col("n2"), F.col("m2"), F.col("v2"))
+    return out.select("model_type", "test_auc", "auc_mean", "auc_sd", "n_replicates",
+                      t.alias("t_stat"), p.alias("p_value"))

@@ -23,6 +23,12 @@ def split_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return time_split(_log(spark, data_dir), datasets.TRAIN_ROWS, datasets.GAP_ROWS, datasets.TEST_ROWS)
 
 
+def scaled_split_of_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and test rows of the log at sizes in proportion to it."""
+    log = _log(spark, data_dir)
+    return time_split(log, *datasets.scaled_sizes(log.count()))
+
+
 def prefix_of_log(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = datasets.REFRESH_ROWS
     if rows > datasets.TRAIN_ROWS + datasets.GAP_ROWS:

@@ -24,6 +24,7 @@ PAIRS = [
     (ingest.holdout_dataset, "holdout_copy"),
     (splits.ranked_log, "ranked_log"),
     (splits.split_log, "split_log"),
+    (splits.scaled_split_of_log, "scaled_split_of_log"),
     (splits.prefix_of_log, "prefix_of_log"),
     (splits.initial_datasets_job, "initial_datasets"),
     (splits.refresh_training_set_job, "refreshed_train"),
@@ -53,6 +54,7 @@ PAIRS = [
     (runs.history_audit, "history_audit"),
     (monitoring.stream_delivery_report, "delivery_report"),
     (monitoring.conversion_by_app_hour, "conversion_by_app_hour"),
+    (monitoring.ip_fraud_screen, "ip_fraud_screen"),
 ]
 
 FOLDERS = ["sf0.001", "odd"]
