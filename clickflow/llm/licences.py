@@ -25,6 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickflow.llm.storage import stored
+
 THRESHOLD = 0.7
 
 #: Short notices by SPDX identifier, as they stand in file headers and licence files.
@@ -92,7 +94,8 @@ def own_licences(files: DataFrame, notices: dict[str, list[str]] = NOTICES) -> D
 def file_licences(files: DataFrame, notices: dict[str, list[str]] = NOTICES) -> DataFrame:
     """Per row of ``files`` (path, text): path, licence, and source: ``own``, ``inherited`` or null."""
     slash = F.length("path") - F.coalesce(F.length(F.substring_index("path", "/", -1)), F.lit(0))
-    own = own_licences(files, notices).withColumn("directory", F.when(slash > 0, F.substring("path", F.lit(1), slash - 1)).when(F.col("path").isNotNull(), ""))
+    directory = F.when(slash > 0, F.substring("path", F.lit(1), slash - 1)).when(F.col("path").isNotNull(), "")
+    own = stored(own_licences(files, notices).withColumn("directory", directory), "licences")  # read three times below
     granted = (own.where(F.col("licence").isNotNull() & F.substring_index("path", "/", -1).rlike(LICENCE_FILE))
                .groupBy("directory").agg(F.min(F.struct(-F.col("score"), "licence"))["licence"].alias("granted"))
                .withColumnRenamed("directory", "ancestor"))
