@@ -136,16 +136,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     signed = stored(texts.mapInArrow(_signatures(words), "id long, n_shingles long, print long, bands array<long>"), "sketches")
 
     # A class holds the documents with equal sets; its smallest id stands for it.
-    classes = signed.where("print is not null").groupBy("print", "n_shingles").agg(F.min("id").alias("class"))
-    keys = (signed.where("print is not null").join(classes, ["print", "n_shingles"]).where("id = class")
-            .dropDuplicates(["id"])
-            .select("class", "n_shingles", F.explode("bands").alias("band")))
-    shared = keys.groupBy("band").agg(F.min("class").alias("first"), F.max("class").alias("last")).where("first < last")
-    members = stored(keys.join(shared.select("band", "first"), "band"), "buckets")
-
-    close = (F.least("n_shingles", "other_size") * 100 >= F.greatest("n_shingles", "other_size") * percent)
-    firsts = members.where("class = first").select("band", F.col("n_shingles").alias("other_size"))
-    stars = (members.where("class > first").join(firsts, "band").where(close)
+    classes = stored(signed.where("print is not null").groupBy("print", "n_shingles")
+                     .agg(F.min("id").alias("class"), F.first("bands").alias("bands")), "classes")
+    keys = classes.select("class", "n_shingles", F.explode("bands").alias("band"))
+    shared = (keys.groupBy("band").agg(F.min(F.struct("class", "n_shingles")).alias("first"), F.max("class").alias("last"))
+              .where("first.class < last")
+              .select("band", F.col("first.class").alias("first"), F.col("first.n_shingles").alias("first_size")))
+    members = stored(keys.join(shared, "band"), "buckets")
+
+    close = F.least("n_shingles", "first_size") * 100 >= F.greatest("n_shingles", "first_size") * percent
+    stars = (members.where("class > first").where(close)
              .select(F.col("first").alias("a"), F.col("class").alias("b")).distinct())
     wanted = members.select(F.col("class").alias("id")).distinct()
     sets = stored(texts.join(wanted, "id", "left_semi").dropDuplicates(["id"])
@@ -155,7 +155,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
 
     # What shares a bucket with the rest of it but isn't joined to it yet is compared with every member.
     named = (members.join(joined.withColumnRenamed("id", "class"), "class", "left")
-             .withColumn("component", F.coalesce("component", "class")).drop("first"))
+             .withColumn("component", F.coalesce("component", "class")).drop("first", "first_size"))
     main = (named.groupBy("band", "component").count()
             .groupBy("band").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("parts"))
             .where("parts > 1").select("band", "main"))
