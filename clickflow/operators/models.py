@@ -207,9 +207,7 @@ def fit_random_forest(train: DataFrame, features: list[str] = FEATURES, label: s
     return ForestClickModel(pipeline=pipeline, features=list(features))
 
 
-def load_model(spark: SparkSession, path: str):
-    """Load a model saved by either model class."""
-    try:
-        return LinearClickModel.load(spark, path)
-    except Exception:
-        return ForestClickModel.load(spark, path)
+def load_model(spark: SparkSession, path: str, model_type: str = "logistic_regression"):
+    """Load a saved model of the given type; fails when there is none at ``path``."""
+    kinds = {kind.model_type: kind for kind in (LinearClickModel, ForestClickModel)}
+    return kinds[model_type].load(spark, path)

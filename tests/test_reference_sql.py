@@ -29,6 +29,7 @@ PAIRS = [
     (splits.initial_datasets_job, "initial_datasets"),
     (splits.refresh_training_set_job, "refreshed_train"),
     (splits.split_scoped_features_job, "split_scoped_features"),
+    (features.click_history_over_log, "click_history"),
     (features.model_inputs_over_log, "model_inputs"),
     (features.complete_training_rows, "complete_training_rows"),
     (features.holdout_features, "holdout_features"),
