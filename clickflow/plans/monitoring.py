@@ -2,8 +2,8 @@
 
 * ``stream_delivery_report``: per micro-batch of the input topic, how many
   records arrived, how many were valid, rejected, redelivered or late.
-* ``feature_drift``: population stability of every model feature between
-  the training set and the holdout file, so serving inputs that moved away
+* ``feature_drift``: population stability of the model features between
+  the end of the click log and the holdout file, so serving inputs that moved away
   from training are flagged before scores are trusted.
 * ``ip_fraud_screen``: addresses that click much but hardly install.
 * ``conversion_by_app_hour``: install rate of the click log per app and UTC
@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 from clickflow.functions.calendar import hour_of_day
 from clickflow.functions.messages import decode_clicks
 from clickflow.operators.counts import count_features
-from clickflow.plans.scoring import initial_split
-from clickflow.schemas import FEATURES
+from clickflow.schemas import FEATURES, STAGED_COLUMNS
 from clickflow.sources.tables import read_table
 from clickflow.sources.topic import RECORD_SCHEMA, RECORDS_PER_BATCH, SEGMENT, batch_numbers
 
@@ -58,14 +57,16 @@ def population_stability(reference: DataFrame, current: DataFrame, features: lis
                          bins: int = DRIFT_BINS, floor: float = DRIFT_FLOOR) -> DataFrame:
     """PSI per feature: sum over bins of (current - reference share) * ln(current / reference share).
 
-    Bin edges are approximate deciles of the reference (one distributed pass,
+    Bin edges lie between approximate deciles of the reference (one distributed pass,
     at most ``bins`` edges per feature); nulls form a bin of their own.
     """
     probs = [i / bins for i in range(1, bins)]
     ref = reference.select(*[F.col(f).cast("double").alias(f) for f in features])
     cur = current.select(*[F.col(f).cast("double").alias(f) for f in features])
     edges = ref.approxQuantile(list(features), probs, 1e-3)
-    splits = [[float("-inf")] + sorted(set(e)) + [float("inf")] for e in edges]
+    # Midway between neighbouring deciles, so that a value of many rows, such as a busy address's count, lies on no edge.
+    values = [sorted(set(e)) for e in edges]
+    splits = [[float("-inf")] + ([(a + b) / 2 for a, b in zip(v, v[1:])] or v) + [float("inf")] for v in values]
     splits = [s if len(s) >= 3 else [float("-inf"), (s[1] if len(s) > 1 else 0.0), float("inf")] for s in splits]
     outs = [f"_bin_{f}" for f in features]
     bucketizer = Bucketizer(splitsArray=splits, inputCols=list(features), outputCols=outs, handleInvalid="keep")
@@ -87,11 +88,24 @@ def population_stability(reference: DataFrame, current: DataFrame, features: lis
                       (F.col("psi") > F.lit(0.25)).alias("drifted"))
 
 
+def latest_clicks(log: DataFrame, like: DataFrame) -> DataFrame:
+    """The end of ``log``, as long a time as ``like`` covers."""
+    span = F.max(F.unix_micros("click_time")) - F.min(F.unix_micros("click_time"))
+    length, end = like.agg(span).first()[0], log.agg(F.max(F.unix_micros("click_time"))).first()[0]
+    if length is None or end is None:
+        return log.where(F.lit(False))
+    return log.where(F.col("click_time") >= F.timestamp_micros(F.lit(end - length)))
+
+
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stability of each feature between the initial training set and the holdout file."""
-    train = initial_split(spark, data_dir).where(F.col("split") == F.lit("train"))
-    serving = count_features(read_table(spark, data_dir, "holdout_clicks"))
-    return population_stability(train, serving)
+    """Stability of each feature between the end of the click log and the holdout file.
+
+    Counts grow with the time they cover, so both sides cover equally long times and are
+    counted within them.  The weekday is left out: the two sides lie on different days.
+    """
+    serving = read_table(spark, data_dir, "holdout_clicks")
+    recent = latest_clicks(read_table(spark, data_dir, "click_log").select(*STAGED_COLUMNS), serving)
+    return population_stability(count_features(recent), count_features(serving), [f for f in FEATURES if f != "day_of_week"])
 
 
 def conversion_by_app_hour(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from clickflow.plans.monitoring import population_stability
+from clickflow.operators.counts import count_features
+from clickflow.plans.monitoring import latest_clicks, population_stability
 
 
 def test_psi_zero_for_same_distribution_and_large_for_shift(spark):
@@ -19,3 +20,18 @@ def test_psi_counts_nulls_as_a_bin(spark):
     with_nulls = base.select(F.when(F.col("a") < 5, F.col("a")).alias("a"))
     row = population_stability(base, with_nulls, features=["a"]).first()
     assert row["psi"] > 0.25
+
+
+def test_equal_traffic_over_a_shorter_time_has_not_drifted(spark):
+    # Made-up clicks: every address clicks as often in each hour, for ten days and then for two more.
+    def hours(first, last):
+        return spark.range(first * 40, last * 40).select(
+            F.timestamp_seconds(F.floor(F.col("id") / 40) * 3600).alias("click_time"),
+            F.least(F.col("id") % 40, F.lit(20)).cast("int").alias("ip"),
+            *(F.lit(1).alias(c) for c in ("app", "device", "os", "channel")))
+
+    log, later = hours(0, 240), hours(240, 288)
+    recent = latest_clicks(log, later)
+    assert recent.count() == later.count()
+    drift = population_stability(count_features(recent), count_features(later), ["ip_count", "ip_hour_device"]).collect()
+    assert len(drift) == 2 and not any(r["drifted"] for r in drift)
