@@ -46,6 +46,23 @@ def test_licences_are_inherited_from_the_nearest_directory(spark):
         "a/y.txt": ("MIT", "inherited"), "a/b/z.txt": ("CC-BY-NC-4.0", "own"), None: (None, None)}
 
 
+@pytest.mark.parametrize(("text", "licence"), [
+    ("This work is licensed under the GNU General Public License, version 3.", "GPL-3.0-only"),
+    ("Released under the MIT License.", "MIT"),
+    ("Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"),
+    ("Licensed under the Apache License, Version 2.0.", "Apache-2.0"),
+    ("// SPDX-License-Identifier: MIT", "MIT"),
+    ("# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n"
+     "# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version.\n#\n# More", "GPL-3.0-or-later"),
+    ("Copyright 2020 A. Author. Released under the MIT licence.", "MIT"),
+    ("Licensed under CC BY 3.0.", None),
+    ("SPDX-License-Identifier: ISC", None),
+    ("Mit.\nWe compared it with a tool under the MIT License and found it slow.", None),
+])
+def test_usual_wordings_of_notices(text, licence):
+    assert licences.Notices(licences.NOTICES).closest(f"Some words first\n{text}\nand some after.")[0] == licence
+
+
 def test_elias_fano_finds_successors():
     draw = np.random.default_rng(1)
     for n, below in [(0, 10), (1, 1), (1000, 5000), (3000, 1 << 48)]:
