@@ -3,7 +3,8 @@
 Patterns find assignments of passwords and keys, cloud access keys and long hexadecimal
 strings.  Base64 and hexadecimal candidates are also decoded, and are reported only if
 their bytes hold what they claim: a private key whose nested lengths agree, or a signed
-token whose header names an algorithm.
+token whose header names an algorithm.  The lines of a key may be indented, and their
+breaks escaped as in JSON; a key file that was encoded as a whole is decoded twice.
 
 Defined results: a null or empty text has no secrets.  Spans count code points and
 exclude their end.  Repeated rows give repeated results; other columns are kept as they are.
@@ -24,7 +25,12 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 SIGNED = re.compile(r"(?<![A-Za-z0-9_-])([A-Za-z0-9_-]{8,})\.([A-Za-z0-9_-]{4,})\.([A-Za-z0-9_-]{16,})(?![A-Za-z0-9_-])")
-ENCODED = re.compile(r"[A-Za-z0-9+/]{40,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+ANY_HEX = re.compile(r"[0-9A-Fa-f]{24,}")
+LINE_BREAK = r"[ \t]*(?:\r?\n|(?:\\+r)?\\+n)[ \t]*"
+ENCODED = re.compile(rf"[A-Za-z0-9+/]{{40,}}(?:{LINE_BREAK}[A-Za-z0-9+/]+)*={{0,2}}")
+_LINE = re.compile(rf"([A-Za-z0-9+/]+)=*(?:{LINE_BREAK})?")
+_SEQUENCE = re.compile(rb"\x30(?:[\x00-\x7f]|\x81.|\x82..|\x83...|\x84....)\x02\x01", re.S)  # of a version and more, as private keys begin
+_KEY_FILE = re.compile(rb"-----BEGIN [A-Z ]*PRIVATE KEY-----.*?-----END [A-Z ]*PRIVATE KEY-----", re.S)
 KINDS = ("assign", "access", "hex", "signed_token", "private_key")
 _ORDER = {kind: i for i, kind in enumerate(KINDS)}
 SPAN_TYPE = "array<struct<kind:string,start:int,end:int>>"
@@ -73,6 +79,47 @@ def is_private_key(data: bytes) -> bool:
     return tags[:2] == [2, 4] or tags[:3] == [2, 0x30, 4] or tags == [2] * 9
 
 
+def _key_size(data: bytes) -> int | None:
+    """How many of the first bytes are a private key or a file with one, or None."""
+    if data.startswith(b"openssh-key-v1\0"):
+        at, strings = 15, 0
+        while strings < 5 and at + 4 <= len(data):  # cipher, key derivation and its options, a count, public and private part
+            at += 4 + int.from_bytes(data[at:at + 4], "big")
+            at, strings = at + 4 * (strings == 2), strings + 1
+        return min(at, len(data))
+    if data.startswith(b"-----BEGIN"):
+        return next((m.end() for m in _KEY_FILE.finditer(data) if encoded_keys(m[0].decode("latin-1"))), None)
+    outer = _element(data, 0)
+    return outer[2] if outer and is_private_key(data[:outer[2]]) else None
+
+
+def encoded_keys(text: str) -> list[tuple[int, int]]:
+    """(start, end) of every private key in base64.  A key begins and ends with a line, but words on the lines around it may look like more of it."""
+    found = []
+    for m in ENCODED.finditer(text):
+        begin = m.start() + (text[m.start() - 1:m.start()] == "\\")  # the n of an escaped line break is no part of the key
+        lines = [(x.start(1), x.end(), x[1]) for x in _LINE.finditer(text, begin, m.end())]
+        done = 0
+        for i, (start, _, line) in enumerate(lines):
+            other = line.startswith(("b3BlbnNzaC1r", "LS0tLS1CRUdJTi"))  # an OpenSSH key or a key file
+            if i < done or not other and not (line[0] == "M" and _SEQUENCE.match(_decoded(line[:12]))):
+                continue
+            joined = "".join(x[2] for x in lines[i:])
+            size = _key_size(_decoded(joined[:len(joined) - (len(joined) % 4 == 1)]))
+            if size is None:
+                continue
+            wanted, length = -(-size * 4 // 3), 0
+            for k in range(i, len(lines)):
+                length += len(lines[k][2])
+                if length >= wanted:
+                    break
+            if length == wanted or other:
+                end = m.end() if k == len(lines) - 1 else lines[k][0] + len(lines[k][2])
+                found.append((start, end))
+                done = k + 1
+    return found
+
+
 def is_token_header(text: str) -> bool:
     """Whether the first part of a dotted token is a JSON object that names its algorithm."""
     try:
@@ -90,8 +137,9 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     found += [("access", *m.span()) for m in ACCESS.finditer(text) if m.end() - m.start() >= 20]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
     found += [("signed_token", *m.span()) for m in SIGNED.finditer(text) if is_token_header(m[1])]
-    found += [("private_key", *m.span()) for m in ENCODED.finditer(text) if is_private_key(_decoded(m[0]))]
-    found += [("private_key", a, b) for kind, a, b in found if kind == "hex" and (b - a) % 2 == 0 and is_private_key(bytes.fromhex(text[a:b]))]
+    found += [("private_key", *span) for span in encoded_keys(text)]
+    digits = {m.span() for pattern in (HEX, ANY_HEX) for m in pattern.finditer(text)}
+    found += [("private_key", a, b) for a, b in digits if (b - a) % 2 == 0 and is_private_key(bytes.fromhex(text[a:b]))]
     return sorted(found, key=lambda x: (x[1], _ORDER[x[0]], x[2]))
 
 

@@ -150,6 +150,35 @@ def test_secrets_are_confirmed_by_structure():
     assert secrets.redact(None) is None
 
 
+def test_private_keys_are_found_in_usual_forms():
+    """The keys are made up for the test."""
+    import base64
+    import json
+    import textwrap
+    octets = bytes(range(7, 207))
+    inner = b"\x30\x81\xcb\x04\x81\xc8" + octets
+    body = b"\x02\x01\x00\x30\x0d\x06\x09" + bytes(9) + b"\x05\x00\x04\x81\xce" + inner
+    key = b"\x30\x81" + bytes([len(body)]) + body
+    assert secrets.is_private_key(key)
+    code = base64.b64encode(key).decode()
+    lines = "\n".join(textwrap.wrap(code, 64))
+    pem = f"-----BEGIN PRIVATE KEY-----\n{lines}\n-----END PRIVATE KEY-----\n"
+    whole = base64.b64encode(pem.encode()).decode()
+    bare = code.rstrip("=")
+    escaped = json.dumps(lines)[1:-1]
+    forms = {
+        "plain": (pem, lines), "escaped": (json.dumps({"private_key": pem}), escaped), "escaped twice": (json.dumps(json.dumps(pem)), json.dumps(escaped)[1:-1]),
+        "indented": (textwrap.indent(pem, "    "), lines.replace("\n", "\n    ")), "windows": (pem.replace("\n", "\r\n"), lines.replace("\n", "\r\n")),
+        "whole file": (f"key-data: {whole}\nuser: a", whole), "whole file in lines": ("\n".join(textwrap.wrap(whole, 76)) + "\n", "\n".join(textwrap.wrap(whole, 76))),
+        "word below": (f"{bare}\nNext line", bare), "word above": (f"{'x' * 45}\n{bare}\nNext line", bare), "upper-case hex": (f"key {key.hex().upper()}.", key.hex().upper()),
+        "hex": (key.hex(), key.hex()),
+    }
+    for name, (text, secret) in forms.items():
+        assert [text[a:b].rstrip("=") for kind, a, b in secrets.find_secrets(text) if kind == "private_key"] == [secret.rstrip("=")], name
+        assert secret.rstrip("=") not in secrets.redact(text), name
+    assert secrets.encoded_keys(code[:-8]) == secrets.encoded_keys(base64.b64encode(key + b"more").decode()) == []
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     benchmark = spark.createDataFrame([], "item_id long, text string")
