@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
-SIGNED = re.compile(r"(?<![A-Za-z0-9_-])([A-Za-z0-9_-]{8,})\.([A-Za-z0-9_-]{4,})\.([A-Za-z0-9_-]{16,})(?![A-Za-z0-9_-])")
+#: Looks ahead only, so that a label before a token doesn't take the token's parts.
+SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(?=(([A-Za-z0-9_-]{8,})\.[A-Za-z0-9_-]{4,}\.[A-Za-z0-9_-]{16,})(?![A-Za-z0-9_-]))")
 ANY_HEX = re.compile(r"[0-9A-Fa-f]{24,}")
 LINE_BREAK = r"[ \t]*(?:\r?\n|(?:\\+r)?\\+n)[ \t]*"
 ENCODED = re.compile(rf"[A-Za-z0-9+/]{{40,}}(?:{LINE_BREAK}[A-Za-z0-9+/]+)*={{0,2}}")
@@ -136,7 +137,11 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     found = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [("access", *m.span()) for m in ACCESS.finditer(text) if m.end() - m.start() >= 20]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
-    found += [("signed_token", *m.span()) for m in SIGNED.finditer(text) if is_token_header(m[1])]
+    behind = 0
+    for m in SIGNED.finditer(text):
+        if m.start() >= behind and is_token_header(m[2]):
+            found.append(("signed_token", *m.span(1)))
+            behind = m.end(1)
     found += [("private_key", *span) for span in encoded_keys(text)]
     digits = {m.span() for pattern in (HEX, ANY_HEX) for m in pattern.finditer(text)}
     found += [("private_key", a, b) for a, b in digits if (b - a) % 2 == 0 and is_private_key(bytes.fromhex(text[a:b]))]

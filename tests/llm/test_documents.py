@@ -143,6 +143,7 @@ def test_secrets_are_confirmed_by_structure():
     token = ".".join(base64.urlsafe_b64encode(x).decode().rstrip("=") for x in (b'{"alg":"HS256"}', b'{"sub":"made up"}', b"not a real signature"))
     assert secrets.find_secrets(f"é {token}") == [("signed_token", 2, 2 + len(token))]
     assert secrets.find_secrets(token.replace("eyJ", "abc")) == []
+    assert secrets.find_secrets(f"my-session.{token}") == [("signed_token", 11, 11 + len(token))]
     key = b"\x30\x29\x02\x01\x01\x04\x20" + bytes(range(32)) + b"\xa0\x02\x05\x00"
     assert secrets.is_private_key(key) and not secrets.is_private_key(key[:-1])
     assert secrets.find_secrets("secret=token:abcdefgh") == []
