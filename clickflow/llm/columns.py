@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -42,3 +42,11 @@ def window_ids(items: Column, length: int) -> Column:
         return let(joined(ids, single, have), lambda x: grow(x, single, have + 1))
 
     return let(F.transform(items, lambda w: F.xxhash64(w)), lambda x: grow(x, x, 1))
+
+
+def row_keys(docs: DataFrame, id_col: str, text_col: str) -> Column:
+    """Column to join results back by: the id, or for a null id a hash of the text (64 bits if ids are integers), so equal texts share it."""
+    text = F.col(text_col).cast("string")
+    if docs.schema[id_col].dataType.typeName() in ("byte", "short", "integer", "long"):
+        return F.coalesce(F.col(id_col).cast("long"), F.xxhash64(text))
+    return F.coalesce(F.col(id_col).cast("string"), F.sha2(text, 256))

@@ -10,7 +10,8 @@ benchmark is joined by a shuffle.
 
 Defined results: null and blank texts have no words and no hits, and items without words
 match nothing.  An item without an id marks words but isn't listed.  Rows repeated exactly
-give equal results; ids shared by different texts are pooled.  Other columns are ignored
+give equal results; ids shared by different texts are pooled, but texts with a null id are
+judged one by one.  Other columns are ignored
 by ``benchmark_hits`` and kept by ``without_benchmark``.
 """
 
@@ -19,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickflow.llm.columns import bare_words, let, window_ids
+from clickflow.llm.columns import bare_words, let, row_keys, window_ids
 from clickflow.llm.storage import stored
 
 BROADCAST_RUNS = 1_000_000
@@ -40,7 +41,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, length: int = 10, id_c
     """Per row of ``docs``: id, n_words, ``spans`` (first word and length of each passage found) and ``items``."""
     runs = stored(benchmark_runs(benchmark, length), "benchmark-runs")
     lengths = [r[0] for r in runs.select("n").distinct().collect()]  # at most ``length`` values
-    tokens = docs.select(F.col(id_col).alias("id"), bare_words(F.col(text_col)).alias("words"))
+    tokens = docs.select(F.col(id_col).alias("given"), row_keys(docs, id_col, text_col).alias("id"), bare_words(F.col(text_col)).alias("words"))
     found = None
     for n in sorted(lengths):
         known = runs.where(F.col("n") == n).select(F.get(window_ids(F.col("run_words"), n), F.lit(0)).alias("known"), "run_words", "items")
@@ -49,7 +50,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, length: int = 10, id_c
                 .join(known, (F.col("run") == F.col("known")) & (F.slice("words", F.col("at") + 1, F.lit(n)) == F.col("run_words")))
                 .select("id", "at", F.lit(n).alias("n"), "items"))
         found = hits if found is None else found.unionByName(hits)
-    sizes = tokens.select("id", F.size("words").cast("long").alias("n_words"))
+    sizes = tokens.select("given", "id", F.size("words").cast("long").alias("n_words"))
     if found is None:
         spans = sizes.withColumns({"spans": F.expr("cast(array() as array<struct<at:int,n:int>>)"), "items": F.expr("cast(array() as array<string>)")})
     else:
@@ -57,7 +58,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, length: int = 10, id_c
                                          F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
         spans = sizes.join(by_doc, "id", "left").withColumns(
             {"spans": F.coalesce("spans", F.array()), "items": F.coalesce("items", F.array())})
-    return spans.withColumnRenamed("id", id_col)
+    return spans.drop("id").withColumnRenamed("given", id_col)
 
 
 def words_covered(spans):
@@ -71,5 +72,7 @@ def words_covered(spans):
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, length: int = 10, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that hold no benchmark passage, with all their columns."""
-    hit = benchmark_hits(docs, benchmark, length, id_col, text_col).where(F.size("spans") > 0).select(id_col).distinct()
-    return docs.join(hit, id_col, "left_anti")
+    key = row_keys(docs, id_col, text_col)
+    hit = (benchmark_hits(docs.select(key.alias("row_key"), F.col(text_col).alias("text")), benchmark, length, "row_key", "text")
+           .where(F.size("spans") > 0).select(F.col("row_key").alias("key_of_hit")).distinct())
+    return docs.join(hit, key == F.col("key_of_hit"), "left_anti")

@@ -20,7 +20,7 @@ as cheap as any other, and a copy costs no more than its first anchors.
 
 Defined results: null and empty texts have no bytes and lose none.  Texts shorter than
 ``length`` are kept whole.  Rows repeated exactly repeat each other's strings.  Ids must
-not be shared by different texts.  Other columns are ignored.  Identifiers have 64 bits,
+not be shared by different texts, but ``without_repeats`` takes any number of null ids.  Other columns are ignored.  Identifiers have 64 bits,
 so two different strings are taken for equal with a probability near 1e-19.  A task needs
 about 60 bytes of memory for each byte of its longest text.
 """
@@ -36,6 +36,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickflow.llm.columns import row_keys
 from clickflow.llm.storage import dropped, stored
 from clickflow.llm.words import as_bytes, mix, slices
 
@@ -280,7 +281,7 @@ def without_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id",
     What is left is returned as bytes, because a repeated string can end within a character.
     """
     kind = docs.schema[id_col].dataType.simpleString()
-    spans = repeated_spans(docs, length, id_col, text_col)
-    texts = docs.select(id_col, F.col(text_col).cast("string").alias("text")).join(spans, id_col, "left")
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), row_keys(docs, id_col, text_col).alias("key"))
+    texts = texts.join(repeated_spans(texts.select("key", "text"), length, "key", "text"), "key", "left").select("id", "text", "spans")
     return texts.mapInArrow(_cut_all(length), f"id {kind}, kept_bytes binary, n_bytes long, n_removed long, n_spans long, kept_sha256 string") \
         .withColumnRenamed("id", id_col)

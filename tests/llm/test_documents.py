@@ -102,6 +102,19 @@ def test_benchmark_passages(spark, docs, rows):
     assert got == expected
 
 
+@pytest.mark.parametrize("kind", ["long", "string"])
+def test_texts_without_an_id_are_judged_one_by_one(spark, kind):
+    draw = random.Random(5)
+    passage, other, clean = (" ".join("".join(draw.choices("abcdefgh", k=7)) for _ in range(30)) for _ in range(3))
+    benchmark = spark.createDataFrame([(1, passage)], "item_id long, text string")
+    docs = spark.createDataFrame([(None, f"{passage} {other}"), (None, clean), (None, None), (None, f"end {other}")], f"doc_id {kind}, text string")
+    hits = contamination.benchmark_hits(docs, benchmark).collect()
+    assert sorted((r.n_words, len(r.spans) > 0) for r in hits) == [(0, False), (30, False), (31, False), (60, True)]
+    assert {r.text for r in contamination.without_benchmark(docs, benchmark).collect()} == {clean, None, f"end {other}"}
+    left = {bytes(r.kept_bytes or b"").decode().strip() for r in repeats.without_repeats(docs, 100).collect()}
+    assert left == {passage, clean, "", "end"}
+
+
 def test_mixture_reaches_targets(docs, rows):
     taken = mixing.mixture(docs.drop("size")).collect()
     assert len(taken) == len(rows)
