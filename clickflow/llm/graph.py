@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.llm.storage import stored
@@ -24,12 +24,9 @@ def components(links: DataFrame) -> DataFrame:
                  .select(F.col("low").alias("high"), F.col("least").alias("low")).where("high > low"))
         least = large.groupBy("high").agg(F.min("low").alias("least"))
         small = large.join(least, "high")
-        seen = Observation()
         edges = stored(small.select("high", F.col("least").alias("low"))
-                       .union(small.where("low > least").select(F.col("low"), F.col("least"))).distinct()
-                       .observe(seen, F.count(F.lit(1)).alias("links"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)")).alias("print")),
-                       "components")
-        now = seen.get
+                       .union(small.where("low > least").select(F.col("low"), F.col("least"))).distinct(), "components")
+        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
         if now == before:
             return edges.select(F.col("high").alias("id"), F.col("low").alias("component")).union(
                 edges.select("low", "low").distinct())
