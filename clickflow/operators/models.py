@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from clickflow.functions.calendar import SUNDAY_FIRST
 from clickflow.schemas import FEATURES, INTERCEPT, LABEL
+from clickflow.session import scratch_path
 
 
 def model_inputs(df: DataFrame, features: list[str] = FEATURES, label: str | None = LABEL,
@@ -193,6 +194,9 @@ def fit_random_forest(train: DataFrame, features: list[str] = FEATURES, label: s
     MLlib bins continuous features (``max_bins``) and caps depth at 30, so
     trees are deep but not unlimited.  Node statistics are aggregated in
     rounds bounded by ``max_memory_mb``, so deeper trees cost time, not heap.
+
+    The model is saved and loaded again: a freshly fitted one carries its training
+    summary, and with it the session, into every task that scores.
     """
     rows = drop_null_rows(train, features, label)
     _require_two_classes(rows, label)
@@ -203,8 +207,9 @@ def fit_random_forest(train: DataFrame, features: list[str] = FEATURES, label: s
                                     probabilityCol="_rf_probability", rawPredictionCol="_rf_raw",
                                     predictionCol="_rf_prediction")
     data = rows.select(*features, F.col(label).cast("double").alias("_rf_label"))
-    pipeline = Pipeline(stages=[assembler, forest]).fit(data)
-    return ForestClickModel(pipeline=pipeline, features=list(features))
+    path = scratch_path(train.sparkSession, "forest")
+    Pipeline(stages=[assembler, forest]).fit(data).write().save(path)
+    return ForestClickModel(pipeline=PipelineModel.load(path), features=list(features))
 
 
 def load_model(spark: SparkSession, path: str, model_type: str = "logistic_regression"):

@@ -10,12 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clickflow.functions.messages import decode_clicks, pack_labels
 from clickflow.operators.models import LinearClickModel
 from clickflow.plans.scoring import published_model
 from clickflow.schemas import MESSAGE_FIELDS
 from clickflow.session import scratch_path
+from clickflow.sources.parquet import read_written
 from clickflow.sources.tables import read_table
 from clickflow.sources.topic import (RECORD_SCHEMA, RECORDS_PER_BATCH, SEGMENT, batch_numbers, read_topic_stream,
                                      write_topic)
@@ -67,8 +69,8 @@ def delivered_batches(spark: SparkSession, data_dir: str) -> DataFrame:
               .partitionBy(BATCH).parquet(out))
 
     run_available(read_topic_stream(spark, topic), keep, f"{root}/checkpoint")
-    back = spark.read.parquet(out)
-    return back.select(F.col(BATCH).cast("bigint").alias(BATCH), *RECORD_SCHEMA.names)
+    back = read_written(spark, out, T.StructType([T.StructField(BATCH, T.LongType()), *RECORD_SCHEMA.fields]))
+    return back.select(BATCH, *RECORD_SCHEMA.names)
 
 
 # Declared, because a stream without valid or without malformed records writes no file to infer them from.
@@ -78,7 +80,7 @@ QUARANTINE_SCHEMA = "batch_seq bigint, record_offset bigint, record_time timesta
 
 
 def _predictions(spark, root):
-    return spark.read.schema(PREDICTION_SCHEMA).parquet(f"{root}/out/predictions")
+    return read_written(spark, f"{root}/out/predictions", PREDICTION_SCHEMA)
 
 
 def streamed_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +101,7 @@ def packed_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantined_records(spark: SparkSession, data_dir: str) -> DataFrame:
     root = _score_stream(spark, data_dir)
-    back = spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{root}/out/quarantine")
+    back = read_written(spark, f"{root}/out/quarantine", QUARANTINE_SCHEMA)
     return back.select("record_offset", "record_time", "reason", "value")
 
 
@@ -110,7 +112,7 @@ ACCEPTED_SCHEMA = ("batch_seq bigint, record_offset bigint, record_partition int
 def clean_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded records of the batches that held no malformed record."""
     root = _score_stream(spark, data_dir, on_error="drop_batch", keep_accepted=True)
-    back = spark.read.schema(ACCEPTED_SCHEMA).parquet(f"{root}/out/accepted")
+    back = read_written(spark, f"{root}/out/accepted", ACCEPTED_SCHEMA)
     return back.select("record_offset", BATCH, *MESSAGE_FIELDS)
 
 
@@ -138,8 +140,8 @@ def first_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_matches_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the stream in two runs (stopped midway, restarted from its checkpoint) and compare.
 
-    The first run sees the first half of the segments; the producer then adds
-    the rest and the restarted query continues from its checkpoint.
+    The first run sees the first half of the segments (none, if there is only one); the
+    producer then adds the rest and the restarted query continues from its checkpoint.
     """
     root = scratch_path(spark, "stream")
     n_batches = batch_numbers(records(spark, data_dir)).agg(F.max(SEGMENT)).first()[0]

@@ -25,3 +25,13 @@ def write_dataset(df: DataFrame, path: str, num_partitions: int | None = DEFAULT
 def read_dataset(spark: SparkSession, path: str) -> DataFrame:
     """Read a dataset back with its stored schema."""
     return spark.read.parquet(path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
+
+
+def read_written(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read a dataset that a job adds to; empty as long as nothing was written."""
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)

@@ -65,9 +65,11 @@ def write_topic(records: DataFrame, path: str, mode: str = "append") -> None:
     """Add segmented records (see ``batch_numbers``) to a file topic, one file per segment.
 
     Segments are published one after the other, as a producer does, because the
-    stream reads files in the order they appeared.
+    stream reads files in the order they appeared.  The topic's folder exists
+    afterwards even if there were no records.
     """
     spark, staged = records.sparkSession, f"{path.rstrip('/')}-staged-{uuid.uuid4().hex}"
+    spark.createDataFrame([], SEGMENT_SCHEMA).write.mode("append").partitionBy(SEGMENT).parquet(path)
     (records.select(*RECORD_SCHEMA.names, SEGMENT).repartition(F.col(SEGMENT))
             .write.partitionBy(SEGMENT).parquet(staged))
     written = spark.read.schema(SEGMENT_SCHEMA).parquet(staged)

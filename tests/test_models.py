@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from clickflow.operators.evaluation import roc_auc
@@ -82,6 +83,8 @@ def test_published_model_selection(spark):
 
 def test_forest_scores_and_round_trip(spark, scratch):
     df, _, _ = _training_frame(spark, n=400)
+    seen = Observation()  # a session that has observed metrics can't be sent to tasks
+    df.observe(seen, F.count(F.lit(1)).alias("n")).count()
     forest = fit_random_forest(df, num_trees=10, max_depth=5)
     scored = forest.transform(df.unionByName(df.limit(1).withColumn("app", F.lit(None).cast("bigint"))))
     assert scored.where("probability is null").count() == 1

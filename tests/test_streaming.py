@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from clickflow.functions.messages import decode_clicks
 from clickflow.operators.models import LinearClickModel
+from clickflow.plans import streams
 from clickflow.schemas import FEATURES
 from clickflow.sources.topic import RECORD_SCHEMA, batch_numbers, read_topic_stream, write_topic
 from clickflow.streaming.scorer import StreamScorer, batch_form, run_available
@@ -132,3 +133,16 @@ def test_long_running_scorer_picks_up_new_segments(spark, scratch):
         assert spark.read.parquet(f"{out}/predictions").count() == 30
     finally:
         query.stop()
+
+
+@pytest.mark.parametrize("records", [0, 1000])
+def test_streams_of_no_or_one_batch(spark, small_dir, scratch, records):
+    spark.read.parquet(f"{small_dir}/click_stream.parquet").limit(records).write.parquet(f"{scratch}/click_stream.parquet")
+    for name in ("model_runs", "model_coefficients"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
+    both = streams.stream_matches_batch(spark, scratch).collect()
+    assert all(r.matches for r in both) and bool(both) == bool(records)
+    assert streams.delivered_batches(spark, scratch).count() == records
+    jobs = [streams.streamed_scores, streams.streamed_messages, streams.packed_predictions, streams.quarantined_records, streams.clean_batches]
+    if not records:
+        assert [job(spark, scratch).count() for job in jobs] == [0] * 5
