@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.llm import contamination, language_model, minhash, mixing, quality, repeats, secrets, toxicity
+from clickflow.llm import contamination, language_model, minhash, mixing, quality, repeats, secrets, sharding, toxicity
 from clickflow.sources.tables import read_table
 
 
@@ -68,3 +68,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
     scores = language_model.language_scores(read_table(spark, data_dir, "documents"), ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the one of 40 shards of nearly equal bytes that it goes into, and its place there."""
+    placed = sharding.sharded(read_table(spark, data_dir, "documents"), keep=["doc_id"])
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
