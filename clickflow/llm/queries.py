@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.llm import contamination, language_model, minhash, mixing, quality, repeats, secrets, sharding, toxicity
+from clickflow.llm import contamination, language_model, minhash, mixing, quality, repeats, secrets, sharding, toxicity, whitening
 from clickflow.sources.tables import read_table
 
 
@@ -74,3 +74,14 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the one of 40 shards of nearly equal bytes that it goes into, and its place there."""
     placed = sharding.sharded(read_table(spark, data_dir, "documents"), keep=["doc_id"])
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding in its first 16 principal components, each scaled to unit variance."""
+    rows = whitening.whole_numbers(read_table(spark, data_dir, "embeddings"))
+    model = whitening.fit(rows.select(F.col("whitening").alias("x")))
+    explained = F.array(*(F.lit(float(v / model.trace)) for v in model.variances)).cast("array<double>")
+    found = rows.select("vec_id", model.apply(F.col("whitening")).alias("w"))
+    return found.select("vec_id", "w.deviation", F.posexplode("w.whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("place")).alias("explained"), F.lit(model.identity_error).cast("double").alias("identity_error"))
