@@ -17,10 +17,11 @@ from clickflow.operators.models import LinearClickModel
 from clickflow.plans.scoring import published_model
 from clickflow.schemas import MESSAGE_FIELDS
 from clickflow.session import scratch_path
-from clickflow.sources.parquet import read_written
+from clickflow.sources.parquet import path_exists, read_written
 from clickflow.sources.tables import read_table
 from clickflow.sources.topic import (RECORD_SCHEMA, RECORDS_PER_BATCH, SEGMENT, batch_numbers, read_topic_stream,
                                      write_topic)
+from clickflow.streaming.history import HISTORY_SCHEMA, ClickCleaner, follow_ips
 from clickflow.streaming.scorer import (BATCH, StreamScorer, batch_form, decode_batch, featurize_batch,
                                         run_available)
 
@@ -160,3 +161,18 @@ def stream_matches_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     same = F.coalesce(F.col("_s").isNotNull() & F.col("_b").isNotNull() & (F.col("_s") == F.col("_b")), F.lit(False))
     return both.select("record_offset", same.alias("matches"))
 
+
+
+def click_histories_over_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every click of the topic with the number of clicks its IP made before and the time since the last one."""
+    root = scratch_path(spark, "history")
+    topic = _publish(spark, data_dir, root)
+    return extend_click_histories(spark, topic, root)
+
+
+def extend_click_histories(spark: SparkSession, topic: str, root: str) -> DataFrame:
+    """Work off what has arrived in ``topic`` since the last call with this ``root``; return all histories so far."""
+    run_available(read_topic_stream(spark, topic), ClickCleaner(f"{root}/clean"), f"{root}/clean-checkpoint")
+    if path_exists(spark, f"{root}/clean/clicks"):
+        follow_ips(spark, f"{root}/clean/clicks", f"{root}/histories", f"{root}/histories-checkpoint")
+    return read_written(spark, f"{root}/histories", HISTORY_SCHEMA)

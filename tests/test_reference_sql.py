@@ -47,6 +47,7 @@ PAIRS = [
     (streams.decoded_records, "decoded_records"),
     (streams.quarantined_records, "quarantined_records"),
     (streams.first_deliveries, "first_deliveries"),
+    (streams.click_histories_over_stream, "stream_history"),
     (ingest.published_holdout, "published_holdout"),
     (features.quality_report, "quality_report"),
     (runs.first_runs, "first_runs"),
