@@ -8,21 +8,16 @@ every day.  A click with a null part in a count's key gets a null count.
 
 Plans (``strategy``):
 
-* ``"cells"``: aggregate the clicks once to distinct cells of all key
-  columns (checkpointed, so the aggregate runs once), derive every count
-  from the cells, and join the cells back to the clicks with one null-safe
-  join.  Map-side partial aggregation absorbs hot keys (a single carrier
-  gateway can hold a large share of all clicks), the six derived joins run
-  over the much smaller cell table (and become broadcasts when adaptive
-  execution measures it small), and the click rows are shuffled only once,
-  where skew-join splitting can break up a hot cell.
+* ``"apart"``, the default: clicks of ordinary IPs are shuffled once, by IP, and counted by
+  windows.  An IP that alone exceeds half a task's share of the rows (a carrier gateway can hold a tenth of
+  all clicks) is counted apart: its clicks are pre-aggregated to small count tables, which are
+  joined to them, and never meet in one task.  A first pass over the ``ip`` column finds these IPs.
 * ``"join"``: one aggregate and one left join per count, directly on the
   clicks; simple, but shuffles the click rows once per count.
-* ``"window"``: one hash exchange by ``ip`` and six count windows.  One
-  exchange only, but every row of an IP lands in a single task, so use it
-  only when no IP is hot.
+* ``"window"``: the windows alone.  Every row of an IP lands in a single task, so use it
+  only when no IP is hot, as within a micro-batch.
 
-The cells plan is the default at every size.
+The default plan reads the clicks up to three times; save them first if they are costly to compute.
 """
 
 from __future__ import annotations
@@ -33,7 +28,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickflow.functions.calendar import SUNDAY_FIRST, add_calendar
-from clickflow.session import work_root
+from clickflow.session import shuffle_partitions
+from clickflow.sources.parquet import saved
 
 
 @dataclass(frozen=True)
@@ -54,13 +50,9 @@ COUNT_SPECS: tuple[CountSpec, ...] = (
 
 SPEC_BY_NAME = {s.name: s for s in COUNT_SPECS}
 
-def _cell_columns(specs, scope) -> list[str]:
-    cols = list(scope)
-    for s in specs:
-        for k in s.keys + ((s.non_null,) if s.non_null else ()):
-            if k not in cols:
-                cols.append(k)
-    return cols
+
+def _counted_columns(specs, scope) -> list[str]:
+    return list(dict.fromkeys([*scope, *(k for s in specs for k in (*s.keys, s.non_null) if k)]))
 
 
 def _keys_present(keys) -> Column:
@@ -102,26 +94,33 @@ def join_counts(df: DataFrame, counts: DataFrame, keys: list[str] | tuple[str, .
     return joined.drop(*[f"_r_{k}" for k in (*scope, *keys)])
 
 
-def _cells_plan(df, specs, scope, over=None):
-    cell_cols = _cell_columns(specs, scope)
+def busy_ips(clicks: DataFrame) -> list[int]:
+    """IPs with more rows than half a task's even share; there are fewer than two of them per shuffle partition."""
+    share = clicks.count() / shuffle_partitions(clicks.sparkSession) / 2
+    return [r.ip for r in clicks.where("ip is not null").groupBy("ip").count().where(F.col("count") > share).collect()]
+
+
+def _apart_plan(df, specs, scope, over=None):
     population = df if over is None else over
-    # The cells feed seven branches; checkpointing them to the shared
-    # checkpoint folder computes the aggregate once and cuts the lineage.
-    work_root(df.sparkSession)
-    cells = population.groupBy(*cell_cols).agg(F.count(F.lit(1)).alias("_n")).checkpoint(eager=True)
-    out = cells
-    for s in specs:
-        weight = F.when(F.col(s.non_null).isNotNull(), F.col("_n")).otherwise(F.lit(0)) if s.non_null else F.col("_n")
-        table = cells.groupBy(*scope, *s.keys).agg(F.sum(weight).cast("bigint").alias(s.name))
-        # Counts of null keys are nulled by the caller.
-        out = join_counts(out, table, s.keys, scope, null_safe=True)
-    out = out.drop("_n")
-    right = out.select(*[F.col(c).alias(f"_c_{c}") for c in cell_cols], *[s.name for s in specs])
-    cond = None
-    for c in cell_cols:
-        e = F.col(c).eqNullSafe(F.col(f"_c_{c}"))
-        cond = e if cond is None else cond & e
-    return df.join(right, cond, "left").drop(*[f"_c_{c}" for c in cell_cols])
+    busy = busy_ips(population)
+    is_busy = F.col("ip").isin(busy) if busy else F.lit(False)
+    apart = F.col("ip").isNull() | is_busy
+    ordinary = _window_plan(df.where(~apart), specs, scope, None if over is None else over.where(~apart))
+    rest = df.where(apart)
+    if busy:
+        # One row per count and click, pre-aggregated where the clicks are read.
+        other = {s.name: [k for k in s.keys if k != "ip"] for s in specs}
+        keys = [F.struct(F.lit(s.name).alias("_count"), *(F.col(k).cast("long").alias(f"_k{i}") if k else F.lit(0).cast("long").alias(f"_k{i}")
+                         for i, k in enumerate((other[s.name] + [None, None])[:2])), _counted(s).alias("_rows")) for s in specs]
+        tables = saved(population.where(is_busy).select(*scope, "ip", F.inline(F.array(*keys)))
+                       .groupBy(*scope, "ip", "_count", "_k0", "_k1").agg(F.sum("_rows").alias("_rows")), "busy-counts")
+        for s in specs:
+            table = tables.where(F.col("_count") == s.name).select(
+                *scope, "ip", *(F.col(f"_k{i}").alias(k) for i, k in enumerate(other[s.name])), F.col("_rows").alias(s.name))
+            rest = join_counts(rest, table, s.keys, scope)
+    else:
+        rest = rest.withColumns({s.name: F.lit(None).cast("bigint") for s in specs})
+    return ordinary.unionByName(rest)
 
 
 def _join_plan(df, specs, scope, over=None):
@@ -132,18 +131,26 @@ def _join_plan(df, specs, scope, over=None):
     return out
 
 
-def _window_plan(df, specs, scope, over=None):
-    if over is not None:
-        raise ValueError("the window plan counts within its own rows; use 'cells' or 'join' with over=")
-    out = df.repartition(*[F.col(c) for c in (*scope, "ip")])
-    for s in specs:
-        w = Window.partitionBy(*scope, *s.keys)
-        measure = F.count(F.col(s.non_null)) if s.non_null else F.count(F.lit(1))
-        out = out.withColumn(s.name, F.when(_keys_present(s.keys), measure.over(w)))
-    return out
+def _counted(spec) -> Column:
+    """1 for a row that counts, else 0."""
+    return F.col(spec.non_null).isNotNull().cast("bigint") if spec.non_null else F.lit(1).cast("bigint")
 
 
-def count_features(df: DataFrame, scope: tuple[str, ...] | list[str] = (), strategy: str = "cells",
+def _window_plan(df, specs, scope, over=None):
+    rows = df
+    if over is not None:
+        # The rows to count for come along with those that are counted, and weigh nothing.
+        rows = df.withColumn("_weight", F.lit(0)).unionByName(
+            over.select(*_counted_columns(specs, scope), F.lit(1).alias("_weight")), allowMissingColumns=True)
+    out = rows.repartition(*[F.col(c) for c in (*scope, "ip")])
+    for s in sorted(specs, key=lambda s: -len(s.keys)):  # the shortest key last: any order by ip serves it
+        measure = _counted(s) if over is None else _counted(s) * F.col("_weight")
+        out = out.withColumn(s.name, F.when(_keys_present(s.keys), F.sum(measure).over(Window.partitionBy(*scope, *s.keys))))
+    kept = out if over is None else out.where("_weight = 0")
+    return kept.select(*df.columns, *(s.name for s in specs))
+
+
+def count_features(df: DataFrame, scope: tuple[str, ...] | list[str] = (), strategy: str = "apart",
                    specs: tuple[CountSpec, ...] = COUNT_SPECS, time_col: str = "click_time",
                    weekday: str = SUNDAY_FIRST,
                    over: DataFrame | None = None) -> DataFrame:
@@ -162,7 +169,7 @@ def count_features(df: DataFrame, scope: tuple[str, ...] | list[str] = (), strat
         df = add_calendar(df, time_col, weekday)
     if over is not None and ("day_of_week" not in over.columns or "hour" not in over.columns):
         over = add_calendar(over, time_col, weekday)
-    plans = {"cells": _cells_plan, "join": _join_plan, "window": _window_plan}
+    plans = {"apart": _apart_plan, "join": _join_plan, "window": _window_plan}
     if strategy not in plans:
         raise ValueError(f"unknown strategy {strategy!r}; use one of {sorted(plans)}")
     out = plans[strategy](df, specs, scope, over)

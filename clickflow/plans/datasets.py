@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from clickflow.operators.counts import count_features
 from clickflow.operators.ranking import apply_cutoff, prefix_cutoff, time_prefix, time_split
 from clickflow.schemas import DATASET_COLUMNS, STAGED_COLUMNS, TIME_ORDER
-from clickflow.sources.parquet import DEFAULT_PARTITIONS, read_dataset, write_dataset
+from clickflow.sources.parquet import DEFAULT_PARTITIONS, read_dataset, saved, write_dataset
 
 TRAIN_ROWS = 500_000
 GAP_ROWS = 200_000
@@ -43,22 +43,20 @@ def stage_clicks(clicks: DataFrame, path: str, num_partitions: int | None = DEFA
 
 
 def featurized_split(clicks: DataFrame, train: int = TRAIN_ROWS, gap: int = GAP_ROWS, test: int = TEST_ROWS,
-                     strategy: str = "cells") -> DataFrame:
+                     strategy: str = "apart") -> DataFrame:
     """Ranked train and test rows with features counted over all of ``clicks``.
 
     Only the front of the log is ranked: a cut time found on the time column
     alone filters the rows at the scan.  Counts still cover the whole log.
-    The kept rows are ranked first and get their whole-log counts from the
-    aggregated cells; with the window plan the windows run over the whole log
-    and the cut follows.  Ranks
-    follow the time order of the clicks' own columns.
+    The kept rows are ranked and saved first; with the window plan the windows run over
+    the whole log and the cut follows.  Ranks follow the time order of the clicks' own columns.
     """
     order = staged_order(clicks)
     if strategy == "window":
         cut = prefix_cutoff(clicks, train + gap + test)
         featurized = count_features(clicks, strategy="window")
         return time_split(apply_cutoff(featurized, cut), train, gap, test, order=order, prefilter=False)
-    ranked = time_split(clicks, train, gap, test, order=order)
+    ranked = saved(time_split(clicks, train, gap, test, order=order), "ranked")
     return count_features(ranked, strategy=strategy, over=clicks)
 
 
@@ -68,7 +66,7 @@ def dataset_columns(df: DataFrame, extra: list[str] = ()) -> DataFrame:
 
 def build_initial_datasets(clicks: DataFrame, out_dir: str, train: int = TRAIN_ROWS, gap: int = GAP_ROWS,
                            test: int = TEST_ROWS, num_partitions: int | None = DEFAULT_PARTITIONS,
-                           strategy: str = "cells") -> DataFrame:
+                           strategy: str = "apart") -> DataFrame:
     """Stage, featurize over the whole log, split; overwrite ``train`` and ``test``.
 
     Layout below ``out_dir``: ``staged/``, ``train/``, ``test/``.  The split
@@ -98,7 +96,7 @@ def read_splits(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def refresh_training_set(clicks: DataFrame, out_dir: str, rows: int = REFRESH_ROWS,
                          train: int = TRAIN_ROWS, gap: int = GAP_ROWS,
-                         num_partitions: int | None = DEFAULT_PARTITIONS, strategy: str = "cells") -> DataFrame:
+                         num_partitions: int | None = DEFAULT_PARTITIONS, strategy: str = "apart") -> DataFrame:
     """Stage, take the earliest ``rows`` clicks, featurize within them, overwrite ``train``.
 
     Refuses (before writing anything) a prefix longer than ``train + gap``,
@@ -108,14 +106,14 @@ def refresh_training_set(clicks: DataFrame, out_dir: str, rows: int = REFRESH_RO
     if rows > train + gap:
         raise ValueError(f"a training prefix of {rows} rows would reach the test range (limit {train + gap})")
     staged = stage_clicks(clicks, f"{out_dir}/staged", num_partitions)
-    prefix = time_prefix(staged, rows, order=staged_order(staged)).drop("rank")
+    prefix = saved(time_prefix(staged, rows, order=staged_order(staged)).drop("rank"), "prefix")
     featurized = count_features(prefix, strategy=strategy)
     write_dataset(dataset_columns(featurized), f"{out_dir}/train", num_partitions)
     return read_dataset(clicks.sparkSession, f"{out_dir}/train").select(*DATASET_COLUMNS)
 
 
 def build_split_scoped_datasets(clicks: DataFrame, train: int = TRAIN_ROWS, gap: int = GAP_ROWS,
-                                test: int = TEST_ROWS, strategy: str = "cells") -> DataFrame:
+                                test: int = TEST_ROWS, strategy: str = "apart") -> DataFrame:
     """Train and test rows whose counts are taken within their own split only.
 
     Nothing from the gap or from later clicks reaches a training count.
@@ -123,6 +121,6 @@ def build_split_scoped_datasets(clicks: DataFrame, train: int = TRAIN_ROWS, gap:
     of the three ranges are featurized.
     """
     order = staged_order(clicks)
-    ranked = time_split(clicks, train, gap, test, order=order)
+    ranked = saved(time_split(clicks, train, gap, test, order=order), "ranked")
     return count_features(ranked, scope=("split",), strategy=strategy)
 

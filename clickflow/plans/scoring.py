@@ -20,6 +20,7 @@ from clickflow.operators.ranking import time_split
 from clickflow.plans import datasets
 from clickflow.schemas import CLICK_LOG_COLUMNS, FEATURES, INTERCEPT, LABEL
 from clickflow.session import scratch_path
+from clickflow.sources.parquet import saved
 from clickflow.sources.tables import read_table
 
 
@@ -72,13 +73,6 @@ def test_bootstrap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return auc_summary(bootstrap_auc(scored_test(spark, data_dir)))
 
 
-def _saved(rows: DataFrame, name: str) -> DataFrame:
-    """The rows written to the shared work folder and read back, so that later passes don't compute them again."""
-    path = scratch_path(rows.sparkSession, name)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def evaluate_models(rows: DataFrame, models: dict[str, LinearClickModel]) -> DataFrame:
     """``run_id, auc, auc_mean`` of each model over the same ranked rows.
 
@@ -88,7 +82,7 @@ def evaluate_models(rows: DataFrame, models: dict[str, LinearClickModel]) -> Dat
     ids = rows.sparkSession.createDataFrame([(r,) for r in sorted(models)], "run_id string")
     scores = F.array(*[F.struct(F.lit(run_id).alias("run_id"), m.probability().alias("probability"))
                        for run_id, m in sorted(models.items())])
-    scored = _saved(rows.select("rank", LABEL, scores.alias("scores")), "scores")
+    scored = saved(rows.select("rank", LABEL, scores.alias("scores")), "scores")
     aucs = roc_auc(scored.select(LABEL, F.inline("scores")), by=("run_id",))
     drawn = bootstrap_weights(scored, keep=[LABEL, "scores", "rank"]).select(LABEL, "replicate", "weight", F.inline("scores"))
     means = auc_summary(roc_auc(drawn, weight="weight", by=("run_id", "replicate")), by=("run_id",))
@@ -103,7 +97,7 @@ def published_models_evaluation(spark: SparkSession, data_dir: str) -> DataFrame
 def scaled_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test range at a share of the log, with features counted over the whole log."""
     log = read_table(spark, data_dir, "click_log").select(*CLICK_LOG_COLUMNS)
-    test = time_split(log, *datasets.scaled_sizes(log.count())).where(F.col("split") == F.lit("test"))
+    test = saved(time_split(log, *datasets.scaled_sizes(log.count())).where(F.col("split") == F.lit("test")), "test-range")
     return count_features(test, over=log)
 
 
@@ -111,7 +105,7 @@ def published_model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranking quality, calibration and top-tenth installs of every published model on the scaled test range."""
     models = coefficient_sets(read_table(spark, data_dir, "model_coefficients"), missing_is_zero=True)
     margins = F.array(*[F.struct(F.lit(run_id).alias("run_id"), m.margin().alias("score")) for run_id, m in sorted(models.items())])
-    rows = _saved(drop_null_rows(scaled_test_rows(spark, data_dir), FEATURES, LABEL).select(LABEL, margins.alias("scores")), "scores")
+    rows = saved(drop_null_rows(scaled_test_rows(spark, data_dir), FEATURES, LABEL).select(LABEL, margins.alias("scores")), "scores")
     ids = spark.createDataFrame([(r,) for r in sorted(models)], "run_id string")
     found = ids.join(scorecard(rows.select(LABEL, F.inline("scores"))), "run_id", "left")
     return found.na.fill(0, ["test_rows", "installs", "top_rows", "top_installs"])
@@ -137,7 +131,7 @@ def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the logistic regression on the initial train split; one row per weight."""
     train = initial_split(spark, data_dir).where(F.col("split") == F.lit("train"))
-    model = fit_logistic(_saved(train.select(*FEATURES, LABEL), "train"))
+    model = fit_logistic(saved(train.select(*FEATURES, LABEL), "train"))
     rows = [(f, float(model.coefficients[f])) for f in model.features] + [(INTERCEPT, float(model.intercept))]
     return spark.createDataFrame(rows, "feature string, coefficient double")
 
@@ -165,7 +159,7 @@ def model_comparison(spark: SparkSession, data_dir: str, replicates: int = 100,
     from clickflow.functions.stats import pooled_t_test
 
     log = read_table(spark, data_dir, "click_log").select(*CLICK_LOG_COLUMNS)
-    split = _saved(datasets.featurized_split(log, *datasets.scaled_sizes(log.count())), "split")
+    split = saved(datasets.featurized_split(log, *datasets.scaled_sizes(log.count())), "split")
     train = split.where(F.col("split") == F.lit("train"))
     test = drop_null_rows(split.where(F.col("split") == F.lit("test")), FEATURES, LABEL)
     models = {"logistic_regression": fit_logistic(train), "random_forest": fit_random_forest(train)}

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickflow.session import scratch_path
+
 DEFAULT_PARTITIONS = 12
 
 
@@ -35,3 +37,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def read_written(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a dataset that a job adds to; empty as long as nothing was written."""
     return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
+def saved(rows: DataFrame, name: str) -> DataFrame:
+    """The rows written to the shared work folder and read back, so that later passes don't compute them again."""
+    path = scratch_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

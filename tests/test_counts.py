@@ -2,14 +2,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickflow.functions.calendar import MONDAY_ZERO, add_calendar
-from clickflow.operators.counts import COUNT_SPECS, count_features, group_count, join_counts
+from clickflow.operators.counts import COUNT_SPECS, busy_ips, count_features, group_count, join_counts
 from clickflow.schemas import COUNT_FEATURES
 from tests.fixtures import NULL_CLICK_FEATURES, null_clicks
 
 COLUMNS = ["day_of_week", "hour"] + COUNT_FEATURES
 
 
-@pytest.mark.parametrize("strategy", ["cells", "join", "window"])
+@pytest.mark.parametrize("strategy", ["apart", "join", "window"])
 def test_null_fixture(spark, strategy):
     out = count_features(null_clicks(spark), strategy=strategy)
     got = {r["click_id"]: tuple(r[c] for c in COLUMNS) for r in out.collect()}
@@ -49,16 +49,12 @@ def test_group_tables_keep_null_groups(spark):
     assert joined.where("ip is null").first()["ip_count"] is None
 
 
-def test_cells_plan_shuffles_clicks_once(spark):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        plan = count_features(null_clicks(spark))._jdf.queryExecution().executedPlan().toString()
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+def test_busy_ips_exceed_half_a_share(spark):
+    clicks = spark.range(800).select(F.when(F.col("id") < 51, 1).when(F.col("id") < 101, 2).when(F.col("id") > 150, F.col("id")).alias("ip"))
+    assert busy_ips(clicks) == [1]  # 800 rows for 8 tasks
 
 
-@pytest.mark.parametrize("strategy", ["cells", "join"])
+@pytest.mark.parametrize("strategy", ["apart", "join", "window"])
 def test_counts_over_a_larger_population(spark, strategy):
     df = null_clicks(spark)
     few = df.where("click_id in (1, 5, 7)")
@@ -71,6 +67,6 @@ def test_split_plans_agree(spark):
     from clickflow.plans.datasets import featurized_split
     df = null_clicks(spark)
     a = featurized_split(df, 3, 2, 2, strategy="window")
-    b = featurized_split(df, 3, 2, 2, strategy="cells")
+    b = featurized_split(df, 3, 2, 2, strategy="apart")
     cols = ["rank", "split", "click_id"] + COLUMNS
     assert sorted(map(tuple, a.select(*cols).collect())) == sorted(map(tuple, b.select(*cols).collect()))

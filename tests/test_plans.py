@@ -1,7 +1,7 @@
 """The physical plans have the shape the operators promise."""
 
 from clickflow.functions.messages import decode_clicks
-from clickflow.operators.counts import count_features
+from clickflow.operators.counts import busy_ips, count_features
 from clickflow.operators.models import LinearClickModel
 from clickflow.operators.ranking import earliest_rows, time_rank
 from clickflow.schemas import FEATURES, STAGED_COLUMNS
@@ -27,7 +27,7 @@ def test_window_plan_has_one_exchange(spark, small_dir):
 def test_hot_paths_stay_in_the_jvm(spark, small_dir):
     log = _log(spark, small_dir)
     model = LinearClickModel(intercept=0.0, coefficients={f: 0.01 for f in FEATURES})
-    frames = [count_features(log, strategy="cells"), count_features(log, strategy="window"),
+    frames = [count_features(log, strategy="apart"), count_features(log, strategy="window"),
               time_rank(log), model.transform(count_features(log))]
     stream = spark.read.parquet(f"{small_dir}/click_stream.parquet")
     frames.append(decode_clicks(stream))
@@ -48,6 +48,9 @@ def test_prefix_cut_reaches_the_scan(spark, small_dir):
     assert scan and "click_time" in scan[0].split("PushedFilters")[1].split("]")[0]
 
 
-def test_cells_plan_reads_the_log_once_after_the_cells(spark, small_dir):
-    plan = _plan(count_features(_log(spark, small_dir).select(*STAGED_COLUMNS), strategy="cells"))
-    assert plan.count("FileScan parquet") == 1
+def test_the_log_is_shuffled_once_and_busy_ips_not_at_all(spark, small_dir):
+    log = _log(spark, small_dir).select(*STAGED_COLUMNS)
+    assert busy_ips(log)
+    plan = count_features(log)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.count("BroadcastHashJoin") == 6 and "SortMergeJoin" not in plan

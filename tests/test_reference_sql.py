@@ -86,8 +86,10 @@ def test_counts_match_reference_sql_on_odd_rows(spark, data_root, query, sql_nam
     assert_same(query(spark, data_dir), duck(data_dir), reference_sql(sql_name))
 
 
-def test_default_plan_has_no_window_per_ip(spark, small_dir):
+def test_no_window_holds_a_busy_ip(spark, small_dir):
     from clickflow.operators import counts
     log = spark.read.parquet(f"{small_dir}/click_log.parquet")
-    plan = counts.count_features(log)._jdf.queryExecution().executedPlan().toString()
-    assert "Window" not in plan
+    busy = counts.busy_ips(log)
+    plan = counts.count_features(log)._jdf.queryExecution().analyzed().toString()
+    windowed = plan[plan.index("Window"):plan.index("RepartitionByExpression")] + plan[plan.index("RepartitionByExpression"):].split("\n:- ")[0]
+    assert busy and f"NOT (isnull(ip" in windowed and f"IN ({busy[0]}" in windowed

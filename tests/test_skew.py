@@ -29,13 +29,13 @@ def skewed(spark):
         F.lit(0).alias("is_attributed")).persist()
 
 
-def test_cells_plan_equals_window_plan_under_a_hot_ip(skewed):
+def test_counting_apart_equals_window_plan_under_a_hot_ip(skewed):
     cols = skewed.columns + ["day_of_week", "hour"] + COUNT_FEATURES
-    cells = count_features(skewed, strategy="cells").select(*cols)
+    apart = count_features(skewed, strategy="apart").select(*cols)
     window = count_features(skewed, strategy="window").select(*cols)
-    assert cells.count() == ROWS
-    assert cells.exceptAll(window).count() == 0 and window.exceptAll(cells).count() == 0
-    hot = cells.where("ip = 73516").select("ip_count").distinct().collect()
+    assert apart.count() == ROWS
+    assert apart.exceptAll(window).count() == 0 and window.exceptAll(apart).count() == 0
+    hot = apart.where("ip = 73516").select("ip_count").distinct().collect()
     assert [r[0] for r in hot] == [ROWS // 3]
 
 
