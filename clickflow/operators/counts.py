@@ -100,30 +100,48 @@ def busy_ips(clicks: DataFrame) -> list[int]:
     return [r.ip for r in clicks.where("ip is not null").groupBy("ip").count().where(F.col("count") > share).collect()]
 
 
-def _apart_plan(df, specs, scope, over=None):
+def count_table(clicks: DataFrame, specs=COUNT_SPECS, scope: tuple[str, ...] = ()) -> DataFrame:
+    """All counts of ``clicks`` in one table: the count's name, the IP, the other parts of its key and the rows.
+
+    Clicks are pre-aggregated where they are read.  Tables of different clicks add up (see ``added_up``).
+    """
+    entries = [F.struct(F.lit(s.name).alias("count_name"), *(
+        (F.col(k) if k else F.lit(None)).cast("bigint").alias(f"key_{i}") for i, k in enumerate(_other_keys(s))),
+        _counted(s).alias("rows")) for s in specs]
+    return added_up(clicks.select(*scope, "ip", F.inline(F.array(*entries))))
+
+
+def added_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*(c for c in counts.columns if c != "rows")).agg(F.sum("rows").alias("rows"))
+
+
+def _other_keys(spec) -> list[str | None]:
+    return ([k for k in spec.keys if k != "ip"] + [None, None])[:2]
+
+
+def _apart_plan(df, specs, scope, over=None, known=None):
     population = df if over is None else over
     busy = busy_ips(population)
     is_busy = F.col("ip").isin(busy) if busy else F.lit(False)
     apart = F.col("ip").isNull() | is_busy
-    ordinary = _window_plan(df.where(~apart), specs, scope, None if over is None else over.where(~apart))
+    ordinary = _window_plan(df.where(~apart), specs, scope, None if over is None else over.where(~apart),
+                            None if known is None else known.where(~apart))
     rest = df.where(apart)
     if busy:
-        # One row per count and click, pre-aggregated where the clicks are read.
-        other = {s.name: [k for k in s.keys if k != "ip"] for s in specs}
-        keys = [F.struct(F.lit(s.name).alias("_count"), *(F.col(k).cast("long").alias(f"_k{i}") if k else F.lit(0).cast("long").alias(f"_k{i}")
-                         for i, k in enumerate((other[s.name] + [None, None])[:2])), _counted(s).alias("_rows")) for s in specs]
-        tables = saved(population.where(is_busy).select(*scope, "ip", F.inline(F.array(*keys)))
-                       .groupBy(*scope, "ip", "_count", "_k0", "_k1").agg(F.sum("_rows").alias("_rows")), "busy-counts")
+        counts = count_table(population.where(is_busy), specs, scope)
+        tables = saved(counts if known is None else added_up(counts.unionByName(known.where(is_busy))), "busy-counts")
         for s in specs:
-            table = tables.where(F.col("_count") == s.name).select(
-                *scope, "ip", *(F.col(f"_k{i}").alias(k) for i, k in enumerate(other[s.name])), F.col("_rows").alias(s.name))
+            table = tables.where(F.col("count_name") == s.name).select(
+                *scope, "ip", *(F.col(f"key_{i}").alias(k) for i, k in enumerate(_other_keys(s)) if k), F.col("rows").alias(s.name))
             rest = join_counts(rest, table, s.keys, scope)
     else:
         rest = rest.withColumns({s.name: F.lit(None).cast("bigint") for s in specs})
     return ordinary.unionByName(rest)
 
 
-def _join_plan(df, specs, scope, over=None):
+def _join_plan(df, specs, scope, over=None, known=None):
+    if known is not None:
+        raise ValueError("the join plan doesn't add to known counts")
     population = df if over is None else over
     out = df
     for s in specs:
@@ -136,24 +154,32 @@ def _counted(spec) -> Column:
     return F.col(spec.non_null).isNotNull().cast("bigint") if spec.non_null else F.lit(1).cast("bigint")
 
 
-def _window_plan(df, specs, scope, over=None):
-    rows = df
+def _window_plan(df, specs, scope, over=None, known=None):
+    # Rows that only count for others come along: those of ``over`` weigh 1 where those of ``df`` then weigh 0,
+    # and a row of ``known`` weighs, for its own count, as many clicks as it stands for.
+    weights = {f"_{s.name}": _counted(s) for s in specs}
+    rows = df.withColumns({"_kept": F.lit(True), **({w: F.lit(0) for w in weights} if over is not None else weights)})
     if over is not None:
-        # The rows to count for come along with those that are counted, and weigh nothing.
-        rows = df.withColumn("_weight", F.lit(0)).unionByName(
-            over.select(*_counted_columns(specs, scope), F.lit(1).alias("_weight")), allowMissingColumns=True)
+        rows = rows.unionByName(over.select(*_counted_columns(specs, scope), *(c.alias(w) for w, c in weights.items())), allowMissingColumns=True)
+    if known is not None:
+        parts = {}
+        for s in specs:
+            for i, k in enumerate(_other_keys(s)):
+                if k:
+                    parts.setdefault(k, []).append(F.when(F.col("count_name") == s.name, F.col(f"key_{i}")))
+        rows = rows.unionByName(known.select(
+            *scope, "ip", *(F.coalesce(*p).cast("int").alias(k) for k, p in parts.items()),
+            *(F.when(F.col("count_name") == s.name, F.col("rows")).otherwise(0).alias(f"_{s.name}") for s in specs)), allowMissingColumns=True)
     out = rows.repartition(*[F.col(c) for c in (*scope, "ip")])
     for s in sorted(specs, key=lambda s: -len(s.keys)):  # the shortest key last: any order by ip serves it
-        measure = _counted(s) if over is None else _counted(s) * F.col("_weight")
-        out = out.withColumn(s.name, F.when(_keys_present(s.keys), F.sum(measure).over(Window.partitionBy(*scope, *s.keys))))
-    kept = out if over is None else out.where("_weight = 0")
-    return kept.select(*df.columns, *(s.name for s in specs))
+        out = out.withColumn(s.name, F.when(_keys_present(s.keys), F.sum(f"_{s.name}").over(Window.partitionBy(*scope, *s.keys))))
+    return out.where("_kept").select(*df.columns, *(s.name for s in specs))
 
 
 def count_features(df: DataFrame, scope: tuple[str, ...] | list[str] = (), strategy: str = "apart",
                    specs: tuple[CountSpec, ...] = COUNT_SPECS, time_col: str = "click_time",
                    weekday: str = SUNDAY_FIRST,
-                   over: DataFrame | None = None) -> DataFrame:
+                   over: DataFrame | None = None, known: DataFrame | None = None) -> DataFrame:
     """Attach ``day_of_week``, ``hour`` and the count features to every click.
 
     Counts are taken over all rows of ``df`` (or of ``over``, when given)
@@ -162,7 +188,8 @@ def count_features(df: DataFrame, scope: tuple[str, ...] | list[str] = (), strat
     Repeated rows stay separate and each one counts.  The row count of ``df``
     is unchanged and every input column passes through.  ``over`` lets a few
     rows (say, a test range) get counts over a whole log without featurizing
-    the whole log.
+    the whole log.  ``known`` is a ``count_table`` of other clicks, say of earlier
+    days, which are counted too.
     """
     scope = tuple(scope)
     if "day_of_week" not in df.columns or "hour" not in df.columns:
@@ -172,7 +199,7 @@ def count_features(df: DataFrame, scope: tuple[str, ...] | list[str] = (), strat
     plans = {"apart": _apart_plan, "join": _join_plan, "window": _window_plan}
     if strategy not in plans:
         raise ValueError(f"unknown strategy {strategy!r}; use one of {sorted(plans)}")
-    out = plans[strategy](df, specs, scope, over)
+    out = plans[strategy](df, specs, scope, over, known)
     for s in specs:
         out = out.withColumn(s.name, F.when(_keys_present(s.keys), F.col(s.name)).cast("bigint"))
     return out
