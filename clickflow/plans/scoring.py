@@ -16,6 +16,7 @@ from clickflow.operators.evaluation import (auc_summary, binned_roc_auc, bootstr
                                             roc_auc, scorecard)
 from clickflow.operators.models import (LinearClickModel, coefficient_sets, drop_null_rows, fit_logistic,
                                         fit_random_forest, latest_published_model, predicted_label)
+from clickflow.operators.paired import paired_tests, placements
 from clickflow.operators.ranking import time_split
 from clickflow.plans import datasets
 from clickflow.schemas import CLICK_LOG_COLUMNS, FEATURES, INTERCEPT, LABEL
@@ -101,13 +102,25 @@ def scaled_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_features(test, over=log)
 
 
-def published_model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ranking quality, calibration and top-tenth installs of every published model on the scaled test range."""
+def published_margins(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The published models' ids, and their scores (log-odds) of every complete row of the scaled test range."""
     models = coefficient_sets(read_table(spark, data_dir, "model_coefficients"), missing_is_zero=True)
     margins = F.array(*[F.struct(F.lit(run_id).alias("run_id"), m.margin().alias("score")) for run_id, m in sorted(models.items())])
-    rows = saved(drop_null_rows(scaled_test_rows(spark, data_dir), FEATURES, LABEL).select(LABEL, margins.alias("scores")), "scores")
-    ids = spark.createDataFrame([(r,) for r in sorted(models)], "run_id string")
-    found = ids.join(scorecard(rows.select(LABEL, F.inline("scores"))), "run_id", "left")
+    rows = saved(drop_null_rows(scaled_test_rows(spark, data_dir), FEATURES, LABEL).select("rank", LABEL, margins.alias("scores")), "scores")
+    return spark.createDataFrame([(r,) for r in sorted(models)], "run_id string"), rows.select("rank", LABEL, F.inline("scores"))
+
+
+def published_model_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each published model beats the best one before it on the same test clicks."""
+    ids, scored = published_margins(spark, data_dir)
+    runs = read_table(spark, data_dir, "model_runs").select("run_id", "experiment", "started_at")
+    return paired_tests(saved(placements(scored), "placements"), runs.join(ids, "run_id"))
+
+
+def published_model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranking quality, calibration and top-tenth installs of every published model on the scaled test range."""
+    ids, scored = published_margins(spark, data_dir)
+    found = ids.join(scorecard(scored.drop("rank")), "run_id", "left")
     return found.na.fill(0, ["test_rows", "installs", "top_rows", "top_installs"])
 
 
