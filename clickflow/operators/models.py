@@ -1,4 +1,4 @@
-"""Model inputs, fitting with MLlib, and scoring.
+"""Model inputs, fitting, and scoring.
 
 A linear model is kept as its coefficients and scored as a plain column
 expression, ``1 / (1 + exp(-(intercept + sum(w * x))))``, so scoring stays in
@@ -10,10 +10,14 @@ threshold, so serving can never feed features in another order.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -128,26 +132,58 @@ def _require_two_classes(rows: DataFrame, label: str) -> int:
     return n
 
 
+def _newton_sums(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Log loss of a task's rows at ``weights`` (intercept last), its gradient and its matrix of second derivatives."""
+    d = len(weights)
+    loss, slope, curve = 0.0, np.zeros(d), np.zeros((d, d))
+    for batch in batches:
+        columns = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
+        x, y = np.column_stack([*columns[:-1], np.ones(batch.num_rows)]), columns[-1]
+        margin = x @ weights
+        p = np.exp(-np.logaddexp(0, -margin))
+        loss += np.sum(np.logaddexp(0, margin) - y * margin)
+        slope += (p - y) @ x
+        curve += x.T @ (x * (p * np.exp(-np.logaddexp(0, margin)))[:, None])
+    totals = np.concatenate([[loss], slope, curve.ravel()])
+    yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(totals))), pa.array(totals)], ["place", "total"])
+
+
 def fit_logistic(train: DataFrame, features: list[str] = FEATURES, label: str = LABEL, c: float = 1.0,
-                 max_iter: int = 500, tol: float = 1e-6) -> LinearClickModel:
+                 max_iter: int = 500, tol: float = 1e-12) -> LinearClickModel:
     """L2-penalized logistic regression on raw features, intercept unpenalized.
 
-    Minimizes ``sum(log loss) + ||w||^2 / (2c)``.  MLlib minimizes the mean
-    loss, hence ``regParam = 1 / (c * n)``; without standardization the
-    penalty applies to the raw-scale weights.  Rows with a null feature or
-    label are dropped first; a single class fails the fit.
+    Minimizes ``sum(log loss) + ||w||^2 / (2c)`` by Newton's method: every pass over the rows gives the loss, its
+    gradient and its curvature, a matrix of the features' number, and the driver solves for the next weights.  A step
+    that raises the loss is halved.  It takes about ten passes, whatever the features' scales, and ends when
+    a step promises less than ``tol`` of the loss.  Rows with a null feature or label are dropped first; a single
+    class fails the fit.  Save ``train`` first if it is costly to compute.
     """
-    rows = drop_null_rows(train, features, label)
-    n = _require_two_classes(rows, label)
-    assembler = VectorAssembler(inputCols=list(features), outputCol="_features")
-    data = assembler.transform(rows.select(*features, F.col(label).cast("double").alias("_label")))
-    lr = LogisticRegression(featuresCol="_features", labelCol="_label", regParam=1.0 / (c * n),
-                            elasticNetParam=0.0, standardization=False, fitIntercept=True,
-                            maxIter=max_iter, tol=tol, family="binomial")
-    fitted = lr.fit(data)
-    return LinearClickModel(intercept=float(fitted.intercept),
-                            coefficients=dict(zip(features, (float(w) for w in fitted.coefficients))),
-                            features=list(features))
+    rows = drop_null_rows(train, features, label).select(*(F.col(f).cast("double").alias(f) for f in [*features, label]))
+    _require_two_classes(rows, label)
+    d = len(features) + 1
+    penalty = np.append(np.full(d - 1, 1 / c), 0.0)
+
+    def measure(weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        sums = rows.mapInArrow(partial(_newton_sums, weights=weights), "place long, total double").groupBy("place").agg(F.sum("total").alias("total"))
+        totals = np.array([r.total for r in sums.orderBy("place").collect()])
+        return (totals[0] + penalty @ weights**2 / 2, totals[1:d + 1] + penalty * weights, totals[d + 1:].reshape(d, d) + np.diag(penalty))
+
+    weights = np.zeros(d)
+    loss, slope, curve = measure(weights)
+    step = None
+    for _ in range(max_iter):
+        if step is None:
+            scale = 1 / np.sqrt(np.maximum(np.diag(curve), 1e-300))
+            step = -scale * np.linalg.lstsq(curve * np.outer(scale, scale), scale * slope, rcond=1e-15)[0]
+        if -(slope @ step) <= tol * loss:
+            weights = weights + step
+            break
+        trial = measure(weights + step)
+        if trial[0] > loss:
+            step = step / 2
+            continue
+        weights, (loss, slope, curve), step = weights + step, trial, None
+    return LinearClickModel(intercept=float(weights[-1]), coefficients=dict(zip(features, map(float, weights))), features=list(features))
 
 
 @dataclass
