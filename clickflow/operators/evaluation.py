@@ -205,3 +205,30 @@ def scorecard(scored: DataFrame, score: str = "score", label: str = "is_attribut
                  .groupBy(*by).agg(F.sum("_rows").alias("top_rows"), F.sum("_installs").alias("top_installs")))
     return whole.join(roc_auc(scored, score, label, by=by), list(by)).join(top, list(by)).select(
         *by, "test_rows", "installs", "auc", "mean_probability", "log_loss", "top_rows", "top_installs")
+
+
+def auc_interval(scored: DataFrame, row_id: str = "rank", score: str = "probability", label: str = "is_attributed",
+                 bags: int = 20, bag_power: float = 0.7, replicates: int = REPLICATES, level: float = 0.95, seed: int = SEED) -> DataFrame:
+    """ROC-AUC with its standard error and confidence interval, by a bag of little bootstraps.
+
+    A full bootstrap weighs every row anew in every replicate.  Here, ``bags`` disjoint random samples of about
+    ``n ** bag_power`` rows each stand for the whole: a replicate weighs a bag's rows so that they add up to n.  What
+    the bags say about the spread of the AUC is averaged.  Above some thousand rows this costs far fewer draws; the
+    AUC itself is exact and over all rows.  One row; the interval is null if no bag holds both classes.
+    """
+    rows = _usable(scored, score, label).select(row_id, score, label)
+    n = rows.count()
+    parts = max(n ** (1 - bag_power), bags)  # a bag is one of so many equal parts; the others are left out
+    uniform = lambda *of: (F.shiftrightunsigned(F.xxhash64(*of), 11) + 0.5) / F.lit(float(2**53))
+    bag = F.floor(uniform(F.lit(seed), F.col(row_id)) * parts).cast("int")
+    drawn = (rows.withColumn("bag", bag).where(F.col("bag") < bags)
+             .withColumn("replicate", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1)))))
+    # On average a row is drawn ``parts`` times; so large a number of draws is nearly normal.
+    spread = F.sqrt(-2 * F.log(uniform(F.lit(seed + 1), "replicate", row_id))) * F.cos(2 * F.pi() * uniform(F.lit(seed + 2), "replicate", row_id))
+    weighted = drawn.withColumn("weight", F.greatest(parts + parts**0.5 * spread, F.lit(0.0)))
+    aucs = roc_auc(weighted, score, label, weight="weight", by=("bag", "replicate"))
+    tails = [(1 - level) / 2, (1 + level) / 2]
+    of_bag = aucs.groupBy("bag").agg(F.stddev_samp("auc").alias("error"), F.avg("auc").alias("middle"), F.percentile("auc", F.array(*map(F.lit, tails))).alias("q"))
+    spreads = of_bag.agg(F.avg("error").alias("std_error"), *(F.avg(F.col("q")[i] - F.col("middle")).alias(name) for i, name in enumerate(("below", "above"))))
+    auc = F.lit(roc_auc(rows, score, label).first()["auc"]).cast("double")
+    return spreads.select(auc.alias("auc"), "std_error", (auc + F.col("below")).alias("lower"), (auc + F.col("above")).alias("upper"))

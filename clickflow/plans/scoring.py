@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.operators.counts import count_features
-from clickflow.operators.evaluation import (auc_summary, binned_roc_auc, bootstrap_auc, bootstrap_weights,
+from clickflow.operators.evaluation import (auc_interval, auc_summary, binned_roc_auc, bootstrap_auc, bootstrap_weights,
                                             roc_auc, scorecard)
 from clickflow.operators.models import (LinearClickModel, coefficient_sets, drop_null_rows, fit_logistic,
                                         fit_random_forest, latest_published_model, predicted_label)
@@ -110,6 +110,13 @@ def published_margins(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
     return spark.createDataFrame([(r,) for r in sorted(models)], "run_id string"), rows.select("rank", LABEL, F.inline("scores"))
 
 
+def current_auc_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How sure the latest published model's ROC-AUC on the scaled test range is."""
+    model = published_model(spark, data_dir)
+    rows = model.transform(drop_null_rows(scaled_test_rows(spark, data_dir), FEATURES, LABEL))
+    return auc_interval(saved(rows.select("rank", LABEL, "probability"), "scores")).select(F.lit(model.run_id).alias("run_id"), "*")
+
+
 def published_model_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each published model beats the best one before it on the same test clicks."""
     ids, scored = published_margins(spark, data_dir)

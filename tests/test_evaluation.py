@@ -6,7 +6,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from clickflow.functions.stats import pooled_t_test
-from clickflow.operators.evaluation import (auc_summary, binned_roc_auc, bootstrap_auc, bootstrap_weights,
+from clickflow.operators.evaluation import (auc_interval, auc_summary, binned_roc_auc, bootstrap_auc, bootstrap_weights,
                                             roc_auc)
 
 AUC_CASES = [
@@ -133,3 +133,15 @@ def test_exact_bootstrap_auc_near_full_sample(spark):
     summary = auc_summary(bootstrap_auc(df, method="exact", replicates=30)).first()
     assert summary["n_replicates"] == 30
     assert abs(summary["auc_mean"] - roc_auc(df).first()["auc"]) < 0.03
+
+
+def test_little_bootstraps_agree_with_the_full_bootstrap(spark):
+    rows = spark.range(10_000).select(
+        F.col("id").alias("rank"), (F.rand(1) < 0.2).cast("int").alias("is_attributed"), F.randn(2).alias("noise"))
+    scored = rows.select("rank", "is_attributed", (F.col("noise") + F.col("is_attributed")).alias("probability")).persist()
+    full = bootstrap_auc(scored, replicates=400).agg(F.stddev_samp("auc"), F.percentile("auc", 0.025), F.percentile("auc", 0.975)).first()
+    found = auc_interval(scored, replicates=400).first()
+    assert found.auc == roc_auc(scored).first()[0]
+    assert found.std_error == pytest.approx(full[0], rel=0.25)
+    assert (found.lower, found.upper) == pytest.approx(full[1:], abs=full[0] * 0.6)
+    assert tuple(auc_interval(scored.limit(0)).first()) == (None,) * 4
