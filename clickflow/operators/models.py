@@ -73,7 +73,11 @@ class LinearClickModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LinearClickModel":
-        doc = json.loads(spark.read.text(path).first()[0])
+        return cls.parse(spark.read.text(path).first()[0])
+
+    @classmethod
+    def parse(cls, text: str) -> "LinearClickModel":
+        doc = json.loads(text)
         return cls(intercept=doc["intercept"], coefficients=dict(zip(doc["features"], doc["coefficients"])),
                    features=list(doc["features"]), weekday=doc["weekday"], threshold=doc["threshold"],
                    run_id=doc.get("run_id"), model_type=doc.get("model_type", "logistic_regression"))
