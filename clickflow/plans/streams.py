@@ -24,6 +24,7 @@ from clickflow.sources.topic import (RECORD_SCHEMA, RECORDS_PER_BATCH, SEGMENT,
 from clickflow.streaming.history import HISTORY_SCHEMA, ClickCleaner, follow_ips
 from clickflow.streaming.scorer import (BATCH, StreamScorer, batch_form, decode_batch, featurize_batch,
                                         run_available)
+from clickflow.streaming.traffic import TrafficCounter, hourly_traffic
 
 COUNT_COLUMNS = ["ip_count", "ip_day_hour", "ip_hour_channel", "ip_hour_os", "ip_hour_app", "ip_hour_device"]
 
@@ -176,3 +177,11 @@ def extend_click_histories(spark: SparkSession, topic: str, root: str) -> DataFr
     if path_exists(spark, f"{root}/clean/clicks"):
         follow_ips(spark, f"{root}/clean/clicks", f"{root}/histories", f"{root}/histories-checkpoint")
     return read_written(spark, f"{root}/histories", HISTORY_SCHEMA)
+
+
+def live_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks per IP and hour of the topic, each click once, without records that came too late."""
+    root = scratch_path(spark, "traffic")
+    topic = _publish(spark, data_dir, root)
+    run_available(read_topic_stream(spark, topic), TrafficCounter(f"{root}/out"), f"{root}/checkpoint")
+    return hourly_traffic(spark, f"{root}/out")

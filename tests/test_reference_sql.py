@@ -48,6 +48,7 @@ PAIRS = [
     (streams.quarantined_records, "quarantined_records"),
     (streams.first_deliveries, "first_deliveries"),
     (streams.click_histories_over_stream, "stream_history"),
+    (streams.live_traffic, "live_traffic"),
     (ingest.published_holdout, "published_holdout"),
     (features.quality_report, "quality_report"),
     (runs.first_runs, "first_runs"),
