@@ -181,6 +181,17 @@ def exact_bootstrap_weights(df: DataFrame, row_id: str = "rank", replicates: int
         F.col(row_id).cast("bigint").alias(row_id), replicate, "weight")
 
 
+def kth_highest(scored: DataFrame, k: int, score: str = "probability") -> float | None:
+    """The score at place ``k`` in descending order; only the scores of one narrow range are put in order."""
+    ranged = scored.where(F.col(score).isNotNull()).groupBy(score).agg(F.count(F.lit(1)).alias("n")).withColumn("range", score_range(F.col(score)))
+    upto = F.sum("n").over(Window.orderBy(F.desc("range")))
+    inside = ranged.groupBy("range").agg(F.sum("n").alias("n")).withColumn("upto", upto).where(F.col("upto") >= k).orderBy("upto").first()
+    if k < 1 or inside is None:
+        return None
+    place = F.sum("n").over(Window.orderBy(F.desc(score))) + (inside.upto - inside.n)
+    return ranged.where(F.col("range") == inside.range).withColumn("place", place).where(F.col("place") >= k).agg(F.max(score)).first()[0]
+
+
 def scorecard(scored: DataFrame, score: str = "score", label: str = "is_attributed",
               by: tuple[str, ...] = ("run_id",), top_share: int = 10) -> DataFrame:
     """Per group of ``by``: size, installs, AUC, calibration and installs among the highest scores.
