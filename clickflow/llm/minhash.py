@@ -23,7 +23,8 @@ Defined results: a null text, an empty text or one without words has the empty s
 is linked with nothing.  A text with fewer words than a shingle has one shingle, the
 whole sequence.  Equal texts share a component, whose name is its smallest id.  Repeated
 rows of one id count as one document for linking.  Columns other than the id and the
-text are ignored by ``near_duplicates``.  An empty table gives an empty result.
+text are ignored by ``near_duplicates``.  Ids may be whole numbers or strings; a text with a null id goes by a hash
+of itself, also in ``component_id``.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickflow.llm.columns import row_keys
 from clickflow.llm.graph import components
 from clickflow.llm.storage import stored
 from clickflow.llm.words import as_bytes, counter_keys, mix, pair, slices, word_ids
@@ -95,13 +97,13 @@ def band_keys(items: np.ndarray) -> np.ndarray:
 def _signatures(words: int):
     def run(batches):
         for batch in batches:
-            names, sizes, prints, bands = batch.column(0), [], [], []
-            for items in shingle_sets(as_bytes(batch.column(1)), words):
+            sizes, prints, bands = [], [], []
+            for items in shingle_sets(as_bytes(batch.column("text")), words):
                 sizes.append(len(items))
                 prints.append(int(mix(items + np.uint64(len(items))).sum().view(np.int64)) if len(items) else None)
                 bands.append(band_keys(items).view(np.int64) if len(items) else None)
-            yield pa.RecordBatch.from_arrays([names, pa.array(sizes, pa.int64()), pa.array(prints, pa.int64()),
-                                              pa.array(bands, pa.list_(pa.int64()))], ["id", "n_shingles", "print", "bands"])
+            yield pa.RecordBatch.from_arrays([batch.column("given"), batch.column("id"), pa.array(sizes, pa.int64()), pa.array(prints, pa.int64()),
+                                              pa.array(bands, pa.list_(pa.int64()))], ["given", "id", "n_shingles", "print", "bands"])
     return run
 
 
@@ -131,9 +133,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     ``words`` is the shingle length; documents are linked when their intersection is at
     least ``percent`` hundredths of their union.
     """
-    spark = docs.sparkSession
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    signed = stored(texts.mapInArrow(_signatures(words), "id long, n_shingles long, print long, bands array<long>"), "sketches")
+    texts = docs.select(row_keys(docs, id_col, text_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    kind, given = texts.schema["id"].dataType.simpleString(), docs.schema[id_col].dataType.simpleString()
+    signed = stored(docs.select(F.col(id_col).alias("given"), row_keys(docs, id_col, text_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+                    .mapInArrow(_signatures(words), f"given {given}, id {kind}, n_shingles long, print long, bands array<long>"), "sketches")
 
     # A class holds the documents with equal sets; its smallest id stands for it.
     classes = stored(signed.where("print is not null").groupBy("print", "n_shingles")
@@ -149,7 +152,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
              .select(F.col("first").alias("a"), F.col("class").alias("b")).distinct())
     wanted = members.select(F.col("class").alias("id")).distinct()
     sets = stored(texts.join(wanted, "id", "left_semi").dropDuplicates(["id"])
-                  .mapInArrow(_full_sets(words), "id long, items array<long>"), "sets")
+                  .mapInArrow(_full_sets(words), f"id {kind}, items array<long>"), "sets")
     links = stored(_confirmed(stars, sets, percent), "links")
     joined = components(links)
 
@@ -179,12 +182,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     by_class = classes.join(joined.withColumnRenamed("id", "class"), "class", "left").select(
         "print", "n_shingles", F.coalesce("component", "class").alias("component_id"))
     return (signed.drop("bands").join(by_class, ["print", "n_shingles"], "left")
-            .select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
-            .withColumn("kept", F.col(id_col) == F.col("component_id")))
+            .withColumn("component_id", F.coalesce("component_id", "id"))
+            .select(F.col("given").alias(id_col), "n_shingles", "component_id", (F.col("id") == F.col("component_id")).alias("kept")))
 
 
 def first_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id",
                         text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` without near copies: of each group only the document with the smallest id stays."""
-    gone = near_duplicates(docs, words, percent, id_col, text_col).where(~F.col("kept")).select(id_col).distinct()
-    return docs.join(gone, id_col, "left_anti")
+    key = row_keys(docs, id_col, text_col)
+    named = docs.select(key.alias("row_key"), F.col(text_col).alias("text"))
+    gone = near_duplicates(named, words, percent, "row_key", "text").where(~F.col("kept")).select(F.col("row_key").alias("key_of_copy")).distinct()
+    return docs.join(gone, key == F.col("key_of_copy"), "left_anti")

@@ -14,7 +14,8 @@ built-in column functions.
 Defined results: null and blank texts have size 0 and nothing is taken from them.  A null
 source is a source of its own, the last in the order of sources.  Ties of the key are
 broken by id; rows repeated exactly are taken together or not at all, so a source may miss
-its target by half of such a group.  Other columns are kept.  An empty table gives an empty mix.
+its target by half of such a group.  Other columns are kept, but
+replaced where they have the name of a result column.  An empty table gives an empty mix.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from clickflow.llm.columns import words
 from clickflow.llm.storage import stored
 
 BUCKETS = 4096
+RESULT = ["size", "source_size", "target", "copies", "taken"]
 
 
 def text_quality(text: Column) -> Column:
@@ -53,9 +55,11 @@ def mixture(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), cap: int = 3,
     """``docs`` with size, source_size, target, copies and taken (copies times size)."""
     quality = text_quality(F.col(text_col)) if quality is None else quality
     u = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col)), 11) + 0.5) / F.lit(float(2**53))
-    measured = docs.withColumns({"size": F.size(words(F.col(text_col))).cast("long"), "draw_key": -F.log(u) / quality}).withColumn(
-        "draw_range", F.floor((1 - F.exp(-F.col("draw_key"))) * BUCKETS))
-    sizes = stored(measured.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), "size",
+    inputs = {c: f"input_{i}" for i, c in enumerate(docs.columns)}  # so that no column clashes with those made here
+    id_of, source_of = F.col(inputs[id_col]), F.col(inputs[source_col])
+    measured = docs.select(*(F.col(c).alias(name) for c, name in inputs.items()), F.size(words(F.col(text_col))).cast("long").alias("size"),
+                           (-F.log(u) / quality).alias("draw_key")).withColumn("draw_range", F.floor((1 - F.exp(-F.col("draw_key"))) * BUCKETS))
+    sizes = stored(measured.select(id_of.alias("id"), source_of.alias("source"), "size",
                                    F.col("draw_key").alias("key"), F.col("draw_range").alias("bucket")), "mix-sizes")
 
     ranges = sizes.groupBy("source", "bucket").agg(F.sum("size").alias("size"))
@@ -79,8 +83,8 @@ def mixture(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), cap: int = 3,
 
     # The plan has a row for each source; every document finds out by itself whether it was drawn.
     drawn = (F.col("draw_range") < F.col("edge")) | ((F.col("draw_range") == F.col("edge")) & (
-        (F.col("draw_key") < F.col("last_key")) | ((F.col("draw_key") == F.col("last_key")) & (F.col(id_col) <= F.col("last_id")))))
-    return (measured.join(plan, F.col(source_col).eqNullSafe(F.col("of")))
+        (F.col("draw_key") < F.col("last_key")) | ((F.col("draw_key") == F.col("last_key")) & (id_of <= F.col("last_id")))))
+    return (measured.join(plan, source_of.eqNullSafe(F.col("of")))
             .withColumn("copies", F.when(F.col("size") > 0, F.col("epochs") + F.coalesce(drawn, F.lit(False)).cast("int")).otherwise(F.lit(0)))
             .withColumn("taken", F.col("copies") * F.col("size"))
-            .select(*(docs[c] for c in docs.columns), "size", "source_size", "target", "copies", "taken"))
+            .select(*(F.col(name).alias(c) for c, name in inputs.items() if c not in RESULT), *RESULT))

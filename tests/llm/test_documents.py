@@ -49,6 +49,17 @@ def test_near_duplicates_match_all_pairs(docs, rows):
     assert found == {i: (len(s), group[i], group[i] == i) for i, s in sets.items()}
 
 
+def test_near_duplicates_with_text_and_null_ids(docs):
+    numbered = minhash.near_duplicates(docs.where("doc_id >= 10"), words=4).collect()  # ids of two digits sort alike as text
+    named = minhash.near_duplicates(docs.where("doc_id >= 10").withColumn("doc_id", F.concat(F.when(F.col("doc_id") < 100, "a").otherwise("b"), "doc_id")), words=4)
+    assert sorted((int(r.doc_id[1:]), int(r.component_id[1:]), r.kept) for r in named.collect()) == sorted((r.doc_id, r.component_id, r.kept) for r in numbered)
+    unnamed = docs.withColumn("doc_id", F.when(F.col("doc_id") % 4 != 2, F.col("doc_id")))
+    assert all(r.kept is not None and r.component_id is not None for r in minhash.near_duplicates(unnamed, words=4).collect())
+    left = minhash.first_of_each_group(unnamed, words=4)
+    assert left.where("text is not null").select("text").distinct().count() <= docs.select("text").distinct().count()
+    assert left.columns == docs.columns
+
+
 @pytest.mark.parametrize("length", [32, 45])
 def test_repeated_strings_match_all_windows(docs, rows, length):
     texts = {i: (t or "").encode() for i, t, *_ in rows}
@@ -116,7 +127,10 @@ def test_texts_without_an_id_are_judged_one_by_one(spark, kind):
 
 
 def test_mixture_reaches_targets(docs, rows):
-    taken = mixing.mixture(docs.drop("size")).collect()
+    clashing = {c: F.lit("mine") for c in ("draw_key", "source_size", "copies", "of")}
+    mixed = mixing.mixture(docs.withColumns(clashing))
+    assert sorted(set(mixed.columns)) == sorted(mixed.columns) and mixed.select("of", "draw_key").distinct().collect() == [("mine", "mine")]
+    taken = mixed.collect()
     assert len(taken) == len(rows)
     by_source = collections.defaultdict(list)
     for r in taken:
@@ -198,6 +212,6 @@ def test_empty_tables(spark):
     benchmark = spark.createDataFrame([], "item_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     results = [minhash.near_duplicates(empty), repeats.without_repeats(empty), quality.passing(empty), secrets.secret_spans(empty),
-               contamination.benchmark_hits(empty, benchmark), mixing.mixture(empty.drop("size")), toxicity.score(empty, toxicity.fit(empty, labels)),
+               contamination.benchmark_hits(empty, benchmark), mixing.mixture(empty), toxicity.score(empty, toxicity.fit(empty, labels)),
                language_model.language_scores(empty, F.lit(True))]
     assert [r.count() for r in results] == [0] * len(results)
