@@ -5,8 +5,9 @@ with fewer words is looked up whole.  Runs are found by identifier in a hash tab
 each executor holds, and a hit counts only if the words themselves agree.  All work is
 done by built-in column functions.
 
-The table of benchmark runs is broadcast if it has at most ``BROADCAST_RUNS`` rows; a larger
-benchmark is joined by a shuffle.
+The table of benchmark runs is broadcast if it takes at most ``BROADCAST_BYTES``.  For a larger
+benchmark the identifiers of all runs in the documents are shuffled, without any text, and only
+documents with a hit are read again to compare the words.
 
 Defined results: null and blank texts have no words and no hits, and items without words
 match nothing.  An item without an id marks words but isn't listed.  Rows repeated exactly
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from clickflow.llm.columns import bare_words, let, row_keys, window_ids
 from clickflow.llm.storage import stored
 
-BROADCAST_RUNS = 1_000_000
+BROADCAST_BYTES = 200_000_000
 
 
 def benchmark_runs(benchmark: DataFrame, length: int, item_col: str = "item_id", text_col: str = "text") -> DataFrame:
@@ -40,15 +41,22 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, length: int = 10, id_c
                    text_col: str = "text") -> DataFrame:
     """Per row of ``docs``: id, n_words, ``spans`` (first word and length of each passage found) and ``items``."""
     runs = stored(benchmark_runs(benchmark, length), "benchmark-runs")
-    lengths = [r[0] for r in runs.select("n").distinct().collect()]  # at most ``length`` values
+    # At most ``length`` rows: the lengths of runs, and what a table of them takes.
+    taken = runs.groupBy("n").agg(F.sum(F.octet_length(F.array_join("run_words", " ")) + F.size("run_words") * 8 + F.size("items") * 24 + 64).alias("bytes")).collect()
+    small = sum(r.bytes for r in taken) <= BROADCAST_BYTES
     tokens = docs.select(F.col(id_col).alias("given"), row_keys(docs, id_col, text_col).alias("id"), bare_words(F.col(text_col)).alias("words"))
     found = None
-    for n in sorted(lengths):
+    for n in sorted(r.n for r in taken):
         known = runs.where(F.col("n") == n).select(F.get(window_ids(F.col("run_words"), n), F.lit(0)).alias("known"), "run_words", "items")
-        known = F.broadcast(known) if runs.count() <= BROADCAST_RUNS else known
-        hits = (tokens.select("id", "words", F.posexplode(window_ids(F.col("words"), n)).alias("at", "run"))
-                .join(known, (F.col("run") == F.col("known")) & (F.slice("words", F.col("at") + 1, F.lit(n)) == F.col("run_words")))
-                .select("id", "at", F.lit(n).alias("n"), "items"))
+        ids = F.posexplode(window_ids(F.col("words"), n)).alias("at", "run")
+        if small:
+            hits = tokens.select("id", "words", ids).join(F.broadcast(known), (F.col("run") == F.col("known")) & (
+                F.slice("words", F.col("at") + 1, F.lit(n)) == F.col("run_words")))
+        else:
+            alike = tokens.select("id", ids).join(known, F.col("run") == F.col("known")).groupBy("id").agg(F.collect_set(F.struct("at", "run_words", "items")).alias("hits"))
+            same = F.filter("hits", lambda h: F.slice("words", h["at"] + 1, F.lit(n)) == h["run_words"])
+            hits = tokens.join(alike, "id").select("id", F.inline(same))
+        hits = hits.select("id", "at", F.lit(n).alias("n"), "items")
         found = hits if found is None else found.unionByName(hits)
     sizes = tokens.select("given", "id", F.size("words").cast("long").alias("n_words"))
     if found is None:

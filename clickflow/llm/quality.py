@@ -1,8 +1,8 @@
 """Quality rules for documents, applied as a short-circuit cascade.
 
 Each rule rejects a document by counts of its text.  What a rule costs and how many
-documents it rejects is measured on a sample; rules then run by rejections per cost, and
-a rejected document isn't looked at again.  The order never changes the verdict.
+documents it rejects is measured on a sample of about ``SAMPLE`` documents; rules then run by
+rejections per cost, and a rejected document isn't looked at again.  The order never changes the verdict.
 
 All work is done by built-in column functions.
 
@@ -22,6 +22,7 @@ from clickflow.llm.storage import stored
 
 #: Words in a window that counts as repeated when it occurs again in its text.
 WINDOW = 8
+SAMPLE = 10_000
 
 
 def _covered(ids: Column) -> Column:
@@ -46,7 +47,13 @@ COUNTS = {
     "n_dup_lines": lambda text, w: let(F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda x: F.btrim(x, F.lit(" \t\n\x0b\x0c\r")) != ""),
                                        lambda x: F.size(x) - F.size(F.array_distinct(x))),
     "n_repeat_words": lambda text, w: let(window_ids(w, WINDOW), _covered),
+    "n_letters": lambda text, w: F.regexp_count(text, F.lit(r"\p{L}")),
+    "n_lines": lambda text, w: F.regexp_count(text, F.lit(r"(?m)^.*\S")),
+    "n_bullets": lambda text, w: F.regexp_count(text, F.lit(r"(?m)^\s*[-*\x{2022}\x{25CF}\x{25AA}]\s")),
+    "n_cut_lines": lambda text, w: F.regexp_count(text, F.lit(r"(?m)(\.\.\.|\x{2026})\s*$")),
 }
+#: The counts that are reported for every document; the others are only taken of those that rules still have to judge.
+REPORTED = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 #: Rules by name: when a document is rejected, from a function that gives its counts.
 RULES = {
@@ -55,17 +62,32 @@ RULES = {
     "symbols": lambda n: 100 * n("n_symbols") > 10 * n("n_words"),
     "word_length": lambda n: (n("word_chars") < 2 * n("n_words")) | (n("word_chars") > 25 * n("n_words")),
     "repeated_lines": lambda n: 2 * n("n_dup_lines") > n("n_words"),
+    "few_letters": lambda n: 2 * n("n_letters") < n("word_chars"),
+    "bullet_list": lambda n: 10 * n("n_bullets") > 9 * n("n_lines"),
+    "cut_lines": lambda n: 100 * n("n_cut_lines") > 30 * n("n_lines"),
 }
 
 
-def cascade_order(docs: DataFrame, text_col: str = "text", fraction: float = 0.01) -> list[str]:
-    """Rule names by rejections per second on a sample of the documents, best first."""
-    sample = stored(docs.select(text_col).sample(fraction, seed=7), "quality-sample").withColumn("words", words(F.col(text_col)))
+def cascade_order(docs: DataFrame, text_col: str = "text", documents: int = SAMPLE) -> list[str]:
+    """Rule names by rejections per second on a sample of the documents, best first.
+
+    A rule's cost is the time of a job that applies it, less that of one that only splits the texts into words;
+    each runs twice, and the first time, when code is compiled, doesn't count.
+    """
+    part = min(1.0, documents / max(docs.count(), 1))
+    sample = stored(docs.select(F.col(text_col).alias("text")).sample(part, seed=7), "quality-sample").withColumn("words", words(F.col("text")))
+
+    def measure(rejected: Column) -> tuple[int, float]:
+        job = sample.agg(F.count_if(rejected), F.sum(F.size("words")))
+        job.collect()
+        began = time.perf_counter()
+        return job.first()[0], time.perf_counter() - began
+
+    _, start = measure(F.lit(False))
     gain = {}
     for name, rule in RULES.items():
-        began = time.perf_counter()
-        rejected = sample.agg(F.count_if(rule(_reader(F.col(text_col), F.col("words"))))).first()[0]
-        gain[name] = (rejected + 0.5) / (time.perf_counter() - began)
+        rejected, seconds = measure(rule(_reader(F.col("text"), F.col("words"))))
+        gain[name] = (rejected + 0.5) / max(seconds - start, 1e-3)
     return sorted(gain, key=gain.get, reverse=True)
 
 
@@ -82,9 +104,16 @@ def verdict(order: list[str], count) -> Column:
 
 
 def with_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs`` with a long column for each of ``COUNTS``."""
+    """``docs`` with a long column for each of the ``REPORTED`` counts."""
     split = docs.withColumn("__words", words(F.col(text_col)))
-    return split.withColumns({name: f(F.col(text_col), F.col("__words")).cast("long") for name, f in COUNTS.items()}).drop("__words")
+    return split.withColumns({name: COUNTS[name](F.col(text_col), F.col("__words")).cast("long") for name in REPORTED}).drop("__words")
+
+
+def judged(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """``docs`` with the ``REPORTED`` counts and ``rejected_by``, the first rule that rejects the document, or null."""
+    order, split = cascade_order(docs, text_col), words(F.col(text_col))
+    count = lambda name: F.col(name) if name in REPORTED else COUNTS[name](F.col(text_col), split)
+    return with_counts(docs, text_col).withColumn("rejected_by", verdict(order, count))
 
 
 def passing(docs: DataFrame, text_col: str = "text") -> DataFrame:

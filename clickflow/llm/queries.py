@@ -17,10 +17,9 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the counts its quality is judged by, and whether the rules keep it."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    order = quality.cascade_order(docs)
-    counted = quality.with_counts(docs).drop("text")
+    counted = quality.judged(docs).drop("text")
     failed = quality.RULES["few_words"](F.col) | quality.RULES["repeated_passages"](F.col)
-    return counted.withColumn("base_failed", failed).withColumn("kept", quality.verdict(order, F.col).isNull())
+    return counted.withColumn("base_failed", failed).withColumn("kept", F.col("rejected_by").isNull()).drop("rejected_by")
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,8 @@ over the whole text, and in the window of ``WINDOW`` words where it is largest,
 few toxic words can stand in a long ordinary text.  A logistic curve through the two
 numbers, fitted on labelled texts that the models haven't counted, gives the probability.
 
-The models learn from a sample of labelled texts, at most ``per_class`` of each class, so
-they have a bounded size and can be sent to every executor.
+The models learn from a sample of labelled texts, at most ``per_class`` of each class and together at
+most ``class_bytes`` long, so they have a bounded size and can be sent to every executor.
 
 Defined results: null, empty and blank texts have both differences 0 and get the score of
 such a text.  Labels that are null are ignored.  If a class has no labelled text, every
@@ -25,9 +25,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickflow.llm.storage import stored
 from clickflow.llm.words import NOT_BARE, as_bytes, pair, slices, word_ids
 
 WINDOW = 10
@@ -98,21 +99,23 @@ def _interpolated(counts: np.ndarray, lower: np.ndarray, discount: float) -> np.
 
 
 def fit(docs: DataFrame, labels: DataFrame, per_class: int = 5000, id_col: str = "doc_id", text_col: str = "text",
-        label_col: str = "toxic") -> ToxicityModel:
-    """Learn from at most ``per_class`` labelled texts of each class, chosen by a hash of their ids."""
+        label_col: str = "toxic", class_bytes: int = 100_000_000) -> ToxicityModel:
+    """Learn from labelled texts of each class, chosen by a hash of their ids: at most ``per_class``, and ``class_bytes`` in all."""
     known = labels.where(F.col(label_col).isin(0, 1)).select(id_col, F.col(label_col).alias("toxic"), F.xxhash64(F.lit(5), id_col).alias("draw"))
     chosen = None
     for value in (0, 1):
         part = known.where(F.col("toxic") == value).orderBy("draw").limit(per_class)
         chosen = part if chosen is None else chosen.unionByName(part)
-    sample = docs.select(id_col, text_col).join(F.broadcast(chosen), id_col)  # at most 2 * per_class ids
+    drawn = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen.withColumnRenamed(id_col, "id")), "id")  # at most 2 * per_class ids
+    upto = F.sum(F.coalesce(F.octet_length("text"), F.lit(0))).over(Window.partitionBy("toxic").orderBy("draw", "id"))
+    sample = stored(drawn.withColumn("upto", upto).where(F.col("upto") <= class_bytes).select("text", "toxic", "draw"), "labelled-sample")
     to_fit = F.pmod("draw", F.lit(4)) == 0
-    counts = (sample.where(~to_fit).select(text_col, "toxic").mapInArrow(_runs_in_context, "left long, right long, before long, pair boolean, toxic long").distinct()
+    counts = (sample.where(~to_fit).select("text", "toxic").mapInArrow(_runs_in_context, "left long, right long, before long, pair boolean, toxic long").distinct()
               .groupBy("left", "right", "pair").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")).toArrow())
     held_back, best, model = sample.where(to_fit), None, None
     for discount in DISCOUNTS:
         tried = _model(counts, discount)
-        rows = _gains_of(held_back, tried, text_col, "toxic").toPandas()
+        rows = _gains_of(held_back, tried, "text", "toxic").toPandas()
         x, y = rows[["whole", "window"]].to_numpy(), rows["toxic"].to_numpy(float)
         tried.curve = fit_curve(x, y)
         p = np.clip(1 / (1 + np.exp(-np.clip(tried.curve[0] + x @ tried.curve[1:], -30, 30))), 1e-6, 1 - 1e-6)

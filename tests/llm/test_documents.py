@@ -88,12 +88,21 @@ def test_quality_counts_match_plain_python(docs, rows):
 
 def test_quality_verdict_does_not_depend_on_the_order(docs):
     kept = {r.doc_id for r in quality.passing(docs).collect()}
-    counted = quality.with_counts(docs)
+    assert {r.doc_id for r in quality.judged(docs).collect() if r.rejected_by is None} == kept
+    count = lambda name: quality.COUNTS[name](F.col("text"), quality.words(F.col("text")))
     for order in (list(quality.RULES), list(reversed(quality.RULES))):
-        assert {r.doc_id for r in counted.where(quality.verdict(order, F.col).isNull()).collect()} == kept
+        assert {r.doc_id for r in docs.where(quality.verdict(order, count).isNull()).collect()} == kept
 
 
-def test_benchmark_passages(spark, docs, rows):
+def test_further_quality_rules(spark):
+    prose = "the quick brown fox jumps over the lazy dog and then sleeps under an old tree until the sun goes down again"
+    texts = {"few_letters": " ".join(str(12345 + i) for i in range(40)), "cut_lines": f"{prose}...\nmore of it \u2026 \nend",
+             "bullet_list": "\n".join(f"- item {w} of many" for w in prose.split()), None: f"{prose}\n- one\n- two ... three"}
+    found = quality.judged(spark.createDataFrame([(k, t) for k, t in texts.items()], "rule string, text string")).collect()
+    assert {r.rule: r.rejected_by for r in found} == {k: k for k in texts}
+
+
+def test_benchmark_passages(spark, docs, rows, monkeypatch):
     items = [(1, rows[6][1]), (2, "one"), (3, None), (None, rows[10][1])]
     bare = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").lower())
     expected = {}
@@ -111,6 +120,9 @@ def test_benchmark_passages(spark, docs, rows):
     hits = contamination.benchmark_hits(docs, spark.createDataFrame(items, "item_id long, text string"))
     got = {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in hits.withColumn("n_hit", contamination.words_covered(F.col("spans"))).collect()}
     assert got == expected
+    monkeypatch.setattr(contamination, "BROADCAST_BYTES", 0)
+    shuffled = contamination.benchmark_hits(docs, spark.createDataFrame(items, "item_id long, text string"))
+    assert {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in shuffled.withColumn("n_hit", contamination.words_covered(F.col("spans"))).collect()} == expected
 
 
 @pytest.mark.parametrize("kind", ["long", "string"])
