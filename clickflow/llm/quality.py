@@ -22,7 +22,7 @@ from clickflow.llm.storage import stored
 
 #: Words in a window that counts as repeated when it occurs again in its text.
 WINDOW = 8
-SAMPLE = 10_000
+SAMPLE = 2_000
 
 
 def _covered(ids: Column) -> Column:
