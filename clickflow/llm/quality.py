@@ -13,6 +13,8 @@ Repeated rows get equal verdicts, other columns are kept, an empty table stays e
 from __future__ import annotations
 
 import time
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +41,11 @@ def _covered(ids: Column) -> Column:
     return F.when(F.size(F.array_distinct(ids)) == F.size(ids), F.lit(0)).otherwise(let(let(order, repeated), total))
 
 
+def _if_any(text: Column, needed: list[str], pattern: str) -> Column:
+    """Matches of a pattern, which is only tried on texts that hold one of the strings it needs."""
+    return F.when(reduce(or_, (F.contains(text, F.lit(x)) for x in needed)), F.regexp_count(text, F.lit(pattern))).otherwise(0)
+
+
 #: Counts from a text and its words, each computed only where it is asked for.
 COUNTS = {
     "n_words": lambda text, w: F.size(w),
@@ -47,10 +54,10 @@ COUNTS = {
     "n_dup_lines": lambda text, w: let(F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda x: F.btrim(x, F.lit(" \t\n\x0b\x0c\r")) != ""),
                                        lambda x: F.size(x) - F.size(F.array_distinct(x))),
     "n_repeat_words": lambda text, w: let(window_ids(w, WINDOW), _covered),
-    "n_letters": lambda text, w: F.regexp_count(text, F.lit(r"\p{L}")),
-    "n_lines": lambda text, w: F.regexp_count(text, F.lit(r"(?m)^.*\S")),
-    "n_bullets": lambda text, w: F.regexp_count(text, F.lit(r"(?m)^\s*[-*\x{2022}\x{25CF}\x{25AA}]\s")),
-    "n_cut_lines": lambda text, w: F.regexp_count(text, F.lit(r"(?m)(\.\.\.|\x{2026})\s*$")),
+    "n_not_letters": lambda text, w: F.regexp_count(text, F.lit(r"[^\p{L}\x20\x09-\x0D]")),
+    "n_lines": lambda text, w: F.length(text) - F.length(F.replace(text, F.lit("\n"))) + 1,
+    "n_bullets": lambda text, w: _if_any(text, ["- ", "* ", "\u2022"], r"(?m)^\s*[-*\x{2022}]\s"),
+    "n_cut_lines": lambda text, w: _if_any(text, ["...", "\u2026"], r"(?m)(\.\.\.|\x{2026})\s*$"),
 }
 #: The counts that are reported for every document; the others are only taken of those that rules still have to judge.
 REPORTED = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -62,7 +69,7 @@ RULES = {
     "symbols": lambda n: 100 * n("n_symbols") > 10 * n("n_words"),
     "word_length": lambda n: (n("word_chars") < 2 * n("n_words")) | (n("word_chars") > 25 * n("n_words")),
     "repeated_lines": lambda n: 2 * n("n_dup_lines") > n("n_words"),
-    "few_letters": lambda n: 2 * n("n_letters") < n("word_chars"),
+    "few_letters": lambda n: 2 * n("n_not_letters") > n("word_chars"),
     "bullet_list": lambda n: 10 * n("n_bullets") > 9 * n("n_lines"),
     "cut_lines": lambda n: 100 * n("n_cut_lines") > 30 * n("n_lines"),
 }
