@@ -67,7 +67,7 @@ RULES = {
     "few_words": lambda n: n("n_words") < 20,
     "repeated_passages": lambda n: 100 * n("n_repeat_words") > 30 * n("n_words"),
     "symbols": lambda n: 100 * n("n_symbols") > 10 * n("n_words"),
-    "word_length": lambda n: (n("word_chars") < 2 * n("n_words")) | (n("word_chars") > 25 * n("n_words")),
+    "word_length": lambda n: ~let(n("word_chars"), lambda c: c.between(2 * n("n_words"), 25 * n("n_words"))),
     "repeated_lines": lambda n: 2 * n("n_dup_lines") > n("n_words"),
     "few_letters": lambda n: 2 * n("n_not_letters") > n("word_chars"),
     "bullet_list": lambda n: 10 * n("n_bullets") > 9 * n("n_lines"),
@@ -82,18 +82,18 @@ def cascade_order(docs: DataFrame, text_col: str = "text", documents: int = SAMP
     each runs twice, and the first time, when code is compiled, doesn't count.
     """
     part = min(1.0, documents / max(docs.count(), 1))
-    sample = stored(docs.select(F.col(text_col).alias("text")).sample(part, seed=7), "quality-sample").withColumn("words", words(F.col("text")))
+    sample = stored(docs.select(F.col(text_col).alias("text")).sample(part, seed=7), "quality-sample")
 
-    def measure(rejected: Column) -> tuple[int, float]:
-        job = sample.agg(F.count_if(rejected), F.sum(F.size("words")))
+    def measure(rule) -> tuple[int, float]:
+        job = sample.agg(F.count_if(let(words(F.col("text")), lambda w: rule(_reader(F.col("text"), w)))))
         job.collect()
         began = time.perf_counter()
         return job.first()[0], time.perf_counter() - began
 
-    _, start = measure(F.lit(False))
+    _, start = measure(lambda n: n("n_words") < 0)
     gain = {}
     for name, rule in RULES.items():
-        rejected, seconds = measure(rule(_reader(F.col("text"), F.col("words"))))
+        rejected, seconds = measure(rule)
         gain[name] = (rejected + 0.5) / max(seconds - start, 1e-3)
     return sorted(gain, key=gain.get, reverse=True)
 
@@ -125,6 +125,6 @@ def judged(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 def passing(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that no rule rejects."""
-    order = cascade_order(docs, text_col)
-    split = docs.withColumn("__words", words(F.col(text_col)))
-    return split.where(verdict(order, _reader(F.col(text_col), F.col("__words"))).isNull()).drop("__words")
+    order, text = cascade_order(docs, text_col), F.col(text_col)
+    # The words are bound once; as a column of their own they would be split anew for every count.
+    return docs.where(let(words(text), lambda w: verdict(order, _reader(text, w))).isNull())
