@@ -26,10 +26,13 @@ STAGED_SCHEMA = T.StructType([*LINE_SCHEMA.fields[1:3], *(CLICK_LOG_SCHEMA[c] fo
 QUARANTINE_SCHEMA = T.StructType([*LINE_SCHEMA.fields, T.StructField("reason", T.StringType()), T.StructField("run", T.IntegerType())])
 
 
-def reject_reason(fields: Column, parsed: list[Column], schema: T.StructType = CLICK_LOG_SCHEMA) -> Column:
-    """Why a split line can't be loaded whole: ``field_count``, or the first column whose text doesn't parse; else null."""
-    lost = [F.when(csv_field(fields, i).isNotNull() & value.isNull(), F.lit(f.name)) for i, (value, f) in enumerate(zip(parsed, schema.fields))]
-    return F.when(F.size(fields) != len(schema.fields), F.lit("field_count")).otherwise(F.coalesce(*lost))
+def reject_reason(fields: str, texts: str, schema: T.StructType = CLICK_LOG_SCHEMA) -> Column:
+    """Why a parsed line can't be loaded whole: ``field_count``, or the first column whose text didn't parse; else null.
+
+    ``fields`` names the column with the line's number of fields, ``texts`` that with the text of each, null if empty.
+    """
+    lost = [F.when(F.get(texts, F.lit(i)).isNotNull() & F.col(f.name).isNull(), F.lit(f.name)) for i, f in enumerate(schema.fields)]
+    return F.when(F.col(fields) != len(schema.fields), F.lit("field_count")).otherwise(F.coalesce(*lost))
 
 
 def load_new_files(lines: DataFrame, root: str) -> int:
@@ -39,12 +42,13 @@ def load_new_files(lines: DataFrame, root: str) -> int:
     run = (loaded.agg(F.max("run")).first()[0] or 0) + 1
     new = lines.join(loaded.select("file_name"), "file_name", "left_anti")
     names = new.select("file_name").distinct().persist()
+    texts = [csv_field(F.split("line", ",", -1), i) for i in range(len(CLICK_LOG_SCHEMA.fields))]
+    parsed = data_lines(new.withColumn("raw", F.col("line"))).select(
+        "line_id", "file_name", "line_no", "raw", F.size(F.split("line", ",", -1)).alias("n_fields"), F.array(*texts).alias("texts"), *typed_fields(texts)).persist()
     try:
         count = names.count()
         if count:
-            parts = F.split("line", ",", -1)
-            typed = typed_fields([csv_field(parts, i) for i in range(len(CLICK_LOG_SCHEMA.fields))])
-            read = data_lines(new.withColumn("raw", F.col("line"))).select("line_id", "file_name", "line_no", "raw", *typed, reject_reason(parts, typed).alias("reason"))
+            read = parsed.withColumn("reason", reject_reason("n_fields", "texts"))
             (read.where("reason is null").select("file_name", "line_no", *STAGED_COLUMNS).write.mode("overwrite").parquet(f"{root}/clicks/run={run}"))
             (read.where("reason is not null").select("line_id", "file_name", "line_no", F.col("raw").alias("line"), "reason")
                  .write.mode("overwrite").parquet(f"{root}/quarantine/run={run}"))
@@ -52,6 +56,7 @@ def load_new_files(lines: DataFrame, root: str) -> int:
         return count
     finally:
         names.unpersist()
+        parsed.unpersist()
 
 
 def _of_finished_runs(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
