@@ -14,6 +14,7 @@ its checkpoint.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,7 @@ from clickflow.operators.ranking import time_rank
 from clickflow.schemas import MESSAGE_FIELDS
 
 RECORDS_PER_BATCH = 30_000
+MANY_SEGMENTS = 32  # about a million records
 INPUT_TOPIC = "input"
 PREDICTIONS_TOPIC = "predictions"
 
@@ -64,25 +66,35 @@ def batch_numbers(records: DataFrame, records_per_batch: int = RECORDS_PER_BATCH
 def write_topic(records: DataFrame, path: str, mode: str = "append") -> None:
     """Add segmented records (see ``batch_numbers``) to a file topic, one file per segment.
 
-    Segments are published one after the other, as a producer does, because the
-    stream reads files in the order they appeared.  The topic's folder exists
-    afterwards even if there were no records.
+    All segments are written at once, to a folder of their own, and then moved into the topic one after the other.
+    The stream reads files in the order of their times, so each gets a later one than the segment before.
+    The topic's folder exists afterwards even if there were no records.
     """
     spark, staged = records.sparkSession, f"{path.rstrip('/')}-staged-{uuid.uuid4().hex}"
-    spark.createDataFrame([], SEGMENT_SCHEMA).write.mode("append").partitionBy(SEGMENT).parquet(path)
+    spark.createDataFrame([], SEGMENT_SCHEMA).write.mode(mode).partitionBy(SEGMENT).parquet(path)
     (records.select(*RECORD_SCHEMA.names, SEGMENT).repartition(F.col(SEGMENT))
             .write.partitionBy(SEGMENT).parquet(staged))
-    written = spark.read.schema(SEGMENT_SCHEMA).parquet(staged)
-    for row in written.select(SEGMENT).distinct().orderBy(SEGMENT).collect():
-        (written.where(F.col(SEGMENT) == row[0]).coalesce(1)
-                .write.mode(mode).partitionBy(SEGMENT).parquet(path))
-        mode = "append"
-
-
-def read_topic_stream(spark: SparkSession, path: str) -> DataFrame:
-    """Stream a file topic one segment per micro-batch, with its ``segment`` number."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path
+    files = folder(path).getFileSystem(spark._jsc.hadoopConfiguration())
+    number = lambda found: int(found.getPath().getParent().getName().partition("=")[2])
+    ready = sorted(files.globStatus(folder(f"{staged}/{SEGMENT}=*/*.parquet")), key=number)
+    latest = max((f.getModificationTime() for f in files.globStatus(folder(f"{path}/{SEGMENT}=*/*.parquet"))), default=0)
+    first = max(latest + 1, int(time.time() * 1000) - len(ready))
+    for at, found in enumerate(ready, first):
+        target = folder(f"{path}/{SEGMENT}={number(found)}")
+        files.setTimes(found.getPath(), at, -1)
+        files.mkdirs(target)
+        if not files.rename(found.getPath(), folder(target, found.getPath().getName())):
+            raise OSError(f"{found.getPath()} could not be moved into the topic")
+
+
+def read_topic_stream(spark: SparkSession, path: str, segments: int = 1) -> DataFrame:
+    """Stream a file topic, with each record's ``segment`` number.
+
+    A micro-batch is one segment.  Where the edges of micro-batches don't matter, more ``segments`` at once cost less.
+    """
     return (spark.readStream.schema(SEGMENT_SCHEMA)
-                 .option("maxFilesPerTrigger", 1)
+                 .option("maxFilesPerTrigger", segments)
                  .parquet(path))
 
 

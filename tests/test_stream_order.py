@@ -32,3 +32,17 @@ def test_streams_without_malformed_or_without_valid_records(spark, small_dir, sc
     assert streams.quarantined_records(spark, f"{scratch}/clean").count() == 0
     assert streams.streamed_scores(spark, f"{scratch}/malformed").count() == 0
     assert streams.streamed_messages(spark, f"{scratch}/malformed").columns == ["batch_seq", "key", "value"]
+
+
+def test_publishing_takes_as_many_jobs_for_many_segments_as_for_one(spark, scratch):
+    """Records made up for the test."""
+    records = spark.range(60).select(F.col("id").alias("record_offset"), F.lit(0).alias("record_partition"),
+                                     F.timestamp_seconds("id").alias("record_time"), F.lit("x").cast("binary").alias("value"))
+    jobs = {}
+    for size in (60, 3):
+        numbered = spark.createDataFrame(batch_numbers(records, size).collect(), "record_offset long, record_partition int, record_time timestamp, value binary, segment long")
+        spark.sparkContext.setJobGroup(f"publish-{size}", "")
+        write_topic(numbered, f"{scratch}/{size}")
+        jobs[size] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"publish-{size}"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[3] == jobs[60] and spark.read.parquet(f"{scratch}/3").count() == 60
