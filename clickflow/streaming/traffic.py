@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.sources.parquet import read_written
-from clickflow.sources.topic import RECORD_SCHEMA, SEGMENT
-from clickflow.streaming.history import earliest_deliveries
+from clickflow.sources.topic import RECORD_SCHEMA
+from clickflow.streaming.history import earliest_deliveries, first_segment
 from clickflow.streaming.scorer import BATCH, decode_batch
 
 MAX_DELAY = 12 * 3600  # seconds
@@ -39,7 +39,7 @@ class TrafficCounter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        number = F.col(SEGMENT) if SEGMENT in batch.columns else F.lit(batch_id).cast("bigint")
+        number = first_segment(batch, batch_id)
         decoded = decode_batch(batch.select(number.alias(BATCH), *RECORD_SCHEMA.names)).persist()
         late = F.unix_micros("record_time") - F.unix_micros("click_time") > self.max_delay * 1_000_000
         hour = F.floor(F.unix_micros("click_time") / (HOUR * 1_000_000))
@@ -54,7 +54,8 @@ class TrafficCounter:
                         .where(F.col("hour").isin([h for h, _ in here]) & (F.col(BATCH) < min(b for _, b in here))))
                 new = clicks.join(seen, ["hour", "click_id", "click_time"], "left_anti").persist()
                 self._replace(new.groupBy("ip", "hour", BATCH).agg(F.count(F.lit(1)).alias("clicks")), "counts")
-                self._replace(new.select("click_id", "click_time", "hour", BATCH), "seen", "hour")
+                # Dealt by hour, so that an hour's clicks go to one file rather than one of each task.
+                self._replace(new.select("click_id", "click_time", "hour", BATCH).repartition("hour"), "seen", "hour")
                 self._made += here
                 self._forget(spark, decoded.agg(F.unix_seconds(F.max("record_time"))).first()[0])
         finally:
