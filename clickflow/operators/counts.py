@@ -9,7 +9,7 @@ every day.  A click with a null part in a count's key gets a null count.
 Plans (``strategy``):
 
 * ``"apart"``, the default: clicks of ordinary IPs are shuffled once, by IP, and counted by
-  windows.  An IP that alone exceeds half a task's share of the rows (a carrier gateway can hold a tenth of
+  windows.  An IP that alone exceeds half a task's share of the rows, or ``ROWS_PER_TASK`` (a carrier gateway can hold a tenth of
   all clicks) is counted apart: its clicks are pre-aggregated to small count tables, which are
   joined to them, and never meet in one task.  A first pass over the ``ip`` column finds these IPs.
 * ``"join"``: one aggregate and one left join per count, directly on the
@@ -24,7 +24,7 @@ The default plan reads the clicks up to three times; save them first if they are
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,6 +34,9 @@ from clickflow.session import shuffle_partitions
 from clickflow.sources.parquet import saved
 
 
+ROWS_PER_TASK = 250_000
+
+
 @dataclass(frozen=True)
 class CountSpec:
     name: str
@@ -96,9 +99,13 @@ def join_counts(df: DataFrame, counts: DataFrame, keys: list[str] | tuple[str, .
     return joined.drop(*[f"_r_{k}" for k in (*scope, *keys)])
 
 
-def busy_ips(clicks: DataFrame) -> list[int]:
-    """IPs with more rows than half a task's even share; there are fewer than two of them per shuffle partition."""
-    share = clicks.count() / shuffle_partitions(clicks.sparkSession) / 2
+def busy_ips(clicks: DataFrame, rows: int | None = None) -> list[int]:
+    """IPs with more rows than half a task's even share, or than ``ROWS_PER_TASK``.
+
+    There are fewer than two of them per shuffle partition, or one per ``ROWS_PER_TASK`` rows.
+    """
+    rows = clicks.count() if rows is None else rows
+    share = min(rows / shuffle_partitions(clicks.sparkSession) / 2, ROWS_PER_TASK)
     return [r.ip for r in clicks.where("ip is not null").groupBy("ip").count().where(F.col("count") > share).collect()]
 
 
@@ -121,13 +128,22 @@ def _other_keys(spec) -> list[str | None]:
     return ([k for k in spec.keys if k != "ip"] + [None, None])[:2]
 
 
+def _dealt_by_ip(rows: DataFrame, scope: tuple[str, ...], size: int) -> DataFrame:
+    """Rows by IP; of a large input in so many partitions that a task's share, and its memory, stays the same."""
+    by = [F.col(c) for c in (*scope, "ip")]
+    if size <= ROWS_PER_TASK:
+        return rows.repartition(*by)
+    return rows.repartition(max(shuffle_partitions(rows.sparkSession), -(-size // ROWS_PER_TASK)), *by)
+
+
 def _apart_plan(df, specs, scope, over=None, known=None):
     population = df if over is None else over
-    busy = busy_ips(population)
+    size = population.count()
+    busy = busy_ips(population, size)
     is_busy = F.col("ip").isin(busy) if busy else F.lit(False)
     apart = F.col("ip").isNull() | is_busy
     ordinary = _window_plan(df.where(~apart), specs, scope, None if over is None else over.where(~apart),
-                            None if known is None else known.where(~apart))
+                            None if known is None else known.where(~apart), deal=partial(_dealt_by_ip, scope=scope, size=size))
     rest = df.where(apart)
     if busy:
         counts = count_table(population.where(is_busy), specs, scope)

@@ -48,3 +48,16 @@ def test_rank_whole_and_ordered_with_large_copy_group(skewed, monkeypatch):
     assert copies[2] == ROWS // 6 and copies[1] - copies[0] + 1 == copies[2]
     earlier = ranked.where(F.col("click_time") < F.timestamp_seconds(F.lit(1772500000))).count()
     assert copies[0] > earlier
+
+
+def test_a_large_log_is_counted_in_more_tasks(spark, monkeypatch):
+    """Clicks made up for the test: 400 of one IP, one or two of each other."""
+    from clickflow.operators import counts
+    clicks = spark.range(2000).selectExpr(
+        "cast(if(id < 400, 1, id % 1000 + 2) as int) ip", "cast(id % 3 as int) app", "1 device", "cast(id % 2 as int) os",
+        "cast(id % 5 as int) channel", "timestamp_seconds(id * 60) click_time")
+    expected = sorted(map(tuple, counts.count_features(clicks, strategy="join").collect()))
+    monkeypatch.setattr(counts, "ROWS_PER_TASK", 100)
+    assert counts.busy_ips(clicks) == [1]
+    assert counts._dealt_by_ip(clicks, (), 2000).rdd.getNumPartitions() == 20
+    assert sorted(map(tuple, counts.count_features(clicks).collect())) == expected
