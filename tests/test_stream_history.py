@@ -30,3 +30,11 @@ def test_histories_across_batches_and_a_restart(spark, scratch):
             write_topic(parts.where(half), f"{root}/topic")
             found = extend_click_histories(spark, f"{root}/topic", root)
         assert {tuple(r) for r in found.collect()} == expected and found.count() == len(expected)
+
+
+def test_a_micro_batch_takes_in_many_segments(spark, scratch):
+    """Clicks made up for the test."""
+    records = spark.createDataFrame([(n, 0, None, f"{n},{n % 3},1,1,1,1,2026-03-12 00:00:00".encode()) for n in range(40)], RECORD_SCHEMA)
+    write_topic(batch_numbers(records, 10), f"{scratch}/topic")
+    assert extend_click_histories(spark, f"{scratch}/topic", scratch).count() == 40
+    assert spark.read.parquet(f"{scratch}/clean/clicks").select("batch_seq").distinct().count() == 1
