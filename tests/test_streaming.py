@@ -1,4 +1,5 @@
 import datetime as dt
+import glob
 
 import pytest
 from pyspark.sql import functions as F
@@ -95,6 +96,25 @@ def test_drop_batch_mode(spark, scratch):
     assert kept.count() == 20
 
 
+def test_batches_taken_in_together_stay_apart(spark, scratch):
+    # Made-up clicks in five batches of 20; the third holds a malformed record.
+    records = _records(spark, _clicks(45) + [b"1,2"] + _clicks(54, start=50))
+    write_topic(batch_numbers(records, 20), f"{scratch}/topic")
+    triggers = []
+
+    def run(on_error):
+        scorer = StreamScorer(_model(), f"{scratch}/{on_error}", on_error=on_error, keep_accepted=True, batches_at_once=4)
+        run_available(read_topic_stream(spark, f"{scratch}/topic", 4),
+                      lambda batch, n: (triggers.append(n), scorer(batch, n)), f"{scratch}/{on_error}-ck")
+        found = spark.read.parquet(f"{scratch}/{on_error}/predictions")
+        return sorted((r.record_offset, r.batch_seq, r.probability) for r in found.collect())
+
+    expected = sorted((r.record_offset, r.batch_seq, r.probability) for r in batch_form(records, _model(), 20).collect())
+    assert run("quarantine") == expected and triggers == [0, 1]
+    assert run("drop_batch") == [r for r in expected if r[1] != 2]
+    assert len(glob.glob(f"{scratch}/quarantine/predictions/batch_seq=*/*.parquet")) == 5  # one file for each batch
+
+
 @pytest.mark.parametrize("n", [1])
 def test_features_count_within_batch(spark, n):
     from clickflow.streaming.scorer import decode_batch, featurize_batch
