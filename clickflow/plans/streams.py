@@ -110,7 +110,7 @@ ACCEPTED_SCHEMA = ("batch_seq bigint, record_offset bigint, record_partition int
 
 def clean_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded records of the batches that held no malformed record."""
-    root = _score_stream(spark, data_dir, on_error="drop_batch", keep_accepted=True)
+    root = _score_stream(spark, data_dir, on_error="drop_batch", keep_accepted=True, batches_at_once=MANY_SEGMENTS)
     back = read_written(spark, f"{root}/out/accepted", ACCEPTED_SCHEMA)
     return back.select("record_offset", BATCH, *MESSAGE_FIELDS)
 
