@@ -16,6 +16,9 @@ deterministic:
    each distinct row its first rank; copies then take consecutive ranks,
    expanded in chunks spread over tasks when a bucket is very large.
 
+A large log is dealt to so many partitions, and cut into so many buckets, that a
+task handles about ``ROWS_PER_TASK`` rows whatever the size of the log.
+
 Because buckets are a pure function of row values, every pass agrees on them
 whatever the input order or partitioning.
 
@@ -30,7 +33,7 @@ Parquet scan.
 from __future__ import annotations
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,6 +41,7 @@ from clickflow.schemas import TIME_ORDER
 from clickflow.session import shuffle_partitions
 
 CHUNK_ROWS = 1_000_000      # copies of one row expanded per task
+ROWS_PER_TASK = 1_000_000
 _REFINE_BITS = 20
 
 
@@ -113,6 +117,24 @@ def _bucket(df: DataFrame, value: Column, splits: list[float]) -> DataFrame:
     return bucketed.withColumn("_b", F.col("_bd").cast("int")).drop("_v", "_bd")
 
 
+def copies_counted(df: DataFrame, partitions: int | None = None, output: str = "_m") -> DataFrame:
+    """Rows with the number of their copies.
+
+    Given ``partitions``, rows are dealt to so many, and copies read by different tasks may stay apart,
+    in at most 32 parts, so that many copies of one row don't meet in one task.
+    """
+    if partitions is None:
+        return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(output))
+    parts = df.withColumn("_part", F.spark_partition_id() % 32).repartition(partitions, *df.columns, "_part")
+    return parts.groupBy(*df.columns, "_part").agg(F.count(F.lit(1)).alias(output)).drop("_part")
+
+
+def many_partitions(spark: SparkSession, rows: int) -> int | None:
+    """How many partitions keep a task at ``ROWS_PER_TASK`` rows; None where the session's own number does."""
+    needed = -(-rows // ROWS_PER_TASK)
+    return needed if needed > shuffle_partitions(spark) else None
+
+
 def time_rank(df: DataFrame, order: list[str] | None = None, time_col: str = "click_time",
               rank_col: str = "rank", num_buckets: int | None = None) -> DataFrame:
     """Number rows 1..n in ascending order of the sort key, nulls first.
@@ -124,7 +146,9 @@ def time_rank(df: DataFrame, order: list[str] | None = None, time_col: str = "cl
     spark = df.sparkSession
     cols = order_columns(df, order, time_col)
     key = cols + [c for c in df.columns if c not in cols]
-    buckets = num_buckets or 4 * shuffle_partitions(spark)
+    partitions = many_partitions(spark, df.count())
+    buckets = num_buckets or 4 * (partitions or shuffle_partitions(spark))
+    deal = lambda rows, *by: rows.repartition(partitions, *by) if partitions else rows.repartition(*by)
     span = time_span(df, cols)
     value = order_value(df, cols, span)
 
@@ -139,16 +163,17 @@ def time_rank(df: DataFrame, order: list[str] | None = None, time_col: str = "cl
         total += row["_n"]
     offset_table = spark.createDataFrame(offsets, "_b int, _off bigint")
 
-    distinct = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_m"))
+    distinct = copies_counted(df, partitions)
     bucketed = _bucket(distinct, order_value(distinct, cols, span), splits)
+    if partitions:
+        bucketed = deal(bucketed, "_b")
     before = Window.partitionBy("_b").orderBy(*_sort_exprs(key)).rowsBetween(Window.unboundedPreceding, -1)
     starts = (bucketed.withColumn("_before", F.coalesce(F.sum("_m").over(before), F.lit(0)))
                       .join(F.broadcast(offset_table), "_b")
                       .withColumn("_start", F.col("_off") + F.col("_before") + F.lit(1)))
     # Copies are expanded in chunks, so that many copies of one row don't stay in one task.
     chunk = F.lit(CHUNK_ROWS)
-    chunks = (starts.withColumn("_c", F.explode(F.sequence(F.lit(0), F.floor((F.col("_m") - 1) / chunk))))
-                    .repartition("_b", "_c"))
+    chunks = deal(starts.withColumn("_c", F.explode(F.sequence(F.lit(0), F.floor((F.col("_m") - 1) / chunk)))), "_b", "_c")
     rows = chunks.withColumn("_i", F.explode(F.sequence(
         F.col("_c") * chunk, F.least(F.col("_m"), (F.col("_c") + 1) * chunk) - 1)))
     ranked = rows.withColumn(rank_col, (F.col("_start") + F.col("_i")).cast("bigint"))

@@ -107,3 +107,21 @@ def test_ranks_follow_milliseconds(spark, kind):
                                     (F.xxhash64("id") % 100_000).cast("int").alias("ip"), F.col("id"))
     ranked = time_rank(rows.repartition(5), order=["click_time", "ip"], num_buckets=32)
     assert ranked.where("rank <> id + 1").count() == 0
+
+
+def test_tasks_stay_small_as_the_log_grows(spark, monkeypatch):
+    from clickflow.operators import ranking
+    from clickflow.operators.quality import log_quality_report
+    rows = spark.range(0, 6000, 1, 5).select(
+        F.timestamp_seconds(F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id") % 991)).alias("click_time"),
+        F.when(F.col("id") % 3 > 0, F.col("id") % 13).cast("int").alias("ip"), F.lit(1).alias("is_attributed"),
+        F.timestamp_seconds(F.lit(5000)).alias("attributed_time"))
+    report = sorted(log_quality_report(rows).collect())
+    monkeypatch.setattr(ranking, "ROWS_PER_TASK", 100)
+    ranked = time_rank(rows, order=["click_time", "ip"])
+    assert ranked.rdd.getNumPartitions() == 60  # the session's own number is 8
+    found = ranked.orderBy("rank").collect()
+    assert [r["rank"] for r in found] == list(range(1, 6001))
+    keys = [(r["click_time"], -1 if r["ip"] is None else r["ip"]) for r in found]
+    assert keys == sorted(keys)
+    assert sorted(log_quality_report(rows).collect()) == report
