@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickflow.operators.ranking import copies_counted, many_partitions
+
 
 def contradicting_attribution(is_attributed: str = "is_attributed", attributed_time: str = "attributed_time",
                               click_time: str = "click_time"):
@@ -17,12 +19,16 @@ def contradicting_attribution(is_attributed: str = "is_attributed", attributed_t
 def log_quality_report(clicks: DataFrame) -> DataFrame:
     """One row per column: rows, nulls, repeated rows and contradicting attributions.
 
-    One pass: rows are first grouped by all columns (nulls equal), which gives
+    Rows are first grouped by all columns (nulls equal), which gives
     the repeat count, and every other figure is summed over those groups with
-    the group size as weight.
+    the group size as weight.  A large log is dealt to more partitions, so that a
+    task's share of it stays the same.
     """
     cols = clicks.columns
-    groups = clicks.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    partitions = many_partitions(clicks.sparkSession, clicks.count())
+    groups = copies_counted(clicks, partitions, "_copies")
+    if partitions:
+        groups = groups.repartition(partitions, *cols).groupBy(*cols).agg(F.sum("_copies").alias("_copies"))
     copies = F.col("_copies")
     totals = groups.agg(
         F.sum(copies).cast("bigint").alias("rows"),
