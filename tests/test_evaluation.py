@@ -62,6 +62,11 @@ def test_bootstrap_weights_known_draw(spark):
     assert 30 <= len(w) <= 90
 
 
+def test_bootstrap_weights_make_each_draw_once(spark):
+    plan = bootstrap_weights(spark.range(5).withColumnRenamed("id", "rank"))._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("md5(") == 1
+
+
 def test_bootstrap_auc_all_replicates_present(spark):
     rng = np.random.default_rng(3)
     rows = [(i, int(rng.integers(0, 2)), float(rng.random())) for i in range(1, 401)]
