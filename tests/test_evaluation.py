@@ -6,6 +6,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from clickflow.functions.stats import pooled_t_test
+from clickflow.operators import evaluation
 from clickflow.operators.evaluation import (auc_interval, auc_summary, binned_roc_auc, bootstrap_auc, bootstrap_weights,
                                             roc_auc)
 
@@ -150,3 +151,13 @@ def test_little_bootstraps_agree_with_the_full_bootstrap(spark):
     assert found.std_error == pytest.approx(full[0], rel=0.25)
     assert (found.lower, found.upper) == pytest.approx(full[1:], abs=full[0] * 0.6)
     assert tuple(auc_interval(scored.limit(0)).first()) == (None,) * 4
+
+
+def test_replicate_aucs_are_those_of_the_weighted_rows(spark, monkeypatch):
+    monkeypatch.setattr(evaluation, "ROWS_PER_STRETCH", 40)  # a tied score then lies in several stretches
+    df = spark.range(1, 400).select(F.col("id").alias("rank"), (F.col("id") % 3 % 2).cast("int").alias("is_attributed"),
+                                    F.when(F.col("id") % 4 == 0, 0.5).otherwise(F.col("id") * 37 % 101 / 101).alias("probability"))
+    weighted = bootstrap_weights(df, keep=["rank", "is_attributed", "probability"])
+    expected = {r.replicate: r.auc for r in roc_auc(weighted, weight="weight", by=("replicate",)).collect()}
+    monkeypatch.setattr(evaluation, "bootstrap_weights", None)  # no row per row and replicate is made
+    assert {r.replicate: r.auc for r in bootstrap_auc(df).collect()} == expected
