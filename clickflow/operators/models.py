@@ -153,14 +153,15 @@ def _newton_sums(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> Iter
 
 
 def fit_logistic(train: DataFrame, features: list[str] = FEATURES, label: str = LABEL, c: float = 1.0,
-                 max_iter: int = 500, tol: float = 1e-12) -> LinearClickModel:
+                 max_iter: int = 500, tol: float = 1e-12, start: LinearClickModel | None = None) -> LinearClickModel:
     """L2-penalized logistic regression on raw features, intercept unpenalized.
 
     Minimizes ``sum(log loss) + ||w||^2 / (2c)`` by Newton's method: every pass over the rows gives the loss, its
     gradient and its curvature, a matrix of the features' number, and the driver solves for the next weights.  A step
     that raises the loss is halved.  It takes about ten passes, whatever the features' scales, and ends when
     a step promises less than ``tol`` of the loss.  Rows with a null feature or label are dropped first; a single
-    class fails the fit.  Save ``train`` first if it is costly to compute.
+    class fails the fit.  Save ``train`` first if it is costly to compute.  From the model of nearly the same rows as
+    ``start``, say of the day before, fewer passes lead to the same result.
     """
     rows = drop_null_rows(train, features, label).select(*(F.col(f).cast("double").alias(f) for f in [*features, label]))
     _require_two_classes(rows, label)
@@ -172,7 +173,7 @@ def fit_logistic(train: DataFrame, features: list[str] = FEATURES, label: str =
         totals = np.array([r.total for r in sums.orderBy("place").collect()])
         return (totals[0] + penalty @ weights**2 / 2, totals[1:d + 1] + penalty * weights, totals[d + 1:].reshape(d, d) + np.diag(penalty))
 
-    weights = np.zeros(d)
+    weights = np.array([*(start.coefficients[f] for f in features), start.intercept]) if start else np.zeros(d)
     loss, slope, curve = measure(weights)
     step = None
     for _ in range(max_iter):

@@ -20,9 +20,9 @@ from clickflow.sources.parquet import saved
 from clickflow.sources.tables import read_table
 
 
-def _fitted(rows: DataFrame) -> LinearClickModel | None:
+def _fitted(rows: DataFrame, start: LinearClickModel | None = None) -> LinearClickModel | None:
     """A model of the rows, or None if they hold fewer than two classes."""
-    return fit_logistic(rows) if rows.select(LABEL).distinct().count() > 1 else None
+    return fit_logistic(rows, start=start) if rows.select(LABEL).distinct().count() > 1 else None
 
 
 def compare_retraining(clicks: DataFrame, root: str) -> DataFrame:
@@ -42,13 +42,14 @@ def compare_retraining(clicks: DataFrame, root: str) -> DataFrame:
     if days:
         rows = drop_null_rows(grown, FEATURES, LABEL)
         first = rows.where(F.col("rank") <= half)
-        initial = _fitted(first)
+        initial = fresh = _fitted(first)
         trained_upto = grown.where(F.col("rank") <= half).agg(F.max("added_on")).first()[0]
         for day in (d for d in days if trained_upto and d > trained_upto):
             test, train = rows.where(F.col("added_on") == F.lit(day)), rows.where(F.col("added_on") < F.lit(day))
             size, installs = test.agg(F.count(F.lit(1)), F.count_if(F.col(LABEL) == 1)).first()
             if size:
-                aucs = [model and roc_auc(model.transform(test)).first()["auc"] for model in (_fitted(train), initial)]
+                fresh = _fitted(train, start=fresh)
+                aucs = [model and roc_auc(model.transform(test)).first()["auc"] for model in (fresh, initial)]
                 results.append((day, train.count(), size, installs, *aucs))
     return spark.createDataFrame(results, "test_date date, train_rows bigint, test_rows bigint, installs bigint, fresh_auc double, initial_auc double")
 

@@ -1,8 +1,11 @@
+from functools import partial
+
 import numpy as np
 import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from clickflow.operators import models
 from clickflow.operators.evaluation import roc_auc
 from clickflow.operators.models import (ForestClickModel, LinearClickModel, coefficient_sets, drop_null_rows,
                                         fit_logistic, fit_random_forest, latest_published_run, model_inputs,
@@ -101,3 +104,14 @@ def test_inputs_and_null_rows(spark):
     with_null = df.unionByName(df.limit(2).withColumn("os", F.lit(None).cast("bigint")))
     assert model_inputs(with_null).columns == FEATURES + ["is_attributed"]
     assert drop_null_rows(with_null).count() == 20
+
+
+def test_fit_from_an_earlier_model_takes_fewer_passes(spark, monkeypatch):
+    rows = spark.range(400).select((F.col("id") % 17).alias("x"), ((F.col("id") * 7 % 17 + F.col("id") % 5) > 12).cast("int").alias("y")).persist()
+    passes = []
+    monkeypatch.setattr(models, "partial", lambda *a, **k: passes.append(1) or partial(*a, **k))
+    cold = fit_logistic(rows, ["x"], "y")
+    from_zero = len(passes)
+    warm = fit_logistic(rows, ["x"], "y", start=cold)
+    assert len(passes) - from_zero < from_zero
+    assert (warm.intercept, warm.coefficients["x"]) == pytest.approx((cold.intercept, cold.coefficients["x"]), rel=1e-9)
